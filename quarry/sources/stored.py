@@ -135,3 +135,11 @@ def check_constraints(tables: dict[str, DataFrame], constraints: list[Constraint
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace stored table ``name`` with ``df`` (schema from ``df``) and return the stored rows."""
+    spark = df.sparkSession
+    reset_table(spark, name, df.schema, partition_by)
+    replace_table(df, name)
+    return spark.table(name)
