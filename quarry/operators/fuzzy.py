@@ -1,6 +1,11 @@
 
 
-# ---------------------------------------------------------------- adaptive neuro-fuzzy model
+"""Adaptive neuro-fuzzy inference (ANFIS) trained over a distributed table.
+
+The rule base is small (all pairs of Gaussian terms of two inputs), so the
+model's parameters live on the driver; the rows never do.  Each epoch is one
+``mapInPandas`` pass in which every partition returns a few fixed-size sums.
+"""
 
 
 class Anfis:

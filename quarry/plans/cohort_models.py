@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import hashed_uniform
 from quarry.operators import classify, cluster, fitting, metrics, sampling
+from quarry.operators.fuzzy import Anfis
 from quarry.operators.features import (
     label_decode,
     label_encode,
@@ -346,3 +347,23 @@ def route_length(spark: SparkSession, root: str) -> DataFrame:
     stops = rows.select("patient_id", "screening_id", "screened_on", F.col("bmi").cast("double").alias("x"), F.col("blood_glucose").cast("double").alias("y"))
     return route_length_op(stops, ["x", "y"], ["screened_on", "screening_id"], ["patient_id"])
 
+
+
+def anfis_glucose(spark: SparkSession, root: str, n_terms: int = 3, epochs: int = 30, lr: float = 0.05) -> DataFrame:
+    """Neuro-fuzzy model of blood glucose from BMI and age.
+
+    Inputs are standardised with the training rows' statistics; every pair of
+    ``n_terms`` Gaussian terms is a first-order Sugeno rule.  One row per epoch
+    gives the training and test mean squared error before that epoch's update.
+    """
+    rows = complete(screenings(spark, root, ["screening_id", "bmi", "age", "blood_glucose"]), ["bmi", "age", "blood_glucose"])
+    rows = rows.select("screening_id", *[F.col(c).cast("double").alias(c) for c in ["bmi", "age", "blood_glucose"]])
+    rows = rows.join(split_of(spark, root), "screening_id")
+    scaled, _ = scaled_training(rows, ["bmi", "age"])
+    data = scaled.withColumn("_train", F.col("split") == "train")
+    model = Anfis(n_terms=n_terms, lr=lr)
+    history = model.fit(data, ["bmi", "age"], "blood_glucose", "_train", epochs=epochs)
+    return spark.createDataFrame(
+        [(int(e), float(tr), None if te is None else float(te)) for e, tr, te in history],
+        "epoch int, train_mse double, test_mse double",
+    )
