@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,14 +92,23 @@ class MamdaniSystem:
             out[name] = F.greatest(*fired) if len(fired) > 1 else (fired[0] if fired else F.lit(0.0))
         return out
 
-    def score(self, x: Column, y: Column, grid_points: int = 4001) -> Column:
-        """Centroid output; NULL when no rule fires or an input is NULL."""
-        levels = self.levels(x, y)
+    def score(self, df, x: str, y: str, out: str, grid_points: int = 4001):
+        """Add column ``out``: the centroid output; NULL when no rule fires or an input is NULL.
+
+        Firing levels are computed once into their own columns, so the
+        integration over the output range refers to them instead of
+        repeating the membership expressions at every breakpoint.
+        """
+        names = {n: f"_level_{n}" for n in self.out_terms}
+        staged = df.withColumns({names[n]: c for n, c in self.levels(F.col(x), F.col(y)).items()})
+        levels = {n: F.col(names[n]) for n in names}
         if all(t.kind in ("tri", "trap") for t in self.out_terms.values()):
             value = centroid_piecewise_linear(levels, self.out_terms, *self.out_range)
         else:
-            value = centroid_on_grid(levels, self.out_terms, *self.out_range, grid_points)
-        return F.when(x.isNull() | y.isNull(), F.lit(None).cast("double")).otherwise(value)
+            udf = grid_centroid_udf(list(self.out_terms.values()), *self.out_range, grid_points)
+            value = udf(F.array(*[levels[n] for n in self.out_terms]))
+        missing = F.col(x).isNull() | F.col(y).isNull()
+        return staged.withColumn(out, F.when(missing, F.lit(None).cast("double")).otherwise(value)).drop(*names.values())
 
 
 def _merged(levels: dict[str, Column], terms: dict[str, Term], v: Column) -> Column:
@@ -130,19 +141,25 @@ def _line_crossings(terms: Sequence[Term], lo: float, hi: float) -> list[float]:
 
 
 def _integrate(bp: Column, mu) -> Column:
-    """Exact centroid of a function linear between consecutive sorted breakpoints ``bp``."""
-    mus = F.transform(bp, mu)
+    """Exact centroid of a function linear between consecutive sorted breakpoints ``bp``.
 
-    def step(acc, i):
-        x0, x1 = F.element_at(bp, i), F.element_at(bp, i + 1)
-        m0, m1 = F.element_at(mus, i), F.element_at(mus, i + 1)
-        dx = x1 - x0
-        area = dx * (m0 + m1) / 2.0
-        moment = dx / 6.0 * (x0 * (2.0 * m0 + m1) + x1 * (m0 + 2.0 * m1))
-        return F.struct((acc["a"] + area).alias("a"), (acc["m"] + moment).alias("m"))
+    One pass over the (x, mu(x)) points: the accumulator carries the previous
+    point, so every segment's area and first moment are added in order and
+    the breakpoint array is evaluated once.
+    """
+    pts = F.transform(bp, lambda v: F.struct(v.alias("x"), mu(v).alias("y")))
 
-    init = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("m"))
-    total = F.aggregate(F.sequence(F.lit(1), F.size(bp) - 1), init, step)
+    def step(acc, p):
+        x0, m0, x1, m1 = acc["px"], acc["py"], p["x"], p["y"]
+        dx = x1 - x0
+        area = F.coalesce(dx * (m0 + m1) / 2.0, F.lit(0.0))
+        moment = F.coalesce(dx / 6.0 * (x0 * (2.0 * m0 + m1) + x1 * (m0 + 2.0 * m1)), F.lit(0.0))
+        return F.struct((acc["a"] + area).alias("a"), (acc["m"] + moment).alias("m"),
+                        x1.alias("px"), m1.alias("py"))
+
+    init = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("m"),
+                    F.lit(None).cast("double").alias("px"), F.lit(None).cast("double").alias("py"))
+    total = F.aggregate(pts, init, step)
     return F.when(total["a"] > 1e-12, total["m"] / total["a"])
 
 
@@ -186,6 +203,55 @@ def centroid_on_grid(levels: dict[str, Column], terms: dict[str, Term], lo: floa
     return _integrate(bp, lambda v: _merged(levels, terms, v))
 
 
+def _membership_np(term: Term, v):
+    if term.kind == "gauss":
+        centre, sigma = term.params
+        return np.exp(-((v - centre) ** 2) / (2.0 * sigma * sigma))
+    a, b, c, d = term.corners()
+    up = (v - a) / (b - a) if b > a else (v >= a).astype(float)
+    down = (d - v) / (d - c) if d > c else (v <= d).astype(float)
+    return np.clip(np.minimum(up, down), 0.0, 1.0)
+
+
+def _clip_points(term: Term, level: float) -> list[float]:
+    """Where a term's membership equals ``level`` (its clip corners)."""
+    import math
+
+    if not 0.0 < level < 1.0:
+        return []
+    if term.kind == "gauss":
+        centre, sigma = term.params
+        half = sigma * math.sqrt(-2.0 * math.log(level))
+        return [centre - half, centre + half]
+    a, b, c, d = term.corners()
+    return [a + level * (b - a), d - level * (d - c)]
+
+
+def grid_centroid_udf(terms: Sequence[Term], lo: float, hi: float, points: int):
+    """Pandas UDF: centroid of max_k min(level_k, term_k(v)) on an even grid plus the clip points.
+
+    Meant for the distinct input combinations of a table (a small set); the
+    integration runs vectorised in NumPy, one Arrow batch at a time.
+    """
+    grid = np.linspace(lo, hi, points)
+
+    @F.pandas_udf("double")
+    def centroid(levels: pd.Series) -> pd.Series:
+        out = []
+        for lv in levels:
+            if lv is None or any(x is None for x in lv):
+                out.append(None)
+                continue
+            extra = [p for t, l in zip(terms, lv) for p in _clip_points(t, float(l)) if lo <= p <= hi]
+            v = np.unique(np.concatenate([grid, np.array(extra, dtype=float)]))
+            mu = np.max([np.minimum(float(l), _membership_np(t, v)) for t, l in zip(terms, lv)], axis=0)
+            area = np.trapezoid(mu, v)
+            out.append(float(np.trapezoid(mu * v, v) / area) if area > 1e-12 else None)
+        return pd.Series(out, dtype="float64")
+
+    return centroid
+
+
 def sugeno_score(firing: Sequence[tuple[Column, Column]], empty_value: float = 0.0) -> Column:
     """sum(alpha * z) / sum(alpha) over (alpha, z) rules; ``empty_value`` when no rule fires."""
     num = sum((a * z for a, z in firing), F.lit(0.0))

@@ -15,6 +15,7 @@ from quarry.functions.columns import nan_to_null
 from quarry.functions.fuzzy import MamdaniSystem, clip, gauss, sugeno_score, trap, tri, triangle
 
 from quarry.operators.relational import checked_broadcast
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
 VALVE_RULES = (
@@ -75,21 +76,31 @@ def _lineitem(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lineitem", ["l_orderkey", "l_linenumber", "l_quantity", "l_discount"])
 
 
+def _pinned(pairs: DataFrame) -> DataFrame:
+    """Write the distinct input pairs to the checkpoint folder.
+
+    The controllers' expressions are large; scoring them over a short, pinned
+    plan keeps query optimisation cheap.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    return pairs.checkpoint(eager=True)
+
+
 def valve_mamdani_grid(spark: SparkSession, root: str) -> DataFrame:
     """Triangular Mamdani valve output for every lineitem row (exact centroid)."""
     rows = valve_inputs(_lineitem(spark, root))
-    pairs = rows.select("temp", "head").distinct()
-    scored = pairs.withColumn("valve", VALVE_A.score(F.col("temp"), F.col("head")))
-    joined = rows.join(checked_broadcast(scored), [rows["temp"].eqNullSafe(scored["temp"]), rows["head"].eqNullSafe(scored["head"])], "left")
-    return joined.select("l_orderkey", "l_linenumber", rows["temp"], rows["head"], "valve")
+    # Few distinct (temp, head) pairs exist: score each once and join the scores back.
+    pairs = _pinned(rows.select(F.col("temp").alias("_t"), F.col("head").alias("_h")).distinct())
+    scored = VALVE_A.score(pairs, "_t", "_h", "valve")
+    joined = rows.join(checked_broadcast(scored), F.col("temp").eqNullSafe(F.col("_t")) & F.col("head").eqNullSafe(F.col("_h")), "left")
+    return joined.select("l_orderkey", "l_linenumber", "temp", "head", "valve")
 
 
 def valve_system_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Rows where both valve controllers fire: count, mean and max |A - B|, % of sign changes."""
     rows = valve_inputs(_lineitem(spark, root))
-    pairs = rows.groupBy("temp", "head").agg(F.count(F.lit(1)).alias("rows"))
-    scored = pairs.select("rows", VALVE_A.score(F.col("temp"), F.col("head")).alias("a"),
-                          VALVE_B.score(F.col("temp"), F.col("head")).alias("b"))
+    pairs = _pinned(rows.groupBy("temp", "head").agg(F.count(F.lit(1)).alias("rows")))
+    scored = VALVE_B.score(VALVE_A.score(pairs, "temp", "head", "a"), "temp", "head", "b")
     both = scored.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     diff = F.abs(F.col("a") - F.col("b"))
     n = F.sum("rows")

@@ -60,10 +60,13 @@ def hourly_aggregate(readings: DataFrame, lateness: str = LATENESS) -> DataFrame
     left out.
     """
     usable = readings.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    once = usable.withWatermark("measured_at", lateness).dropDuplicates(["reading_id", "measured_at"])
-    return once.groupBy(*KEYS, F.window("measured_at", "1 hour").alias("w")).agg(
+    # Watermarks need an instant; the table stores wall-clock times (the session zone is UTC).
+    kind = dict(readings.dtypes)["measured_at"]
+    timed = usable.withColumn("_at", F.col("measured_at").cast("timestamp"))
+    once = timed.withWatermark("_at", lateness).dropDuplicates(["reading_id", "_at"])
+    return once.groupBy(*KEYS, F.window("_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("total")
-    ).select(*KEYS, F.col("w.start").alias("hour"), "n", (F.col("total") / F.col("n")).alias("mean"))
+    ).select(*KEYS, F.col("w.start").cast(kind).alias("hour"), "n", (F.col("total") / F.col("n")).alias("mean"))
 
 
 def _write_log_batch(log_path: str):
@@ -100,7 +103,7 @@ def hourly_means(spark: SparkSession, source_root: str, checkpoint: str, log_pat
     except AnalysisException:
         log = None  # no batch has written yet
     if log is None:
-        empty = spark.createDataFrame([], "device_id bigint, metric string, hour timestamp, n bigint, mean double")
+        empty = spark.createDataFrame([], "device_id bigint, metric string, hour timestamp_ntz, n bigint, mean double")
         return store(empty, table)
     current = newest_versions(log, [*KEYS, "hour"], ["n", "mean"])
     return store(current, table)
