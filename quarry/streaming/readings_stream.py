@@ -132,6 +132,7 @@ def _latest_in(df: DataFrame) -> DataFrame:
 def _merge_latest_batch(table: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        spark.catalog.refreshTable(table)
         newest = _latest_in(batch.select(*KEYS, "reading_id", "measured_at", "value"))
         merged = _latest_in(spark.table(table).unionByName(newest))
         # The merge rewrites the table it reads: pin it in the checkpoint folder first.
@@ -147,6 +148,8 @@ def latest_per_series(spark: SparkSession, source_root: str, checkpoint: str, ta
     stream = stream_table(spark, source_root, "readings", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(_merge_latest_batch(table))
     _run(writer, checkpoint)
+    # Micro-batches write through the stream's own session: drop this session's cached file list.
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
