@@ -41,8 +41,8 @@ def trend_and_runs(series: DataFrame, keys: list[str], window: int = 5) -> DataF
         F.max(F.when(F.col("t") == F.col("n"), F.col("ma"))).alias("ma_last"),
     )
     signs = difference(series, keys).select(*keys, "t", F.signum("dy").alias("s")).where(F.col("s") != 0)
-    renumbered = series_index(signs, keys, ["t"], "k")
-    changes = sliding(renumbered, keys, {"prev": lambda w: F.lag("s", 1).over(w)}, 1, 0, "k")
+    renumbered = series_index(signs, keys, ["t"], "_k")
+    changes = sliding(renumbered, keys, {"prev": lambda w: F.lag("s", 1).over(w)}, 1, 0, "_k")
     runs = changes.groupBy(*keys).agg((1 + F.count_if(F.col("prev").isNotNull() & (F.col("prev") != F.col("s")))).alias("runs"))
     out = ends.join(runs, keys, "left").withColumn("runs", F.coalesce(F.col("runs"), F.lit(0)).cast("long"))
     trend = F.when(F.col("ma_last") > F.col("ma_first"), "rising").when(F.col("ma_last") < F.col("ma_first"), "falling").otherwise("stable")
