@@ -147,3 +147,15 @@ def scenario_grid(spark, axes: dict[str, tuple[float, float, int]]) -> DataFrame
         cols.insert(0, (F.lit(start) + idx * F.lit(step)).alias(name))
         radix *= count
     return out.select(*cols)
+
+
+def best_row(df: DataFrame, score: str, tie_break: str, by: list[str]) -> DataFrame:
+    """The row with the lowest ``score`` per ``by`` group (ties to the smallest ``tie_break``).
+
+    Rows without a score are skipped.  ``min_by`` is merged map-side, so a hot
+    group never gathers its rows in one task.
+    """
+    others = [c for c in df.columns if c not in by]
+    pick = F.min_by(F.struct(*others), F.struct(score, tie_break))
+    scored = df.where(F.col(score).isNotNull())
+    return scored.groupBy(*by).agg(pick.alias("_b")).select(*by, "_b.*")

@@ -163,3 +163,12 @@ def test_kaplan_meier_matches_product_limit(spark):
         events = sum(1 for d, e in clean if d == t and e)
         s *= 1 - events / at_risk
         assert got[t] == pytest.approx(s)
+
+
+def test_best_row_breaks_ties_by_key(spark):
+    from quarry.operators.relational import best_row
+
+    rows = [("a", 1, 3.0), ("a", 2, 1.0), ("a", 3, 1.0), ("b", 4, None), ("b", 5, 7.0)]
+    df = spark.createDataFrame(rows, "g string, id long, score double")
+    got = {r["g"]: r["id"] for r in best_row(df, "score", "id", ["g"]).collect()}
+    assert got == {"a": 2, "b": 5}
