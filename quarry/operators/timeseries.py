@@ -223,16 +223,21 @@ def adf(y: np.ndarray, min_n: int = 12) -> tuple[int | None, float | None, float
     maxlag = max(maxlag, 0)
     rows = n - 1 - maxlag
     best_lag, best_aic = 0, float("inf")
+    # Every candidate model uses the leading columns of the widest design on
+    # the same rows, so one Gram matrix serves all of them.
+    target, widest = _adf_design(y, maxlag, rows)
+    gram, cross, total = widest.T @ widest, widest.T @ target, float(target @ target)
     for lag in range(maxlag + 1):
-        target, x = _adf_design(y, lag, rows)
+        k = 2 + lag
         try:
-            _, ssr, _ = _ols(target, x)
+            beta = np.linalg.solve(gram[:k, :k], cross[:k])
         except np.linalg.LinAlgError:
             continue
+        ssr = total - float(beta @ cross[:k])
         if ssr <= 0:
             continue
         llf = -rows / 2.0 * (math.log(2 * math.pi) + math.log(ssr / rows) + 1)
-        aic = -2 * llf + 2 * x.shape[1]
+        aic = -2 * llf + 2 * k
         if aic < best_aic:
             best_lag, best_aic = lag, aic
     rows = n - 1 - best_lag
@@ -247,24 +252,59 @@ def adf(y: np.ndarray, min_n: int = 12) -> tuple[int | None, float | None, float
     return best_lag, tau, mackinnon_p(tau)
 
 
+def _varying_recurrence(c: np.ndarray, b: np.ndarray, a0: float, block: int = 16) -> np.ndarray:
+    """a[0] = a0, a[t + 1] = c[t] * a[t] + b[t], solved in blocks of ``block`` steps.
+
+    Within a block, with P[j] the product of the first j coefficients,
+    a[j] = P[j] * (a[0] + sum_{i<j} b[i] / P[i + 1]): cumulative products and
+    sums over all blocks at once, and one loop step per block for the carry.
+    No coefficient may be zero.
+    """
+    m = len(c)
+    nb = -(-m // block)
+    cp = np.ones(nb * block)
+    bp = np.zeros(nb * block)
+    cp[:m], bp[:m] = c, b
+    prods = np.cumprod(cp.reshape(nb, block), axis=1)
+    sums = np.cumsum(bp.reshape(nb, block) / prods, axis=1)
+    out = np.empty(nb * block + 1)
+    out[0] = carry = a0
+    for k in range(nb):
+        vals = prods[k] * (carry + sums[k])
+        out[1 + k * block: 1 + (k + 1) * block] = vals
+        carry = vals[-1]
+    return out[: m + 1]
+
+
 def _arma11_filter(w: np.ndarray, phi: float, theta: float):
     """Exact Kalman filter of ARMA(1,1) (unit innovation variance), in scalar form.
 
+    The state variance follows p' = 1 + theta^2 - theta^2 / p from the
+    stationary p0 = 1 + (phi + theta)^2 / (1 - phi^2), whatever the data; it
+    has the closed form ((p0 - r) + (1 - p0) r^(t+1)) / ((p0 - r) + (1 - p0) r^t)
+    with r = theta^2.  The one-step prediction then obeys
+    a' = -(theta / p) a + (phi + theta / p) w, a linear recurrence solved in blocks.
+
     Returns (innovations v, their variances f, final one-step prediction, final state variance).
     """
-    p00 = (1 + 2 * phi * theta + theta * theta) / (1 - phi * phi)
-    a0 = 0.0
-    v = np.empty(len(w))
-    f = np.empty(len(w))
-    for i, obs in enumerate(w):
-        vi = obs - a0
-        v[i] = vi
-        f[i] = p00
-        k0 = (phi * p00 + theta) / p00
-        a0 = phi * a0 + k0 * vi
-        p00 = phi * phi * p00 + 2 * phi * theta + theta * theta + 1 - (phi * p00 + theta) ** 2 / p00
-        p00 = max(p00, 1.0)
-    return v, f, a0, p00
+    n = len(w)
+    p0 = 1.0 + (phi + theta) ** 2 / (1.0 - phi * phi)
+    r = theta * theta
+    if n == 0:
+        return np.empty(0), np.empty(0), 0.0, p0
+    powers = r ** np.arange(n + 2, dtype=float)
+    num = (p0 - r) + (1.0 - p0) * powers
+    p = np.maximum(num[1:] / num[:-1], 1.0)
+    f = p[:n]
+    if abs(theta) < 1e-2:
+        a = np.empty(n + 1)
+        a[0] = 0.0
+        for i in range(n):
+            a[i + 1] = phi * a[i] + (phi + theta / f[i]) * (w[i] - a[i])
+    else:
+        a = _varying_recurrence(-theta / f, (phi + theta / f) * w, 0.0)
+    v = w - a[:-1]
+    return v, f, float(a[-1]), float(p[n])
 
 
 def _concentrated_llf(w: np.ndarray, phi: float, theta: float) -> tuple[float, float]:

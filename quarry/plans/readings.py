@@ -174,14 +174,26 @@ def _analyse(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def spread_series(series: DataFrame) -> DataFrame:
+    """Hash-partition series rows by key into enough tasks for CPU-heavy per-series fits.
+
+    The rows are few bytes per point, so adaptive execution would merge them
+    into one or two tasks and fit every series serially; an explicit
+    partition count is kept, and the grouped step reuses this partitioning.
+    """
+    spark = series.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return series.repartition(n, *KEYS)
+
+
 def analyse_all(series: DataFrame) -> DataFrame:
     """ADF, differencing choice, ARIMA fit, diagnostics and forecast for every series (one row each)."""
-    return series.select(*KEYS, "t", "y").groupBy(*KEYS).applyInPandas(_analyse, ANALYSIS_SCHEMA)
+    return spread_series(series.select(*KEYS, "t", "y")).groupBy(*KEYS).applyInPandas(_analyse, ANALYSIS_SCHEMA)
 
 
 def adf_test(spark: SparkSession, root: str) -> DataFrame:
     """Augmented Dickey-Fuller test of every series."""
-    rows = _series(spark, root).groupBy(*KEYS).applyInPandas(_adf_only, ADF_SCHEMA)
+    rows = spread_series(_series(spark, root)).groupBy(*KEYS).applyInPandas(_adf_only, ADF_SCHEMA)
     return rows
 
 
@@ -213,7 +225,7 @@ def _difference_order(pdf: pd.DataFrame) -> pd.DataFrame:
 def make_stationary(spark: SparkSession, root: str) -> DataFrame:
     """d = 0 when the ADF test says stationary, else 1; rows of the series (d = 0) or its differences."""
     series = _series(spark, root)
-    order = series.groupBy(*KEYS).applyInPandas(_difference_order, STATIONARY_SCHEMA)
+    order = spread_series(series).groupBy(*KEYS).applyInPandas(_difference_order, STATIONARY_SCHEMA)
     diffs = difference(series, KEYS).select(*KEYS, "t", "dy")
     joined = series.join(order, KEYS).join(diffs, [*KEYS, "t"], "left")
     z = F.when(F.col("d") == 1, F.col("dy")).otherwise(F.col("y"))
