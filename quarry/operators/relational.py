@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 # A dimension is broadcast only when it is proven to have at most this many rows.
 BROADCAST_MAX_ROWS = 2_000_000
 # Most distinct values a cross-tab axis may have (Spark's own pivot limit).
@@ -62,7 +64,10 @@ def cross_tab(
     NULL is a value of its own on both axes.  The grid is the product of the
     two (bounded) axes; the facts are aggregated before they meet it.
     """
-    cells = df.groupBy(index, columns).agg(value.alias(out_col))
+    # The cells are small (one row per occurring pair): pin them, so the facts
+    # are read once for both the axis values and the grid.
+    checkpoint_dir(df.sparkSession)
+    cells = df.groupBy(index, columns).agg(value.alias(out_col)).checkpoint(eager=True)
     col_values = axis_values(cells, columns)
     rows = cells.select(F.col(index).alias("_gi")).distinct()
     dtype = dict(cells.dtypes)[columns]

@@ -212,3 +212,25 @@ def test_adf_lag_choice_matches_separate_fits():
         ssr = float(resid @ resid)
         aics.append(rows * np.log(ssr / rows) + 2 * x.shape[1])
     assert lags == int(np.argmin(aics))
+
+
+def _brute_concordance(rows):
+    conc = comp = 0.0
+    for ti, si, ei in rows:
+        if not ei:
+            continue
+        for tj, sj, ej in rows:
+            if tj > ti or (tj == ti and not ej):
+                comp += 1
+                conc += 1.0 if si > sj else (0.5 if si == sj else 0.0)
+    return conc / comp
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_concordance_matches_all_pairs(spark, partitions):
+    rng = np.random.default_rng(4)
+    rows = [(int(rng.integers(1, 15)), float(rng.integers(0, 6)) if i % 2 else float(rng.normal()), bool(rng.random() < 0.6))
+            for i in range(160)]
+    df = spark.createDataFrame(rows + [(None, 1.0, True)], "d int, s double, e boolean")
+    got = survival.concordance(df, "d", "e", "s", partitions=partitions)
+    assert got == pytest.approx(_brute_concordance(rows))
