@@ -234,3 +234,21 @@ def test_concordance_matches_all_pairs(spark, partitions):
     df = spark.createDataFrame(rows + [(None, 1.0, True)], "d int, s double, e boolean")
     got = survival.concordance(df, "d", "e", "s", partitions=partitions)
     assert got == pytest.approx(_brute_concordance(rows))
+
+
+def test_som_cell_sums_and_projection_match_numpy(spark):
+    from quarry.operators import cluster
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 3))
+    codebook = rng.normal(size=(12, 3))
+    rows = [(i, *map(float, r)) for i, r in enumerate(x)] + [(300, None, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double").repartition(3)
+    counts, sums = cluster.cell_sums(df, ["a", "b", "c"], codebook)
+    best = np.argmin(((x[:, None, :] - codebook[None]) ** 2).sum(-1), axis=1)
+    assert np.allclose(counts, np.bincount(best, minlength=12))
+    for j in range(3):
+        assert np.allclose(sums[:, j], np.bincount(best, weights=x[:, j], minlength=12))
+    proj = {r["id"]: (r["som_row"], r["som_col"]) for r in cluster.som_project(df, ["a", "b", "c"], codebook, 4, ["id"]).collect()}
+    assert proj[300] == (None, None)
+    assert all(proj[i] == (best[i] // 4, best[i] % 4) for i in range(300))
