@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.fuzzy import trapezoid, triangle
 from quarry.operators import stats
+from quarry.operators.relational import best_row
 from quarry.plans.cohort import BODY, HEALTHY, LABEL, MEASUREMENTS, risk_points, screenings
 from quarry.session import shared_path
 from quarry.sources.files import write_csv
@@ -128,6 +129,19 @@ def risk_score(spark: SparkSession, root: str) -> DataFrame:
     return screenings(spark, root).select("screening_id", risk_points().alias("score"))
 
 
+def latest_screening_per_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's most recent screening (ties to the greater screening_id) with its label and risk points.
+
+    The newest row per patient is kept by a map-side merged minimum, so a
+    patient with very many screenings costs no more than any other.
+    """
+    rows = screenings(spark, root).select(
+        "patient_id", "screening_id", "screened_on", LABEL, risk_points().alias("score"),
+        (-F.unix_date("screened_on")).alias("_age_days"), (-F.col("screening_id")).alias("_tie"))
+    latest = best_row(rows, "_age_days", "_tie", ["patient_id"])
+    return latest.select("patient_id", "screening_id", "screened_on", LABEL, "score")
+
+
 def mahalanobis_from_healthy(spark: SparkSession, root: str) -> DataFrame:
     """Mahalanobis distance of each complete screening from the healthy group's mean."""
     rows = screenings(spark, root, ["screening_id", LABEL, *MEASUREMENTS])
@@ -238,3 +252,13 @@ t AS (SELECT count(*) AS k, sum(ng) AS n, sum(ng * mg) / sum(ng) AS grand, sum(s
 SELECT CAST(k AS BIGINT) AS k, CAST(n AS BIGINT) AS n, (SELECT sum(ng * (mg - grand) * (mg - grand)) FROM per) AS ssb, ssw
 FROM t
 """
+
+LATEST_SCREENING_PER_PATIENT_SQL = """
+SELECT patient_id, screening_id, screened_on, target_disease, score FROM (
+  SELECT patient_id, screening_id, screened_on, target_disease, CAST(
+    (CASE WHEN blood_glucose > 6.5 THEN 2 ELSE 0 END) + (CASE WHEN bmi > 30 THEN 2 ELSE 0 END) + (CASE WHEN age > 50 THEN 1 ELSE 0 END)
+    + (CASE WHEN systolic_bp > 135 THEN 2 ELSE 0 END) + (CASE WHEN cholesterol > 240 THEN 2 ELSE 0 END)
+    + (CASE WHEN smoking_status = 'Так' THEN 2 ELSE 0 END) AS INTEGER) AS score,
+    row_number() OVER (PARTITION BY patient_id ORDER BY screened_on DESC, screening_id DESC) AS rn
+  FROM screenings) WHERE rn = 1
+"""
