@@ -280,3 +280,27 @@ def series_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     store(_forecast_rows(analysed), JOB_TABLES["forecasts"])
     rows = [(CLEAN_TABLE, spark.table(CLEAN_TABLE).count())] + [(t, spark.table(t).count()) for t in JOB_TABLES.values()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+READINGS_SERIES_SQL = """
+WITH o AS (SELECT DISTINCT ON (reading_id) * FROM readings),
+u AS (SELECT * FROM o WHERE value IS NOT NULL AND NOT isnan(value))
+SELECT device_id, metric,
+       CAST(row_number() OVER (PARTITION BY device_id, metric ORDER BY measured_at, reading_id) AS BIGINT) AS t,
+       reading_id, measured_at, value AS y
+FROM u
+"""
+
+DRIFT_FORECAST_SQL = """
+WITH o AS (SELECT DISTINCT ON (reading_id) * FROM readings),
+s AS (SELECT device_id, metric, measured_at, reading_id, value AS y FROM o WHERE value IS NOT NULL AND NOT isnan(value)),
+d AS (SELECT device_id, metric, y, row_number() OVER w AS t, y - lag(y) OVER w AS dy FROM s
+      WINDOW w AS (PARTITION BY device_id, metric ORDER BY measured_at, reading_id)),
+g AS (SELECT device_id, metric, count(*) AS n, avg(dy) AS drift, stddev_samp(dy) AS sigma, arg_max(y, t) AS yn
+      FROM d GROUP BY device_id, metric HAVING count(*) >= 3)
+SELECT device_id, metric, CAST(r.tau AS INTEGER) AS tau, yn + r.tau * drift AS mean,
+       yn + r.tau * drift - 1.96 * sigma * sqrt(r.tau) AS lower, yn + r.tau * drift + 1.96 * sigma * sqrt(r.tau) AS upper
+FROM g CROSS JOIN range(1, 31) AS r(tau)
+"""
