@@ -282,7 +282,7 @@ def series_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# The reports as DuckDB SQL (tables as views under their names), used to check them.
 
 READINGS_SERIES_SQL = """
 WITH o AS (SELECT DISTINCT ON (reading_id) * FROM readings),
