@@ -304,3 +304,41 @@ SELECT device_id, metric, CAST(r.tau AS INTEGER) AS tau, yn + r.tau * drift AS m
        yn + r.tau * drift - 1.96 * sigma * sqrt(r.tau) AS lower, yn + r.tau * drift + 1.96 * sigma * sqrt(r.tau) AS upper
 FROM g CROSS JOIN range(1, 31) AS r(tau)
 """
+
+_SERIES_CTE = """
+WITH o AS (SELECT DISTINCT ON (reading_id) * FROM readings),
+s AS (SELECT device_id, metric, value AS y,
+             row_number() OVER (PARTITION BY device_id, metric ORDER BY measured_at, reading_id) AS t
+      FROM o WHERE value IS NOT NULL AND NOT isnan(value))"""
+
+READINGS_MOVING_AVERAGE_SQL = _SERIES_CTE + """
+SELECT device_id, metric, CAST(t AS BIGINT) AS t, y, avg(y) OVER w AS ma, y - avg(y) OVER w AS residual
+FROM s WINDOW w AS (PARTITION BY device_id, metric ORDER BY t ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+READINGS_DIFFERENCE_SQL = _SERIES_CTE + """
+SELECT device_id, metric, t, dy FROM (
+  SELECT device_id, metric, CAST(t AS BIGINT) AS t, y - lag(y) OVER (PARTITION BY device_id, metric ORDER BY t) AS dy FROM s)
+WHERE t >= 2
+"""
+
+TREND_AND_RUNS_SQL = _SERIES_CTE + """,
+m AS (SELECT device_id, metric, t, count(*) OVER (PARTITION BY device_id, metric) AS n,
+             avg(y) OVER (PARTITION BY device_id, metric ORDER BY t ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS ma FROM s),
+e AS (SELECT device_id, metric, max(n) AS n, max(ma) FILTER (WHERE t = 1) AS ma_first, max(ma) FILTER (WHERE t = n) AS ma_last
+      FROM m GROUP BY device_id, metric),
+d AS (SELECT device_id, metric, t, sign(y - lag(y) OVER (PARTITION BY device_id, metric ORDER BY t)) AS sg FROM s),
+z AS (SELECT device_id, metric, sg, lag(sg) OVER (PARTITION BY device_id, metric ORDER BY t) AS prev FROM d WHERE sg <> 0),
+r AS (SELECT device_id, metric, 1 + count(*) FILTER (WHERE prev IS NOT NULL AND prev <> sg) AS runs FROM z GROUP BY device_id, metric)
+SELECT e.device_id, e.metric, CAST(e.n AS BIGINT) AS n,
+       CASE WHEN ma_last > ma_first THEN 'rising' WHEN ma_last < ma_first THEN 'falling' ELSE 'stable' END AS trend,
+       CAST(coalesce(r.runs, 0) AS BIGINT) AS runs, coalesce(r.runs, 0) < e.n / 2.0 AS has_trend
+FROM e LEFT JOIN r ON r.device_id = e.device_id AND r.metric = e.metric
+"""
+
+LAG1_CORRELATION_SQL = _SERIES_CTE + """,
+p AS (SELECT device_id, metric, y AS a, lead(y) OVER (PARTITION BY device_id, metric ORDER BY t) AS b FROM s)
+SELECT device_id, metric, CAST(count(b) AS BIGINT) AS pairs,
+       CASE WHEN count(b) >= 3 AND var_pop(a) FILTER (WHERE b IS NOT NULL) > 0 AND var_pop(b) > 0 THEN corr(a, b) END AS r
+FROM p GROUP BY device_id, metric
+"""
