@@ -342,3 +342,20 @@ SELECT device_id, metric, CAST(count(b) AS BIGINT) AS pairs,
        CASE WHEN count(b) >= 3 AND var_pop(a) FILTER (WHERE b IS NOT NULL) > 0 AND var_pop(b) > 0 THEN corr(a, b) END AS r
 FROM p GROUP BY device_id, metric
 """
+
+SERIES_ACF_SQL = _SERIES_CTE + """,
+st AS (SELECT device_id, metric, avg(y) AS ybar, count(*) AS n FROM s GROUP BY device_id, metric),
+c AS (SELECT s.device_id, s.metric, s.t, s.y - st.ybar AS c, st.n FROM s JOIN st ON s.device_id = st.device_id AND s.metric = st.metric),
+den AS (SELECT device_id, metric, sum(c * c) AS d, max(n) AS n FROM c GROUP BY device_id, metric),
+num AS (SELECT a.device_id, a.metric, l.k, sum(a.c * b.c) AS v
+        FROM c a JOIN range(0, 21) AS l(k) ON l.k <= a.n - 1
+        JOIN c b ON b.device_id = a.device_id AND b.metric = a.metric AND b.t = a.t + l.k
+        GROUP BY a.device_id, a.metric, l.k),
+r AS (SELECT num.device_id, num.metric, num.k, den.n,
+             CASE WHEN num.k = 0 THEN 1.0 WHEN den.d > 0 THEN num.v / den.d END AS acf
+      FROM num JOIN den ON num.device_id = den.device_id AND num.metric = den.metric)
+SELECT device_id, metric, CAST(k AS INTEGER) AS lag, acf,
+       CASE WHEN k > 0 THEN 1.96 * sqrt((1 + 2 * coalesce(sum(CASE WHEN k > 0 THEN acf * acf ELSE 0 END) OVER (
+         PARTITION BY device_id, metric ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END AS band
+FROM r
+"""
