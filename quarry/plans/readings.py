@@ -359,3 +359,44 @@ SELECT device_id, metric, CAST(k AS INTEGER) AS lag, acf,
          PARTITION BY device_id, metric ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) / n) END AS band
 FROM r
 """
+
+SAVGOL_SMOOTH_SQL = _SERIES_CTE + """,
+w AS (SELECT device_id, metric, t, y, count(*) OVER (PARTITION BY device_id, metric) AS n,
+             lag(y, 4) OVER o AS m4, lag(y, 3) OVER o AS m3, lag(y, 2) OVER o AS m2, lag(y, 1) OVER o AS m1,
+             lead(y, 1) OVER o AS p1, lead(y, 2) OVER o AS p2, lead(y, 3) OVER o AS p3, lead(y, 4) OVER o AS p4
+      FROM s WINDOW o AS (PARTITION BY device_id, metric ORDER BY t))
+SELECT device_id, metric, CAST(t AS BIGINT) AS t, CASE
+  WHEN n < 5 THEN NULL
+  WHEN t = 1 THEN (31 * y + 9 * p1 - 3 * p2 - 5 * p3 + 3 * p4) / 35
+  WHEN t = 2 THEN (9 * m1 + 13 * y + 12 * p1 + 6 * p2 - 5 * p3) / 35
+  WHEN t = n THEN (31 * y + 9 * m1 - 3 * m2 - 5 * m3 + 3 * m4) / 35
+  WHEN t = n - 1 THEN (9 * p1 + 13 * y + 12 * m1 + 6 * m2 - 5 * m3) / 35
+  ELSE (-3 * m2 + 12 * m1 + 17 * y + 12 * p1 - 3 * p2) / 35 END AS smooth
+FROM w
+"""
+
+SEASONAL_DECOMPOSE_SQL = _SERIES_CTE + """,
+w AS (SELECT device_id, metric, t, y, count(*) OVER (PARTITION BY device_id, metric) AS n,
+             -- Terms added in the order the report adds them, so the doubles agree.
+             CAST(0 AS DOUBLE)
+             + (CAST(1 AS DOUBLE) / 12) * lag(y, 5) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lag(y, 4) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lag(y, 3) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lag(y, 2) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lag(y, 1) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * y
+             + (CAST(1 AS DOUBLE) / 12) * lead(y, 1) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lead(y, 2) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lead(y, 3) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lead(y, 4) OVER o
+             + (CAST(1 AS DOUBLE) / 12) * lead(y, 5) OVER o
+             + (CAST(0.5 AS DOUBLE) / 12) * lag(y, 6) OVER o
+             + (CAST(0.5 AS DOUBLE) / 12) * lead(y, 6) OVER o AS centred
+      FROM s WINDOW o AS (PARTITION BY device_id, metric ORDER BY t)),
+tr AS (SELECT device_id, metric, t, y, (t - 1) % 12 AS phase,
+              CASE WHEN n >= 24 AND t > 6 AND t <= n - 6 THEN centred END AS trend FROM w),
+ph AS (SELECT device_id, metric, phase, avg(y - trend) AS pm FROM tr GROUP BY device_id, metric, phase),
+se AS (SELECT device_id, metric, phase, pm - avg(pm) OVER (PARTITION BY device_id, metric) AS seasonal FROM ph)
+SELECT tr.device_id, tr.metric, CAST(tr.t AS BIGINT) AS t, tr.y, tr.trend, se.seasonal, tr.y - tr.trend - se.seasonal AS resid
+FROM tr LEFT JOIN se ON se.device_id = tr.device_id AND se.metric = tr.metric AND se.phase = tr.phase
+"""
