@@ -262,3 +262,15 @@ SELECT patient_id, screening_id, screened_on, target_disease, score FROM (
     row_number() OVER (PARTITION BY patient_id ORDER BY screened_on DESC, screening_id DESC) AS rn
   FROM screenings) WHERE rn = 1
 """
+
+
+FUZZY_RISK_MEMBERSHIP_SQL = """
+SELECT screening_id,
+  CASE WHEN g IS NOT NULL THEN greatest(0.0, least(1.0, CASE WHEN g >= 0 THEN 1.0 ELSE 0.0 END, (CAST(4.5 AS DOUBLE) - g) / (CAST(4.5 AS DOUBLE) - CAST(3.5 AS DOUBLE)))) END AS glucose_low,
+  CASE WHEN g IS NOT NULL THEN greatest(0.0, least(1.0, (g - CAST(3.9 AS DOUBLE)) / (CAST(5.5 AS DOUBLE) - CAST(3.9 AS DOUBLE)), (CAST(7 AS DOUBLE) - g) / (CAST(7 AS DOUBLE) - CAST(5.5 AS DOUBLE)))) END AS glucose_normal,
+  CASE WHEN g IS NOT NULL THEN greatest(0.0, least(1.0, (g - CAST(6.5 AS DOUBLE)) / (CAST(7.5 AS DOUBLE) - CAST(6.5 AS DOUBLE)), CASE WHEN g <= 999 THEN 1.0 ELSE 0.0 END)) END AS glucose_high,
+  CASE WHEN b IS NOT NULL THEN greatest(0.0, least(1.0, CASE WHEN b >= 0 THEN 1.0 ELSE 0.0 END, (CAST(18.5 AS DOUBLE) - b) / (CAST(18.5 AS DOUBLE) - CAST(17 AS DOUBLE)))) END AS bmi_low,
+  CASE WHEN b IS NOT NULL THEN greatest(0.0, least(1.0, (b - CAST(18 AS DOUBLE)) / (CAST(22 AS DOUBLE) - CAST(18 AS DOUBLE)), (CAST(26 AS DOUBLE) - b) / (CAST(26 AS DOUBLE) - CAST(22 AS DOUBLE)))) END AS bmi_normal,
+  CASE WHEN b IS NOT NULL THEN greatest(0.0, least(1.0, (b - CAST(25 AS DOUBLE)) / (CAST(30 AS DOUBLE) - CAST(25 AS DOUBLE)), CASE WHEN b <= 99.99 THEN 1.0 ELSE 0.0 END)) END AS bmi_high
+FROM (SELECT screening_id, CAST(blood_glucose AS DOUBLE) AS g, CAST(bmi AS DOUBLE) AS b FROM screenings)
+"""
