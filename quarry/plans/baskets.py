@@ -40,3 +40,16 @@ def basket_item_support(spark: SparkSession, root: str) -> DataFrame:
     """Share of baskets holding each of the 66 item pairs (pairs never bought together omitted)."""
     pairs = [list(p) for p in combinations(ITEMS, 2)]
     return itemset_support(baskets_of(spark, root), "items", pairs)
+
+
+# The pair report as DuckDB SQL (tables as views under their names), used to check it.
+BASKET_ITEM_SUPPORT_SQL = """
+WITH n AS (SELECT count(*) AS n FROM baskets),
+held AS (
+  UNPIVOT (SELECT basket_id, milk, bread, butter, eggs, cheese, apples, coffee, tea, sugar, yogurt, pasta, honey FROM baskets)
+  ON milk, bread, butter, eggs, cheese, apples, coffee, tea, sugar, yogurt, pasta, honey INTO NAME item VALUE v),
+one AS (SELECT basket_id, item FROM held WHERE v = 1)
+SELECT [a.item, b.item] AS items, CAST(count(*) AS BIGINT) AS count, count(*) / max(n.n) AS support
+FROM one a JOIN one b ON a.basket_id = b.basket_id AND a.item < b.item CROSS JOIN n
+GROUP BY a.item, b.item
+"""
