@@ -91,3 +91,15 @@ SELECT node AS doctor_id, CAST(dist AS INTEGER) AS distance FROM walk WHERE dist
 REGION_COMMUNITY_SIZES_SQL = """
 SELECT region, CAST(count(*) AS BIGINT) AS size, list_sort(list(doctor_id)) AS members FROM doctors GROUP BY region
 """
+
+DOCTORS_AT_DISTANCE_SQL = """
+WITH e AS (
+  SELECT DISTINCT least(src_doctor_id, dst_doctor_id) AS a, greatest(src_doctor_id, dst_doctor_id) AS b
+  FROM referrals WHERE src_doctor_id <> dst_doctor_id),
+adj AS (SELECT a AS node, b AS nbr FROM e UNION ALL SELECT b, a FROM e),
+src AS (SELECT min(doctor_id) AS s FROM doctors),
+n1 AS (SELECT DISTINCT adj.nbr AS node FROM adj JOIN src ON adj.node = src.s),
+n2 AS (SELECT DISTINCT adj.nbr AS node FROM adj JOIN n1 ON adj.node = n1.node)
+SELECT n2.node AS doctor_id FROM n2 CROSS JOIN src
+WHERE n2.node <> src.s AND n2.node NOT IN (SELECT node FROM n1)
+"""
