@@ -235,12 +235,12 @@ FROM screenings GROUP BY 1
 
 SCREENING_SUMMARY_SQL = """
 WITH l AS (
-  SELECT 'age' AS column, CAST(age AS DOUBLE) AS v FROM screenings
+  SELECT 'age' AS "column", CAST(age AS DOUBLE) AS v FROM screenings
   UNION ALL SELECT 'bmi', CAST(bmi AS DOUBLE) FROM screenings
   UNION ALL SELECT 'blood_glucose', CAST(blood_glucose AS DOUBLE) FROM screenings
   UNION ALL SELECT 'systolic_bp', CAST(systolic_bp AS DOUBLE) FROM screenings
   UNION ALL SELECT 'cholesterol', CAST(cholesterol AS DOUBLE) FROM screenings)
-SELECT column, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+SELECT "column", CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM l WHERE v IS NOT NULL GROUP BY 1
 """
