@@ -165,9 +165,21 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     fetched = rows.join(wanted, "doc_id", "left").select("doc_id", "text", "runs")
     fetched = keep(fetched.mapInArrow(fetch, "shard int, doc_id long, start int, n int, words binary, alone long"))
     searched = fetched.where("shard is not null").groupBy("shard").applyInArrow(_search(window), "doc_id long, start int, stop int")
-    alone = fetched.where("alone is not null").select("alone", "doc_id", "start")
-    earliest = alone.groupBy("alone").agg(F.min(place).alias("first"), F.count("start").alias("times")).where("times > 1")
-    crowded = alone.join(earliest, "alone").where(place != F.col("first")).select("doc_id", "start", (F.col("start") + window).alias("stop"))
+    # Of crowded runs, all windows are repeats but the first of each kind.
+    fresh = fetched.where("alone is not null").groupBy("alone").agg(F.min(place).alias("first")).select("first.*", F.lit(0).alias("n"))
+    marks = contested.where("crowded").select("doc_id", "start", "n").unionByName(fresh)
+    marks = marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+
+    def all_but_fresh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts = [], []
+            for own, marked in zip(*(c.to_pylist() for c in batch.columns)):
+                repeats = {k for m in marked for k in range(m["start"], m["start"] + m["n"])} - {m["start"] for m in marked if not m["n"]}
+                ids += [own] * len(repeats)
+                starts += sorted(repeats)
+            yield from _joined(np.array(ids, np.int64), np.array(starts, np.int64), window).to_batches()
+
+    crowded = marks.mapInArrow(all_but_fresh, "doc_id long, start int, stop int")
     return copies.unionByName(searched).unionByName(crowded)
 
 
