@@ -130,7 +130,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     each of one row.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    runs = _all_runs(rows, window, anchor)
+    runs = keep(_all_runs(rows, window, anchor))
     common = runs.groupBy("anchor").agg(F.sum("kinds").alias("times")).where("times > 1").select("anchor")
     runs = keep(runs.join(common, "anchor"))
     place = F.struct("doc_id", "start")
