@@ -114,7 +114,7 @@ def _brute_force(rows: DataFrame) -> DataFrame:
 
     def joined(table: pa.Table) -> pa.RecordBatch:
         path, ids = table["path"].to_numpy(), table["doc_id"].to_numpy()
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(path), -1)
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, len(_SALTS))
         bounds = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
         root = np.arange(len(path))
         for a, b in zip(bounds, bounds[1:]):
