@@ -131,15 +131,18 @@ def _brute_force(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Edges between texts that may be similar, from all runs."""
+    """Edges between texts that may be similar, from all runs.
+
+    All sides of the joins grow with the corpus, so none of them is broadcast.
+    """
     run = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1)))
     steps = texts.select("doc_id", "path", run.alias("run")).select("doc_id", F.slice("path", F.col("run") * DEPTH + 1, DEPTH).alias("step"), "run")
     open_paths = steps.select("doc_id", "step", F.xxhash64("run", F.col("step")[0]).alias("path"))
     found = []
     for level in range(1, DEPTH + 1):
         sizes = keep(open_paths.groupBy("path").agg(F.count("path").alias("n")).where("n > 1"))
-        members = open_paths.join(sizes, "path")
-        few = members.where(F.col("n") <= BUCKET).select("path", "doc_id").join(texts.select("doc_id", "sketch"), "doc_id")
+        members = open_paths.join(sizes.hint("merge"), "path")
+        few = members.where(F.col("n") <= BUCKET).select("path", "doc_id").join(texts.select("doc_id", "sketch").hint("merge"), "doc_id")
         found.append(keep(_brute_force(few)))
         many = sizes.where(F.col("n") > BUCKET)
         if many.isEmpty():
@@ -203,7 +206,7 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     features = keep(_features(rows))
     texts = features.groupBy("text_key").agg(F.min("doc_id").alias("text_id"))
-    firsts = keep(features.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    firsts = keep(features.join(texts.select(F.col("text_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     groups = keep(connected_components(_candidates(firsts)))
     parts = groups.groupBy("component").agg(F.ceil(F.count("node") / BUCKET).cast("int").alias("parts"))
     members = (
@@ -217,8 +220,8 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).tobytes(), na_action=None)
 
-    wanted = rows.join(groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", packed("text").alias("shingles"))
-    compared = members.join(wanted, "doc_id").groupBy("component", "a", "b").applyInArrow(_links, "doc_id long, links long, root long")
+    wanted = rows.join(groups.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi").select("doc_id", packed("text").alias("shingles"))
+    compared = members.join(wanted.hint("merge"), "doc_id").groupBy("component", "a", "b").applyInArrow(_links, "doc_id long, links long, root long")
     compared = keep(compared)
     degree = compared.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
     classes = connected_components(compared, "doc_id", "root")
