@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, training: Column, pieces: list[str], doc_id: st
         return pa.table({"block": pa.array([block] * len(words), pa.int32()), "word": pa.array(words.keys(), pa.binary()), "n": pa.array(words.values(), pa.int64())})
 
     by_block = keep(rows.applyInArrow(count, "block int, word binary, n long"))
-    vocabulary = by_block.groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary = keep(by_block.groupBy("word").agg(F.sum("n").alias("n")))
     totals = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     tokens, distinct = (totals["n"] or 0) + ends, totals["distinct"] + (ends > 0)
     lattice = fit_lattice(vocabulary, pieces, ends)
