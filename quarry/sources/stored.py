@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.session import checkpoint_dir, shared_path
+from quarry.session import shared_path
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of a stored table: under the session's warehouse folder."""
-    return shared_path(spark, "quarry_tables", name)
+def new_location(spark: SparkSession, name: str) -> str:
+    """A new folder for the rows of a stored table, under the session's warehouse folder."""
+    return shared_path(spark, "quarry_tables", f"{name}-{uuid.uuid4().hex}")
 
 
-def reset_table(spark: SparkSession, name: str, schema: StructType, partition_by: list[str] | None = None) -> None:
-    """Leave ``name`` as an empty Parquet table of ``schema``.
-
-    The table is (re)declared at a fixed location and overwritten with no
-    rows, so a rerun starts from the same empty table whatever an earlier run
-    or session left behind.
-    """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _point_to(spark: SparkSession, name: str, schema: StructType, partition_by: list[str], location: str) -> None:
+    """Declare ``name`` as the Parquet files in ``location``; files of an earlier declaration stay."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{table_location(spark, name)}'")
-    replace_table(spark.createDataFrame([], schema), name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def reset_table(spark: SparkSession, name: str, schema: StructType, partition_by: list[str] | None = None) -> None:
+    """Leave ``name`` as an empty Parquet table of ``schema``."""
+    _write_and_point(spark.createDataFrame([], schema), name, schema, partition_by or [])
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite every row of stored table ``name`` with ``df`` (columns matched by name).
+def replace_table(df: DataFrame, name: str) -> None:
+    """Give stored table ``name`` the rows of ``df`` (columns matched by name).
 
-    ``df`` must not read ``name`` itself; pin such input with ``checkpoint``
-    first (see :func:`merge_latest`).
+    The rows are written to a new folder, and the table only then switched to
+    it: a job that dies while writing leaves the earlier rows in place, and
+    ``df`` may read the table itself.
     """
-    target = df.sparkSession.table(name).columns
-    (
-        df.select(*target)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .insertInto(name)
-    )
+    spark = df.sparkSession
+    partition_by = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    _write_and_point(df, name, spark.table(name).schema, partition_by)
+
+
+def _write_and_point(df: DataFrame, name: str, schema: StructType, partition_by: list[str]) -> None:
+    location = new_location(df.sparkSession, name)
+    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.partitionBy(*partition_by).parquet(location)
+    _point_to(df.sparkSession, name, schema, partition_by, location)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, name: str, id_col: str, order_by: list[str]) -> DataFrame:
@@ -68,7 +74,6 @@ def merge_latest(spark: SparkSession, name: str, batch: DataFrame, key: str, ord
     the whole row decides, so exact copies collapse and re-merging a batch, or
     merging batches in another order, leaves the same table.
     """
-    checkpoint_dir(spark)
     stored = spark.table(name)
     cols = stored.columns
     others = [c for c in cols if c not in (key, order_col)]
@@ -79,9 +84,7 @@ def merge_latest(spark: SparkSession, name: str, batch: DataFrame, key: str, ord
         .select(key, *[F.col("_best")[c].alias(c) for c in [order_col] + others])
         .select(*cols)
     )
-    # The result is written over the table it reads, so cut the lineage first.
-    pinned = merged.checkpoint(eager=True)
-    replace_table(pinned, name)
+    replace_table(merged, name)
     return spark.table(name)
 
 
