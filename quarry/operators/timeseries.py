@@ -97,15 +97,19 @@ def savgol_smooth(series: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def acf(series: DataFrame, keys: list[str], nlags: int = 20, z: float = 1.96) -> DataFrame:
-    """r(k) for k = 0..min(nlags, n-1) with Bartlett's band z*sqrt((1 + 2 sum_{0<j<k} r_j^2)/n)."""
-    stats = series.groupBy(*keys).agg(F.avg("y").alias("ybar"), F.count(F.lit(1)).alias("n"))
+    """r(k) for k = 0..min(nlags, n-1) with Bartlett's band z*sqrt((1 + 2 sum_{0<j<k} r_j^2)/n).
+
+    A constant series has no correlation with itself beyond lag 0: its r is null there.
+    """
+    varies = F.min("y") < F.max("y")  # the rounded variance of equal values need not be 0
+    stats = series.groupBy(*keys).agg(F.avg("y").alias("ybar"), F.count(F.lit(1)).alias("n"), varies.alias("varies"))
     centred = series.join(stats, keys).withColumn("c", F.col("y") - F.col("ybar"))
     prods = sliding(centred, keys, {"_p": lambda w: F.array(*[F.col("c") * (F.col("c") if k == 0 else F.lead("c", k).over(w)) for k in range(nlags + 1)])}, 0, nlags)
     exploded = prods.select(*keys, F.posexplode("_p").alias("lag", "prod"))
     sums = exploded.groupBy(*keys, "lag").agg(F.sum("prod").alias("s"))
     c0 = sums.where(F.col("lag") == 0).select(*keys, F.col("s").alias("s0"))
     r = sums.join(c0, keys).join(stats, keys).where(F.col("lag") <= F.col("n") - 1)
-    r = r.withColumn("acf", F.when(F.col("lag") == 0, F.lit(1.0)).when(F.col("s0") > 0, F.col("s") / F.col("s0")))
+    r = r.withColumn("acf", F.when(F.col("lag") == 0, F.lit(1.0)).when(F.col("varies") & (F.col("s0") > 0), F.col("s") / F.col("s0")))
     # At most nlags + 1 rows per series: a small window.
     w = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     sq = F.sum(F.when(F.col("lag") > 0, F.col("acf") * F.col("acf")).otherwise(F.lit(0.0))).over(w)

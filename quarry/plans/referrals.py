@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.components import connected_components
 from quarry.sources.tables import read_table
 
 
 def _network(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    doctors = read_table(spark, root, "doctors", ["doctor_id"]).select(F.col("doctor_id").alias("id"))
-    edges = graph.undirected_edges(read_table(spark, root, "referrals", ["src_doctor_id", "dst_doctor_id"]), "src_doctor_id", "dst_doctor_id")
-    return doctors, edges
+    """Doctors with any other id seen in referrals, and the distinct links between them."""
+    referrals = read_table(spark, root, "referrals", ["src_doctor_id", "dst_doctor_id"])
+    seen = referrals.select(F.explode(F.array("src_doctor_id", "dst_doctor_id")).alias("id"))
+    doctors = read_table(spark, root, "doctors", ["doctor_id"]).select(F.col("doctor_id").alias("id")).unionByName(seen)
+    return doctors, graph.undirected_edges(referrals, "src_doctor_id", "dst_doctor_id")
 
 
 def _ends(spark: SparkSession, root: str) -> tuple[int, int]:
@@ -26,6 +29,15 @@ def referral_graph_size(spark: SparkSession, root: str) -> DataFrame:
     return graph.graph_size(doctors, edges)
 
 
+def referral_components(spark: SparkSession, root: str) -> DataFrame:
+    """The connected group of every doctor: its smallest doctor_id and its size."""
+    doctors, edges = _network(spark, root)
+    alone = doctors.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    found = connected_components(edges.unionByName(alone), "a", "b")
+    sizes = found.groupBy("component").agg(F.count("node").alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("doctor_id"), "component", "size")
+
+
 def referral_shortest_path(spark: SparkSession, root: str) -> DataFrame:
     """One fewest-hop path from the smallest to the largest doctor_id; no rows when unreachable."""
     _, edges = _network(spark, root)
@@ -70,7 +82,7 @@ def region_community_sizes(spark: SparkSession, root: str) -> DataFrame:
 REFERRAL_GRAPH_SIZE_SQL = """
 WITH e AS (SELECT DISTINCT least(src_doctor_id, dst_doctor_id) AS a, greatest(src_doctor_id, dst_doctor_id) AS b
            FROM referrals WHERE src_doctor_id <> dst_doctor_id),
-v AS (SELECT doctor_id AS id FROM doctors UNION SELECT a FROM e UNION SELECT b FROM e)
+v AS (SELECT doctor_id AS id FROM doctors UNION SELECT src_doctor_id FROM referrals UNION SELECT dst_doctor_id FROM referrals)
 SELECT (SELECT CAST(count(*) AS BIGINT) FROM v) AS vertices, (SELECT CAST(count(*) AS BIGINT) FROM e) AS edges
 """
 
