@@ -33,7 +33,7 @@ def _sorted_pinned(df: DataFrame, order_cols: list, partitions: int | None) -> D
 
 def _lookup(values: list, index: Column) -> Column:
     """element_at over a literal array (one entry per partition)."""
-    return F.element_at(F.array(*[F.lit(v) for v in values]), index.cast("int") + 1)
+    return F.element_at(F.array(*[F.lit(v) for v in values or [0]]), index.cast("int") + 1)
 
 
 def global_index(df: DataFrame, order_cols: list, index_col: str = "_pos", partitions: int | None = None) -> DataFrame:
@@ -59,12 +59,14 @@ def running_sum(
     weight: str,
     out_col: str = "_cum",
     index_col: str | None = None,
+    slice_col: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add the inclusive running sum of ``weight`` along the total order ``order_cols``.
 
     The sum within a partition is a window keyed by the partition, so each
     task holds one range slice; partition totals are added back as offsets.
+    ``slice_col`` keeps the number of each row's slice.
     """
     pinned = _sorted_pinned(df, order_cols, partitions).withColumn("_pid", F.spark_partition_id())
     totals = {r["_pid"]: (r["s"], r["c"]) for r in pinned.groupBy("_pid").agg(
@@ -82,7 +84,7 @@ def running_sum(
     out = pinned.withColumn(out_col, _lookup(w_off, F.col("_pid")) + F.sum(weight).over(w))
     if index_col:
         out = out.withColumn(index_col, (_lookup(c_off, F.col("_pid")) + F.row_number().over(w) - 1).cast("long"))
-    return out.drop("_pid")
+    return out.withColumnRenamed("_pid", slice_col) if slice_col else out.drop("_pid")
 
 
 def rank_within(df: DataFrame, by: list[str], order_cols: list, out_col: str = "_rank") -> DataFrame:
@@ -107,31 +109,25 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, f
     """Quantiles per group by linear interpolation between order statistics.
 
     Position p*(n-1) from 0, over non-null values; one output row per group with
-    a column per entry of ``probs``.  Order statistics come from a distributed
-    rank (no group is gathered in one task); only the two rows around each
-    quantile position are kept.
+    a column per entry of ``probs``.  Rows are counted per distinct value first,
+    so a value that fills half the table is one row of the order that follows.
     """
-    if not by:
-        grouped = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, probs)
-        return grouped.drop("_g")
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    counts = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = rank_within(vals, by, ["_v"], "_r")
-    # For each requested quantile, the two neighbouring positions.
-    pos_cols = []
-    for name, p in probs.items():
-        h = F.lit(p) * (F.col("_n") - 1)
-        pos_cols.append(F.struct(F.lit(name).alias("q"), F.floor(h).cast("long").alias("lo"), F.ceil(h).cast("long").alias("hi"), (h - F.floor(h)).alias("frac")))
-    wanted = counts.select(*by, "_n", F.explode(F.array(*pos_cols)).alias("w")).select(*by, "_n", "w.*")
-    need = wanted.select(*by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_r")).distinct()
-    keyed = ranked.join(need, [*[ranked[c].eqNullSafe(need[c]) for c in by], ranked["_r"] == need["_r"]], "left_semi")
-    lo = keyed.select(*by, F.col("_r").alias("lo"), F.col("_v").alias("v_lo"))
-    hi = keyed.select(*by, F.col("_r").alias("hi"), F.col("_v").alias("v_hi"))
-    joined = (
-        wanted.alias("w")
-        .join(lo.alias("a"), [*[F.col(f"w.{c}").eqNullSafe(F.col(f"a.{c}")) for c in by], F.col("w.lo") == F.col("a.lo")])
-        .join(hi.alias("b"), [*[F.col(f"w.{c}").eqNullSafe(F.col(f"b.{c}")) for c in by], F.col("w.hi") == F.col("b.hi")])
-        .select(*[F.col(f"w.{c}").alias(c) for c in by], "w.q", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("qv"))
-    )
-    out = joined.groupBy(*by).pivot("q", list(probs)).agg(F.first("qv"))
-    return out
+    keys = [f"_k{i}" for i in range(len(by))]
+    values = df.where(F.col(value).isNotNull()).select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(value).cast("double").alias("_v"))
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = running_sum(counts, [*keys, "_v"], "_c", "_cum")
+    groups = upto.groupBy(*[F.col(k).alias(f"_g{k}") for k in keys]).agg(F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+    same = [F.col(k).eqNullSafe(F.col(f"_g{k}")) for k in keys]
+    placed = upto.join(groups, same) if by else upto.crossJoin(groups)  # without keys, ``groups`` is one row
+    rank_end = F.col("_cum") - F.col("_start")
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(rank_end > position, F.col("_v")))
+
+    around = []
+    for i, p in enumerate(probs.values()):
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        around += [at(F.floor(h)).alias(f"_lo{i}"), at(F.ceil(h)).alias(f"_hi{i}"), F.first(h - F.floor(h)).alias(f"_f{i}")]
+    found = placed.groupBy(*keys).agg(*around)
+    quantile = [(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(name) for i, name in enumerate(probs)]
+    return found.select(*[F.col(k).alias(c) for c, k in zip(by, keys)], *quantile)

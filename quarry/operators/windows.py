@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import rank_within
 
-BUCKET_ROWS = 1_000_000
+BUCKET_ROWS = 50_000
 
 
 def series_index(df: DataFrame, keys: list[str], order_cols: list[str], t_col: str = "t") -> DataFrame:
