@@ -13,7 +13,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import checked_broadcast
 
 
 def frequent_itemsets(baskets: DataFrame, items: str, min_support: float) -> DataFrame:
@@ -42,7 +41,7 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     ante = F.filter("items", lambda x, i: F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0)
     splits = splits.select("items", "n_i", ante.alias("antecedent"))
     splits = splits.withColumn("consequent", F.array_except("items", "antecedent"))
-    counts = checked_broadcast(itemsets.select(F.col("items").alias("_k"), F.col("count").alias("_c")))
+    counts = itemsets.select(F.col("items").alias("_k"), F.col("count").alias("_c"))
     with_a = splits.join(counts, F.col("antecedent") == F.col("_k")).select("items", "n_i", "antecedent", "consequent", F.col("_c").alias("n_a"))
     with_c = with_a.join(counts, F.col("consequent") == F.col("_k")).select("antecedent", "consequent", "n_i", "n_a", F.col("_c").alias("n_c"))
     conf = F.col("n_i") / F.col("n_a")
@@ -58,13 +57,13 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
 def itemset_support(baskets: DataFrame, items: str, candidates: list[list[str]]) -> DataFrame:
     """Baskets containing each candidate itemset (zero counts omitted) and their share.
 
-    The candidate list is given by the caller, so it is broadcast; each basket
-    is tested against every candidate (containment is not an equi-join).
+    ``items`` are sets.  Equal baskets are counted first; a set holds a candidate
+    when it shares as many items with it as the candidate has.
     """
-    spark = baskets.sparkSession
     n = baskets.count()
-    cands = spark.createDataFrame([(sorted(c),) for c in candidates], "cand array<string>")
-    hits = baskets.select(items).join(F.broadcast(cands), F.size(F.array_except("cand", items)) == 0)
-    counted = hits.groupBy("cand").agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(F.col("cand").alias("items"), F.col("count").cast("long").alias("count"),
-                          (F.col("count") / F.lit(float(n))).alias("support"))
+    wanted = baskets.sparkSession.createDataFrame([(sorted(set(c)),) for c in candidates], "cand array<string>").distinct()
+    wanted = wanted.select("cand", F.size("cand").alias("need"), F.explode("cand").alias("item"))
+    sets = baskets.groupBy(F.col(items).alias("held")).agg(F.count(F.lit(1)).alias("n"))
+    shared = sets.select("held", "n", F.explode("held").alias("item")).join(wanted, "item")
+    hits = shared.groupBy("held", "n", "cand", "need").agg(F.count(F.lit(1)).alias("have")).where("have = need")
+    return hits.groupBy(F.col("cand").alias("items")).agg(F.sum("n").alias("count")).withColumn("support", F.col("count") / F.lit(float(n)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import col_of
 from quarry.operators.ordering import global_index, rank_within
-from quarry.operators.relational import axis_values
+from quarry.operators.relational import distinct_values
 
 
 def standard_scaler(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
@@ -37,7 +37,7 @@ def unstandardize(df: DataFrame, stats: dict[str, tuple[float, float]], names: d
 
 def label_levels(df: DataFrame, col: str) -> list:
     """Sorted distinct non-null values of a label column (binary order)."""
-    return [v for v in axis_values(df, col) if v is not None]
+    return [v for v in distinct_values(df, col) if v is not None]
 
 
 def label_encode(col: str | Column, levels: list) -> Column:

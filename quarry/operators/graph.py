@@ -74,10 +74,3 @@ def path_to(tree: DataFrame, source, target) -> list:
         parent = tree.where(F.col("node") == parent).select("parent").first()["parent"]
     path.reverse()
     return path if path[0] == source else []
-
-
-def community_sizes(vertices: DataFrame, id_col: str, attr: str) -> DataFrame:
-    """Members (sorted) and size of each given community value, NULL its own community."""
-    return vertices.groupBy(attr).agg(
-        F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_list(id_col)).alias("members")
-    )

@@ -9,29 +9,14 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
-# A dimension is broadcast only when it is proven to have at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-# Most distinct values a cross-tab axis may have (Spark's own pivot limit).
-PIVOT_MAX_VALUES = 10_000
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Equi-join a fact table to one dimension.
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving its row count is bounded.
-
-    Larger inputs are returned unchanged and Spark plans a shuffle join
-    (adaptive execution may still pick a broadcast from runtime sizes).
+    No side is marked for broadcast: adaptive execution picks one from its
+    measured bytes, and splits hot keys of a shuffled join.
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Equi-join a fact table to one dimension, broadcasting a small dimension."""
-    return fact.join(checked_broadcast(dim), on, how)
+    return fact.join(dim, on, how)
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | list[str]]]) -> DataFrame:
@@ -42,12 +27,9 @@ def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | list[str]]]
     return out
 
 
-def axis_values(df: DataFrame, col: str, max_values: int = PIVOT_MAX_VALUES) -> list:
-    """Distinct values of a cross-tab axis, sorted with NULL first; bounded in number."""
-    values = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; too many for a cross-tab")
-    return sorted(values, key=lambda v: (v is not None, v))
+def distinct_values(df: DataFrame, col: str) -> list:
+    """Distinct values of ``col``, sorted with NULL first, for things that need one column or class per value."""
+    return sorted((r[0] for r in df.select(col).distinct().collect()), key=lambda v: (v is not None, v))
 
 
 def cross_tab(
@@ -61,17 +43,16 @@ def cross_tab(
     """Long form of a pivot: one row per (index value, column value) pair that
     occurs on its own axis, aggregated with ``value``; empty cells get ``fill``.
 
-    NULL is a value of its own on both axes.  The grid is the product of the
-    two (bounded) axes; the facts are aggregated before they meet it.
+    NULL is a value of its own on both axes.  The grid is the product of the two
+    axes, as large as the result and never on the driver; the facts are
+    aggregated before they meet it.
     """
     # The cells are small (one row per occurring pair): pin them, so the facts
-    # are read once for both the axis values and the grid.
+    # are read once for both axes and the values.
     checkpoint_dir(df.sparkSession)
     cells = df.groupBy(index, columns).agg(value.alias(out_col)).checkpoint(eager=True)
-    col_values = axis_values(cells, columns)
     rows = cells.select(F.col(index).alias("_gi")).distinct()
-    dtype = dict(cells.dtypes)[columns]
-    grid = rows.select("_gi", F.explode(F.array(*[F.lit(v).cast(dtype) for v in col_values])).alias("_gc"))
+    grid = rows.crossJoin(cells.select(F.col(columns).alias("_gc")).distinct())
     joined = grid.join(
         cells,
         (F.col("_gi").eqNullSafe(F.col(index))) & (F.col("_gc").eqNullSafe(F.col(columns))),
@@ -87,7 +68,7 @@ def cross_tab(
 
 def pivot_sum(df: DataFrame, index: str, columns: str, values: str, fill=0) -> DataFrame:
     """Wide cross-tab of sums: a column per value of ``columns`` (known up front), empty cells ``fill``."""
-    col_values = [v for v in axis_values(df, columns) if v is not None]
+    col_values = [v for v in distinct_values(df, columns) if v is not None]
     wide = df.groupBy(index).pivot(columns, col_values).agg(F.sum(values))
     return wide.fillna(fill, subset=[str(v) for v in col_values])
 
@@ -122,18 +103,6 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def pairwise_distances(df: DataFrame, id_col: str, features: list[str], by: list[str]) -> DataFrame:
-    """Euclidean distance of each pair (id_a < id_b) within a ``by`` group.
-
-    The output is quadratic in the size of each group.
-    """
-    a = df.select(*by, F.col(id_col).alias("id_a"), *[F.col(f).cast("double").alias(f"a_{f}") for f in features])
-    b = df.select(*by, F.col(id_col).alias("id_b"), *[F.col(f).cast("double").alias(f"b_{f}") for f in features])
-    pairs = a.join(b, [*by], "inner").where(F.col("id_a") < F.col("id_b"))
-    sq = sum(((F.col(f"a_{f}") - F.col(f"b_{f}")) ** 2 for f in features), F.lit(0.0))
-    return pairs.select(*by, "id_a", "id_b", F.sqrt(sq).alias("distance"))
-
-
 def scenario_grid(spark, axes: dict[str, tuple[float, float, int]]) -> DataFrame:
     """Every combination of evenly spaced axis values, both ends included.
 

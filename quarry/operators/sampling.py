@@ -3,20 +3,18 @@
 Draws are numbered rows of ``spark.range(n)``; each draw's random number is a
 hash of (seed, draw), so results never depend on partitioning.  Rows are
 addressed by a distributed global index or a distributed running sum of
-weights, and draws meet rows through equi-joins only.
+weights.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import hashed_uniform
 from quarry.operators.ordering import global_index, running_sum
-from quarry.operators.relational import checked_broadcast
-
-# Weight-bucket count: the rows' weight line is cut into this many equal buckets.
-_MAX_BUCKETS = 1 << 22
 
 
 def tournament(df: DataFrame, id_col: str, score: str, n: int, size: int = 3, seed: int = 42) -> DataFrame:
@@ -28,7 +26,7 @@ def tournament(df: DataFrame, id_col: str, score: str, n: int, size: int = 3, se
         (F.col("id") / size).cast("long").alias("_d"),
         F.floor(hashed_uniform(seed, "tournament", F.col("id")) * F.lit(total)).cast("long").alias("_pos"),
     )
-    joined = checked_broadcast(picks).join(indexed, "_pos")
+    joined = picks.join(indexed, "_pos")
     best = joined.groupBy("_d").agg(F.min(F.struct(F.col(score), F.col(id_col))).alias("w"))
     return best.select((F.col("_d") + 1).cast("int").alias("draw"), F.col(f"w.{id_col}").alias(id_col), F.col(f"w.{score}").alias(score))
 
@@ -36,29 +34,29 @@ def tournament(df: DataFrame, id_col: str, score: str, n: int, size: int = 3, se
 def weighted_draws(df: DataFrame, id_col: str, weight: str, n: int, seed: int = 42, stream: str = "weighted") -> DataFrame:
     """``n`` draws with replacement, row probability proportional to ``weight``.
 
-    Each row owns the interval [cum - w, cum) of the running weight sum.  Rows
-    are spread over equal-width buckets of the weight line (a row spans one
-    bucket plus one per bucket width of weight), draws fall into one bucket,
-    and the two meet in an equi-join on the bucket.
+    Each row owns the interval [cum - w, cum) of the running weight sum.  The sum
+    is made in slices; a draw goes to the slice it falls into, and is looked up
+    there by binary search.
     """
     rows = df.select(id_col, F.col(weight).cast("double").alias("_w")).where(F.col("_w") > 0)
-    cum = running_sum(rows, [id_col], "_w", "_cum")
-    stats = cum.agg(F.max("_cum").alias("t"), F.count(F.lit(1)).alias("c")).first()
-    total, count = float(stats["t"]), int(stats["c"])
-    buckets = max(1, min(_MAX_BUCKETS, count))
-    width = total / buckets
-    spans = cum.select(
-        id_col, (F.col("_cum") - F.col("_w")).alias("_lo"), F.col("_cum").alias("_hi")
-    ).withColumn(
-        "_b", F.explode(F.sequence(F.floor(F.col("_lo") / width).cast("long"),
-                                   F.least(F.floor(F.col("_hi") / width).cast("long"), F.lit(buckets - 1))))
-    )
+    cum = running_sum(rows, [id_col], "_w", "_cum", slice_col="_slice")
+    ends = sorted(map(tuple, cum.groupBy("_slice").agg(F.max("_cum")).collect()))  # one per partition
+    if not ends:
+        return df.select(F.lit(0).alias("draw"), id_col).where(F.lit(False))
+    slices = F.array(*[F.struct(F.lit(end).alias("end"), F.lit(number).alias("number")) for number, end in ends])
     draws = df.sparkSession.range(n).select(
         (F.col("id") + 1).cast("int").alias("draw"),
-        (hashed_uniform(seed, stream, F.col("id")) * F.lit(total)).alias("_x"),
-    ).withColumn("_b", F.least(F.floor(F.col("_x") / width).cast("long"), F.lit(buckets - 1)))
-    hit = checked_broadcast(draws).join(spans, "_b").where((F.col("_x") >= F.col("_lo")) & (F.col("_x") < F.col("_hi")))
-    return hit.select("draw", id_col)
+        (hashed_uniform(seed, stream, F.col("id")) * F.lit(ends[-1][1])).alias("_x"),
+    )
+    draws = draws.withColumn("_slice", F.get(F.filter(slices, lambda s: s["end"] > F.col("_x")), F.lit(0))["number"])
+
+    def look_up(drawn: pd.DataFrame, owners: pd.DataFrame) -> pd.DataFrame:
+        owners = owners.sort_values("_cum")
+        at = np.searchsorted(owners["_cum"].to_numpy(), drawn["_x"].to_numpy(), side="right")
+        return pd.DataFrame({"draw": drawn["draw"].to_numpy(), id_col: owners[id_col].to_numpy()[at]})
+
+    schema = f"draw int, `{id_col}` {df.schema[id_col].dataType.simpleString()}"
+    return draws.groupBy("_slice").cogroup(cum.select("_slice", "_cum", id_col).groupBy("_slice")).applyInPandas(look_up, schema)
 
 
 def rank_weighted_draws(df: DataFrame, id_col: str, score: str, n: int, seed: int = 42) -> DataFrame:

@@ -13,13 +13,10 @@ from quarry.operators.features import (
     label_decode,
     label_encode,
     pca,
-    split_hash,
     standard_scaler,
     standardize,
     stratified_folds,
 )
-from quarry.operators.ordering import global_index
-from quarry.operators.relational import pairwise_distances
 from quarry.operators.windows import route_length as route_length_op
 from quarry.sources.stored import store
 from quarry.plans.cohort import (
@@ -239,24 +236,21 @@ def elbow_curve(spark: SparkSession, root: str, max_k: int = 10, runs: int = 3)
     scaled = _body_scaled(spark, root).cache()
     row = scaled.agg(F.count(F.lit(1)).alias("n"), *[F.var_pop(c).alias(c) for c in BODY]).first()
     out = [(1, float(row["n"] * sum(row[c] for c in BODY)))]
-    best = out[0][1]
     for k in range(2, max_k + 1):
-        _, cost, _ = cluster.kmeans_best(scaled, BODY, k, KMEANS_SEEDS[:runs])
-        best = min(best, cost)
-        out.append((k, best))
+        cost = cluster.kmeans_best(scaled, BODY, k, KMEANS_SEEDS[:runs])[1]
+        if cost > out[-1][1]:  # worse than with a cluster less: all these runs were poor ones
+            cost = min(cost, cluster.kmeans_best(scaled, BODY, k, KMEANS_SEEDS[runs:])[1])
+        out.append((k, cost))
     return spark.createDataFrame(out, "k int, inertia double")
 
 
-def cluster_quality(spark: SparkSession, root: str, sample_rows: int = 10_000) -> DataFrame:
-    """Silhouette (on a hashed uniform sample of scored rows, against all rows) and Davies-Bouldin."""
+def segment_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How well the k-means segments are set apart, over all rows: silhouette by squared distance, and Davies-Bouldin."""
     scaled = _body_scaled(spark, root).cache()
     centers, _, _ = cluster.kmeans_best(scaled, BODY, 4, KMEANS_SEEDS)
-    labelled = scaled.select("screening_id", *BODY, cluster.nearest(BODY, centers)["cluster"].alias("cluster")).cache()
-    ranked = global_index(labelled.withColumn("_h", split_hash("screening_id", SPLIT_SEED)), ["_h", "screening_id"], "_pos")
-    scored = ranked.where(F.col("_pos") < sample_rows)
-    sil = cluster.silhouette(labelled, BODY, "cluster", scored)
-    db = cluster.davies_bouldin(labelled, BODY, "cluster")
-    return spark.createDataFrame([(float(sil), float(db))], "silhouette double, davies_bouldin double")
+    labelled = scaled.select(*BODY, cluster.nearest(BODY, centers)["cluster"].alias("cluster")).cache()
+    found = (cluster.silhouette(labelled, BODY, "cluster"), cluster.davies_bouldin(labelled, BODY, "cluster"))
+    return spark.createDataFrame([found], "silhouette_squared double, davies_bouldin double")
 
 
 def som_map(spark: SparkSession, root: str, rows: int = 10, columns: int = 10, epochs: int = 20) -> DataFrame:
@@ -334,12 +328,6 @@ def glucose_trend_conjugate_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(int(it), float(w[0]), float(w[1]), float(value))], "iterations int, a double, b double, loss double")
 
 
-def repeat_screening_distances(spark: SparkSession, root: str) -> DataFrame:
-    """Euclidean distance between each pair of a patient's complete screenings (raw measurements)."""
-    rows = complete(screenings(spark, root, ["screening_id", "patient_id", *MEASUREMENTS]), MEASUREMENTS)
-    return pairwise_distances(rows, "screening_id", MEASUREMENTS, ["patient_id"]).select("patient_id", "id_a", "id_b", "distance")
-
-
 def route_length(spark: SparkSession, root: str) -> DataFrame:
     """Length of each patient's closed route through their screenings in (BMI, glucose) space,
     visiting stops by screening date (ties by id) and returning to the first."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.fuzzy import trapezoid, triangle
 from quarry.operators import stats
 from quarry.operators.relational import best_row
+from quarry.operators.windows import lag_pairs, series_index
 from quarry.plans.cohort import BODY, HEALTHY, LABEL, MEASUREMENTS, risk_points, screenings
 from quarry.session import shared_path
 from quarry.sources.files import write_csv
@@ -142,6 +143,38 @@ def latest_screening_per_patient(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("patient_id", "screening_id", "screened_on", LABEL, "score")
 
 
+def screening_best_per_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's screening with the fewest risk points (ties to the smallest screening_id)."""
+    rows = screenings(spark, root).select("patient_id", "screening_id", risk_points().alias("score"), "screened_on", LABEL)
+    return best_row(rows, "score", "screening_id", ["patient_id"]).select(rows.columns)
+
+
+def cohort_describe_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, spread, extremes and quartiles of each measurement per label."""
+    return stats.describe(screenings(spark, root, [LABEL, *BODY]), BODY, [LABEL]).withColumnRenamed("column", "measurement")
+
+
+def screening_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How patients move between labels from one screening to the next.
+
+    Per pair of labels: steps, their share of all steps from the first label, mean
+    days between the two screenings, and the mean distance of their measurements
+    over steps where none is missing.
+    """
+    rows = screenings(spark, root, ["patient_id", "screening_id", "screened_on", LABEL, *MEASUREMENTS])
+    stop = F.struct(LABEL, "screened_on", *[F.col(c).cast("double").alias(c) for c in MEASUREMENTS])
+    numbered = series_index(rows.withColumn("stop", stop), ["patient_id"], ["screened_on", "screening_id"])
+    steps = lag_pairs(numbered, ["patient_id"], "stop").where(F.col("y_next").isNotNull())
+    distance = F.sqrt(sum(((F.col(f"y_next.{c}") - F.col(f"stop.{c}")) ** 2 for c in MEASUREMENTS), F.lit(0.0)))
+    moves = steps.groupBy(F.col(LABEL).alias("from_label"), F.col(f"y_next.{LABEL}").alias("to_label")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg(F.datediff("y_next.screened_on", "screened_on")).alias("mean_days"),
+        F.avg(distance).alias("mean_distance"),
+    )
+    share = F.col("steps") / F.sum("steps").over(Window.partitionBy("from_label"))  # one row per pair of labels
+    return moves.select("from_label", "to_label", "steps", share.alias("share"), "mean_days", "mean_distance")
+
+
 def mahalanobis_from_healthy(spark: SparkSession, root: str) -> DataFrame:
     """Mahalanobis distance of each complete screening from the healthy group's mean."""
     rows = screenings(spark, root, ["screening_id", LABEL, *MEASUREMENTS])
@@ -274,3 +307,27 @@ SELECT screening_id,
   CASE WHEN b IS NOT NULL THEN greatest(0.0, least(1.0, (b - CAST(25 AS DOUBLE)) / (CAST(30 AS DOUBLE) - CAST(25 AS DOUBLE)), CASE WHEN b <= 99.99 THEN 1.0 ELSE 0.0 END)) END AS bmi_high
 FROM (SELECT screening_id, CAST(blood_glucose AS DOUBLE) AS g, CAST(bmi AS DOUBLE) AS b FROM screenings)
 """
+
+SCREENING_BEST_PER_PATIENT_SQL = LATEST_SCREENING_PER_PATIENT_SQL.replace(
+    "SELECT patient_id, screening_id, screened_on, target_disease, score FROM", "SELECT patient_id, screening_id, score, screened_on, target_disease FROM"
+).replace("ORDER BY screened_on DESC, screening_id DESC", "ORDER BY score, screening_id")
+
+COHORT_DESCRIBE_BY_LABEL_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT target_disease, CAST(age AS DOUBLE) AS age, CAST(bmi AS DOUBLE) AS bmi, CAST(blood_glucose AS DOUBLE) AS blood_glucose,
+    CAST(systolic_bp AS DOUBLE) AS systolic_bp, CAST(cholesterol AS DOUBLE) AS cholesterol FROM screenings)
+  UNPIVOT INCLUDE NULLS (v FOR measurement IN (age, bmi, blood_glucose, systolic_bp, cholesterol)))
+SELECT target_disease, measurement, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM l GROUP BY 1, 2
+"""
+
+SCREENING_TRANSITIONS_SQL = """
+WITH s AS (SELECT patient_id, target_disease AS l, screened_on AS d, screening_id AS i, CAST(bmi AS DOUBLE) AS a, CAST(blood_glucose AS DOUBLE) AS b,
+                  CAST(systolic_bp AS DOUBLE) AS c, CAST(cholesterol AS DOUBLE) AS e FROM screenings),
+n AS (SELECT *, lead(i) OVER w AS i2, lead(l) OVER w AS l2, lead(d) OVER w AS d2, lead(a) OVER w AS a2, lead(b) OVER w AS b2, lead(c) OVER w AS c2,
+             lead(e) OVER w AS e2 FROM s WINDOW w AS (PARTITION BY patient_id ORDER BY d, i)),
+g AS (SELECT l, l2, count(*) AS k, avg(date_diff('day', d, d2)) AS days,
+             avg(sqrt((a2 - a) ** 2 + (b2 - b) ** 2 + (c2 - c) ** 2 + (e2 - e) ** 2)) AS distance FROM n WHERE i2 IS NOT NULL GROUP BY 1, 2)
+SELECT l AS from_label, l2 AS to_label, k AS steps, k / sum(k) OVER (PARTITION BY l) AS share, days AS mean_days, distance AS mean_distance FROM g
+"""

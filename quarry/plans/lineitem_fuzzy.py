@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import nan_to_null
 from quarry.functions.fuzzy import MamdaniSystem, clip, gauss, sugeno_score, trap, tri, triangle
 
-from quarry.operators.relational import checked_broadcast
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
@@ -92,7 +91,7 @@ def valve_mamdani_grid(spark: SparkSession, root: str) -> DataFrame:
     # Few distinct (temp, head) pairs exist: score each once and join the scores back.
     pairs = _pinned(rows.select(F.col("temp").alias("_t"), F.col("head").alias("_h")).distinct())
     scored = VALVE_A.score(pairs, "_t", "_h", "valve")
-    joined = rows.join(checked_broadcast(scored), F.col("temp").eqNullSafe(F.col("_t")) & F.col("head").eqNullSafe(F.col("_h")), "left")
+    joined = rows.join(scored, F.col("temp").eqNullSafe(F.col("_t")) & F.col("head").eqNullSafe(F.col("_h")), "left")
     return joined.select("l_orderkey", "l_linenumber", "temp", "head", "valve")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.operators.components import connected_components
+from quarry.operators.relational import count_by
 from quarry.sources.tables import read_table
 
 
@@ -73,10 +74,9 @@ def referral_spanning_tree(spark: SparkSession, root: str) -> DataFrame:
                                                F.col("dist").alias("depth"))
 
 
-def region_community_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """Members and size of each doctor region taken as a community."""
-    doctors = read_table(spark, root, "doctors", ["doctor_id", "region"])
-    return graph.community_sizes(doctors, "doctor_id", "region").select("region", F.col("size").cast("long").alias("size"), "members")
+def doctors_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Number of doctors in each region; doctors without one are a group of their own."""
+    return count_by(read_table(spark, root, "doctors", ["region"]), ["region"], "size")
 
 
 REFERRAL_GRAPH_SIZE_SQL = """
@@ -100,9 +100,7 @@ walk(node, dist) USING KEY (node) AS (
 SELECT node AS doctor_id, CAST(dist AS INTEGER) AS distance FROM walk WHERE dist > 0
 """
 
-REGION_COMMUNITY_SIZES_SQL = """
-SELECT region, CAST(count(*) AS BIGINT) AS size, list_sort(list(doctor_id)) AS members FROM doctors GROUP BY region
-"""
+DOCTORS_BY_REGION_SQL = "SELECT region, count(*) AS size FROM doctors GROUP BY region"
 
 DOCTORS_AT_DISTANCE_SQL = """
 WITH e AS (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.columns import band, fold_text
-from quarry.operators.relational import checked_broadcast, top_k
+from quarry.operators.relational import top_k
 from quarry.sources.stored import Constraint, check_constraints, replace_table, reset_table
 from quarry.sources.tables import read_table
 
@@ -86,11 +86,11 @@ def health_registry_load(spark: SparkSession, root: str) -> DataFrame:
     replace_table(flagged_p.where(F.col("reason").isNotNull()), QUARANTINE_TABLES["patients"])
 
     loaded_patients = spark.table(REGISTRY_TABLES["patients"]).select("patient_id").withColumn("_p", F.lit(True))
-    diseases = checked_broadcast(raw["diseases"].select("disease_id").withColumn("_d", F.lit(True)))
-    doctors = checked_broadcast(raw["doctors"].select("doctor_id").withColumn("_r", F.lit(True)))
+    diseases = raw["diseases"].select("disease_id").withColumn("_d", F.lit(True))
+    doctors = raw["doctors"].select("doctor_id").withColumn("_r", F.lit(True))
     cases = raw["cases"].dropDuplicates(["case_id"])
     joined = (
-        cases.join(checked_broadcast(loaded_patients), "patient_id", "left")
+        cases.join(loaded_patients, "patient_id", "left")
         .join(diseases, "disease_id", "left")
         .join(doctors, "doctor_id", "left")
     )
@@ -117,7 +117,7 @@ def health_registry_load(spark: SparkSession, root: str) -> DataFrame:
 def top_diseases(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` diseases with the most cases; ties go to the smaller name (binary order)."""
     per_disease = cases_once(spark, root, ["case_id", "disease_id"]).groupBy("disease_id").agg(F.count(F.lit(1)).alias("cases"))
-    named = per_disease.join(checked_broadcast(read_table(spark, root, "diseases", ["disease_id", "name"])), "disease_id")
+    named = per_disease.join(read_table(spark, root, "diseases", ["disease_id", "name"]), "disease_id")
     best = top_k(named, [F.col("cases").desc(), F.col("name").asc()], k)
     return best.select("rank", F.col("name").alias("disease_name"), "cases")
 
@@ -125,7 +125,7 @@ def top_diseases(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def cases_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Cases per patient age band ('0-17', '18-59', '60+'); NULL age gives a NULL band."""
     cases = cases_once(spark, root, ["case_id", "patient_id"])
-    patients = checked_broadcast(read_table(spark, root, "patients", ["patient_id", "age"]))
+    patients = read_table(spark, root, "patients", ["patient_id", "age"])
     joined = cases.join(patients, "patient_id")
     return joined.groupBy(band("age", [17, 59], ["0-17", "18-59", "60+"]).alias("age_band")).agg(
         F.count(F.lit(1)).alias("cases")
@@ -138,7 +138,7 @@ def cases_by_specialization(spark: SparkSession, root: str) -> DataFrame:
     # Count per doctor first, so the join sees one row per doctor.
     per_doctor = cases.groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n"))
     doctors = read_table(spark, root, "doctors", ["doctor_id", "specialization"])
-    joined = per_doctor.join(checked_broadcast(doctors), "doctor_id")
+    joined = per_doctor.join(doctors, "doctor_id")
     return joined.groupBy("specialization").agg(F.sum("n").cast("long").alias("cases")).orderBy(
         F.col("cases").desc(), F.col("specialization").asc_nulls_first()
     )
@@ -165,7 +165,7 @@ def patients_with_disease_since(
         F.col("registration_date") >= F.lit(since)
     )
     wanted = read_table(spark, root, "diseases", ["disease_id", "name"]).where(F.col("name") == disease).select("disease_id")
-    return cases.join(checked_broadcast(wanted), "disease_id", "left_semi").agg(
+    return cases.join(wanted, "disease_id", "left_semi").agg(
         F.count_distinct("patient_id").alias("patients")
     )
 
