@@ -2,15 +2,13 @@
 
 Input is a long table (keys..., t, y) with t = 1..n per series.  Window work
 (moving averages, differences, decomposition, smoothing, autocorrelation) runs
-as JVM window functions over halo buckets and grouped aggregates.  The model
-fits that are sequential by nature (ADF lag search, ARIMA likelihood) run one
-series per call of a grouped pandas function; a series must fit in one task.
+as JVM window functions over halo buckets and grouped aggregates.  The unit-root
+test is in :mod:`quarry.operators.stationarity`, the ARIMA models are in
+:mod:`quarry.operators.arima`.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -18,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
-from quarry.functions.distributions import normal_cdf
 from quarry.operators.windows import difference, moving_average, series_index, series_lengths, sliding, weighted_sum
 
 
@@ -178,314 +175,3 @@ def drift_forecast(series: DataFrame, keys: list[str], steps: int = 30, z: float
     mean = F.col("last") + F.col("tau") * F.col("drift")
     half = F.lit(z) * F.col("sigma") * F.sqrt(F.col("tau").cast("double"))
     return out.select(*keys, F.col("tau").cast("int").alias("tau"), mean.alias("mean"), (mean - half).alias("lower"), (mean + half).alias("upper"))
-
-
-# ---------------------------------------------------------------- per-series kernels
-
-
-def _ols(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """Coefficients, residual sum of squares and coefficient standard errors."""
-    xtx = x.T @ x
-    beta = np.linalg.solve(xtx, x.T @ y)
-    resid = y - x @ beta
-    ssr = float(resid @ resid)
-    dof = len(y) - x.shape[1]
-    s2 = ssr / dof if dof > 0 else float("nan")
-    se = np.sqrt(np.diag(np.linalg.inv(xtx)) * s2)
-    return beta, ssr, se
-
-
-def _adf_design(y: np.ndarray, lags: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Regress dy(t) on [1, y(t-1), dy(t-1..t-lags)] for the last ``rows`` usable t."""
-    dy = np.diff(y)
-    target = dy[-rows:]
-    cols = [np.ones(rows), y[-rows - 1:-1]]
-    for k in range(1, lags + 1):
-        cols.append(dy[-rows - k:len(dy) - k])
-    return target, np.column_stack(cols)
-
-
-def mackinnon_p(tau: float) -> float:
-    """MacKinnon (1994) approximate p-value, constant-only regression, one variable."""
-    if tau > 2.74:
-        return 1.0
-    if tau < -18.83:
-        return 0.0
-    if tau <= -1.61:
-        z = 2.1659 + 1.4412 * tau + 0.038269 * tau * tau
-    else:
-        z = 1.7339 + 0.93202 * tau - 0.12745 * tau**2 - 0.010368 * tau**3
-    return normal_cdf(z)
-
-
-def adf(y: np.ndarray, min_n: int = 12) -> tuple[int | None, float | None, float | None]:
-    """Augmented Dickey-Fuller (constant): (lags chosen by AIC, tau, p); NULLs below ``min_n`` points."""
-    n = len(y)
-    if n < min_n:
-        return None, None, None
-    maxlag = min(int(math.ceil(12 * (n / 100.0) ** 0.25)), n // 2 - 2)
-    maxlag = max(maxlag, 0)
-    rows = n - 1 - maxlag
-    best_lag, best_aic = 0, float("inf")
-    # Every candidate model uses the leading columns of the widest design on
-    # the same rows, so one Gram matrix serves all of them.
-    target, widest = _adf_design(y, maxlag, rows)
-    gram, cross, total = widest.T @ widest, widest.T @ target, float(target @ target)
-    for lag in range(maxlag + 1):
-        k = 2 + lag
-        try:
-            beta = np.linalg.solve(gram[:k, :k], cross[:k])
-        except np.linalg.LinAlgError:
-            continue
-        ssr = total - float(beta @ cross[:k])
-        if ssr <= 0:
-            continue
-        llf = -rows / 2.0 * (math.log(2 * math.pi) + math.log(ssr / rows) + 1)
-        aic = -2 * llf + 2 * k
-        if aic < best_aic:
-            best_lag, best_aic = lag, aic
-    rows = n - 1 - best_lag
-    target, x = _adf_design(y, best_lag, rows)
-    try:
-        beta, _, se = _ols(target, x)
-    except np.linalg.LinAlgError:
-        return best_lag, None, None
-    if not np.isfinite(se[1]) or se[1] == 0:
-        return best_lag, None, None
-    tau = float(beta[1] / se[1])
-    return best_lag, tau, mackinnon_p(tau)
-
-
-def _varying_recurrence(c: np.ndarray, b: np.ndarray, a0: float, block: int = 16) -> np.ndarray:
-    """a[0] = a0, a[t + 1] = c[t] * a[t] + b[t], solved in blocks of ``block`` steps.
-
-    Within a block, with P[j] the product of the first j coefficients,
-    a[j] = P[j] * (a[0] + sum_{i<j} b[i] / P[i + 1]): cumulative products and
-    sums over all blocks at once, and one loop step per block for the carry.
-    No coefficient may be zero.
-    """
-    m = len(c)
-    nb = -(-m // block)
-    cp = np.ones(nb * block)
-    bp = np.zeros(nb * block)
-    cp[:m], bp[:m] = c, b
-    prods = np.cumprod(cp.reshape(nb, block), axis=1)
-    sums = np.cumsum(bp.reshape(nb, block) / prods, axis=1)
-    out = np.empty(nb * block + 1)
-    out[0] = carry = a0
-    for k in range(nb):
-        vals = prods[k] * (carry + sums[k])
-        out[1 + k * block: 1 + (k + 1) * block] = vals
-        carry = vals[-1]
-    return out[: m + 1]
-
-
-def _arma11_filter(w: np.ndarray, phi: float, theta: float):
-    """Exact Kalman filter of ARMA(1,1) (unit innovation variance), in scalar form.
-
-    The state variance follows p' = 1 + theta^2 - theta^2 / p from the
-    stationary p0 = 1 + (phi + theta)^2 / (1 - phi^2), whatever the data; it
-    has the closed form ((p0 - r) + (1 - p0) r^(t+1)) / ((p0 - r) + (1 - p0) r^t)
-    with r = theta^2.  The one-step prediction then obeys
-    a' = -(theta / p) a + (phi + theta / p) w, a linear recurrence solved in blocks.
-
-    Returns (innovations v, their variances f, final one-step prediction, final state variance).
-    """
-    n = len(w)
-    p0 = 1.0 + (phi + theta) ** 2 / (1.0 - phi * phi)
-    r = theta * theta
-    if n == 0:
-        return np.empty(0), np.empty(0), 0.0, p0
-    powers = r ** np.arange(n + 2, dtype=float)
-    num = (p0 - r) + (1.0 - p0) * powers
-    p = np.maximum(num[1:] / num[:-1], 1.0)
-    f = p[:n]
-    if abs(theta) < 1e-2:
-        a = np.empty(n + 1)
-        a[0] = 0.0
-        for i in range(n):
-            a[i + 1] = phi * a[i] + (phi + theta / f[i]) * (w[i] - a[i])
-    else:
-        a = _varying_recurrence(-theta / f, (phi + theta / f) * w, 0.0)
-    v = w - a[:-1]
-    return v, f, float(a[-1]), float(p[n])
-
-
-def _concentrated_llf(w: np.ndarray, phi: float, theta: float) -> tuple[float, float]:
-    v, f, _, _ = _arma11_filter(w, phi, theta)
-    n = len(w)
-    sigma2 = float(np.mean(v * v / f))
-    if sigma2 <= 0:
-        return -float("inf"), sigma2
-    return -0.5 * n * (math.log(2 * math.pi * sigma2) + 1) - 0.5 * float(np.log(f).sum()), sigma2
-
-
-def _nelder_mead(fn, x0: np.ndarray, step: np.ndarray, max_eval: int = 3000, tol: float = 1e-10) -> tuple[np.ndarray, float]:
-    dim = len(x0)
-    pts = [x0] + [x0 + np.eye(dim)[i] * step[i] for i in range(dim)]
-    vals = [fn(p) for p in pts]
-    evals = dim + 1
-    while evals < max_eval:
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + 1e-12) and np.max(np.abs(np.array(pts[1:]) - pts[0])) < 1e-9:
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = fn(xr)
-        evals += 1
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - pts[-1])
-            fe = fn(xe)
-            evals += 1
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid) if fr >= vals[-1] else centroid + 0.5 * (xr - centroid)
-            fc = fn(xc)
-            evals += 1
-            if fc < min(fr, vals[-1]):
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [fn(p) for p in pts[1:]]
-                evals += dim
-    best = int(np.argmin(vals))
-    return pts[best], vals[best]
-
-
-def arima_fit(y: np.ndarray, d: int) -> dict:
-    """ARIMA(1, d, 1) by exact Gaussian likelihood; a constant only when d = 0.
-
-    AR and MA stay stationary and invertible (tanh transform).  On failure the
-    model is (0, d, 0) with status 'fallback'.
-    """
-    w = np.diff(y) if d == 1 else np.asarray(y, dtype=float)
-    n = len(w)
-    with_const = d == 0
-    try:
-        if n < 5 or not np.all(np.isfinite(w)) or np.var(w) == 0:
-            raise ValueError("series too short or constant")
-        mu0 = float(np.mean(w)) if with_const else 0.0
-        sd = float(np.std(w)) or 1.0
-
-        def unpack(x):
-            return math.tanh(x[0]) * 0.9999, math.tanh(x[1]) * 0.9999, (x[2] * sd if with_const else 0.0)
-
-        def negllf(x):
-            phi, theta, mu = unpack(x)
-            llf, _ = _concentrated_llf(w - mu, phi, theta)
-            return -llf if np.isfinite(llf) else 1e300
-
-        c = w - mu0
-        r1 = float(np.dot(c[1:], c[:-1]) / np.dot(c, c)) if n > 2 else 0.0
-        x0 = np.array([math.atanh(max(-0.9, min(0.9, r1))), 0.0] + ([mu0 / sd] if with_const else []))
-        step = np.array([0.3, 0.3] + ([0.1] if with_const else []))
-        best, val = _nelder_mead(negllf, x0, step)
-        best, val = _nelder_mead(negllf, best, step / 3)
-        phi, theta, mu = unpack(best)
-        llf, sigma2 = _concentrated_llf(w - mu, phi, theta)
-        if not np.isfinite(llf):
-            raise ValueError("likelihood failed")
-        natural = np.array([phi, theta] + ([mu] if with_const else []))
-
-        def nat_negllf(p):
-            if abs(p[0]) >= 1 or abs(p[1]) >= 1:
-                return float("nan")
-            return -_concentrated_llf(w - (p[2] if with_const else 0.0), p[0], p[1])[0]
-
-        se = _hessian_se(nat_negllf, natural)
-        k = len(natural) + 1
-        return {"const": mu if with_const else None, "ar1": phi, "ma1": theta, "ar1_se": se[0], "ma1_se": se[1],
-                "sigma2": sigma2, "aic": -2 * llf + 2 * k, "llf": llf, "status": "ok"}
-    except (ValueError, np.linalg.LinAlgError, OverflowError, ZeroDivisionError):
-        mu = float(np.mean(w)) if (with_const and n > 0) else 0.0
-        sigma2 = float(np.mean((w - mu) ** 2)) if n > 0 else float("nan")
-        llf = -0.5 * n * (math.log(2 * math.pi * sigma2) + 1) if sigma2 > 0 else float("nan")
-        k = (1 if with_const else 0) + 1
-        return {"const": mu if with_const else None, "ar1": None, "ma1": None, "ar1_se": None, "ma1_se": None,
-                "sigma2": sigma2, "aic": -2 * llf + 2 * k, "llf": llf, "status": "fallback"}
-
-
-def _hessian_se(fn, x: np.ndarray, h: float = 1e-4) -> list:
-    k = len(x)
-    hess = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            ei, ej = np.eye(k)[i] * h, np.eye(k)[j] * h
-            val = (fn(x + ei + ej) - fn(x + ei - ej) - fn(x - ei + ej) + fn(x - ei - ej)) / (4 * h * h)
-            hess[i, j] = hess[j, i] = val
-    try:
-        cov = np.linalg.inv(hess)
-        diag = np.diag(cov)
-        return [float(math.sqrt(v)) if np.isfinite(v) and v > 0 else None for v in diag]
-    except np.linalg.LinAlgError:
-        return [None] * k
-
-
-def _acf_values(v: np.ndarray, nlags: int) -> np.ndarray:
-    c = v - v.mean()
-    denom = float(c @ c)
-    if denom == 0:
-        return np.full(nlags, np.nan)
-    return np.array([float(c[:-k] @ c[k:]) / denom if k < len(c) else np.nan for k in range(1, nlags + 1)])
-
-
-def arima_residuals(y: np.ndarray, d: int, model: dict) -> np.ndarray:
-    """One-step prediction errors for t = d+1..n."""
-    w = np.diff(y) if d == 1 else np.asarray(y, dtype=float)
-    mu = model["const"] or 0.0
-    if model["status"] != "ok":
-        return w - mu
-    v, _, _, _ = _arma11_filter(w - mu, model["ar1"], model["ma1"])
-    return v
-
-
-def arima_diagnostics(y: np.ndarray, d: int, model: dict, nlags: int = 20) -> dict:
-    v = arima_residuals(y, d, model)
-    r = _acf_values(v, nlags) if len(v) > 1 else np.full(nlags, np.nan)
-    finite = r[np.isfinite(r)]
-    return {"n_resid": len(v), "mse": float(np.mean(v * v)) if len(v) else None,
-            "acf1": float(r[0]) if np.isfinite(r[0]) else None,
-            "max_abs_acf": float(np.max(np.abs(finite))) if len(finite) else None}
-
-
-def arima_forecast(y: np.ndarray, d: int, model: dict, steps: int = 10, z: float = 1.96) -> list[tuple[int, float, float, float]]:
-    """(h, mean, lower, upper) for h = 1..steps on the original scale, from the exact filtered state."""
-    w = np.diff(y) if d == 1 else np.asarray(y, dtype=float)
-    mu = model["const"] or 0.0
-    sigma2 = model["sigma2"]
-    if model["status"] == "ok":
-        phi, theta = model["ar1"], model["ma1"]
-        _, _, pred, p00 = _arma11_filter(w - mu, phi, theta)
-    else:
-        phi, theta, pred, p00 = 0.0, 0.0, 0.0, 1.0
-    # State (x, theta*e, running sum of x), started at the one-step prediction.
-    a = np.array([pred, 0.0, pred])
-    P = np.array([[p00, theta, p00], [theta, theta * theta, theta], [p00, theta, p00]])
-    T = np.array([[phi, 1.0, 0.0], [0.0, 0.0, 0.0], [phi, 1.0, 1.0]])
-    R = np.array([1.0, theta, 1.0])
-    out = []
-    for h in range(1, steps + 1):
-        if d == 1:
-            mean, var = y[-1] + a[2], P[2, 2]
-        else:
-            mean, var = mu + a[0], P[0, 0]
-        half = z * math.sqrt(max(var, 0.0) * sigma2)
-        out.append((h, float(mean), float(mean - half), float(mean + half)))
-        a = T @ a
-        P = T @ P @ T.T + np.outer(R, R)
-    return out
-
-
-def analyse_series(y: np.ndarray) -> dict:
-    """ADF test, differencing choice (with retest), ARIMA(1, d, 1) fit, diagnostics and forecast."""
-    lags, tau, p = adf(y)
-    stationary = None if p is None else bool(p <= 0.05)
-    d = 0 if stationary else 1
-    retest = adf(np.diff(y))[2] if d == 1 and len(y) > 1 else None
-    model = arima_fit(y, d)
-    return {"n": len(y), "lags": lags, "tau": tau, "p": p, "stationary": stationary, "d": d, "retest_p": retest,
-            "model": model, "diagnostics": arima_diagnostics(y, d, model), "forecast": arima_forecast(y, d, model)}

@@ -8,21 +8,14 @@ arrive out of measurement order, so every series is numbered t = 1..n by
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
+from quarry.operators import arima
 from quarry.operators import timeseries as ts
+from quarry.operators.stationarity import adf, difference_blocks, difference_order, series_blocks
 from quarry.operators.windows import difference, moving_average, series_index
+from quarry.session import checkpoint_dir
 from quarry.sources.stored import reset_table, replace_table, store
 from quarry.sources.tables import read_table
 
@@ -136,124 +129,63 @@ def approx_reading_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
 
 # ------------------------------------------------------------ per-series models
 
-_KEY_FIELDS = [StructField("device_id", LongType()), StructField("metric", StringType())]
-
-ANALYSIS_SCHEMA = StructType([
-    *_KEY_FIELDS,
-    StructField("n", LongType()), StructField("lags", IntegerType()), StructField("tau", DoubleType()),
-    StructField("p", DoubleType()), StructField("stationary", BooleanType()), StructField("d", IntegerType()),
-    StructField("retest_p", DoubleType()),
-    StructField("const", DoubleType()), StructField("ar1", DoubleType()), StructField("ma1", DoubleType()),
-    StructField("ar1_se", DoubleType()), StructField("ma1_se", DoubleType()), StructField("sigma2", DoubleType()),
-    StructField("aic", DoubleType()), StructField("status", StringType()),
-    StructField("n_resid", LongType()), StructField("mse", DoubleType()), StructField("acf1", DoubleType()),
-    StructField("max_abs_acf", DoubleType()),
-    StructField("forecast", StringType()),
-])
-
-
-def _analyse(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("t")
-    y = pdf["y"].to_numpy(dtype=float)
-    res = ts.analyse_series(y)
-    m, dg = res["model"], res["diagnostics"]
-    fc = ";".join(f"{h},{mean!r},{lo!r},{hi!r}" for h, mean, lo, hi in res["forecast"])
-    row = {
-        "device_id": pdf["device_id"].iloc[0], "metric": pdf["metric"].iloc[0],
-        "n": res["n"], "lags": res["lags"], "tau": res["tau"], "p": res["p"], "stationary": res["stationary"],
-        "d": res["d"], "retest_p": res["retest_p"],
-        "const": m["const"], "ar1": m["ar1"], "ma1": m["ma1"], "ar1_se": m["ar1_se"], "ma1_se": m["ma1_se"],
-        "sigma2": m["sigma2"], "aic": m["aic"], "status": m["status"],
-        "n_resid": dg["n_resid"], "mse": dg["mse"], "acf1": dg["acf1"], "max_abs_acf": dg["max_abs_acf"],
-        "forecast": fc,
-    }
-    out = pd.DataFrame([row])
-    for c in ("lags", "d"):
-        out[c] = out[c].astype("Int32")
-    out["stationary"] = out["stationary"].astype("boolean")
-    return out
-
-
-def spread_series(series: DataFrame) -> DataFrame:
-    """Hash-partition series rows by key into enough tasks for CPU-heavy per-series fits.
-
-    The rows are few bytes per point, so adaptive execution would merge them
-    into one or two tasks and fit every series serially; an explicit
-    partition count is kept, and the grouped step reuses this partitioning.
-    """
-    spark = series.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    return series.repartition(n, *KEYS)
-
 
-def analyse_all(series: DataFrame) -> DataFrame:
-    """ADF, differencing choice, ARIMA fit, diagnostics and forecast for every series (one row each)."""
-    return spread_series(series.select(*KEYS, "t", "y")).groupBy(*KEYS).applyInPandas(_analyse, ANALYSIS_SCHEMA)
+def _blocks(series: DataFrame) -> DataFrame:
+    """The series as blocks, written once, as every step of a model reads them."""
+    checkpoint_dir(series.sparkSession)
+    return series_blocks(series, KEYS).checkpoint()
 
 
-def adf_test(spark: SparkSession, root: str) -> DataFrame:
-    """Augmented Dickey-Fuller test of every series."""
-    rows = spread_series(_series(spark, root)).groupBy(*KEYS).applyInPandas(_adf_only, ADF_SCHEMA)
-    return rows
+def _modelled_blocks(blocks: DataFrame, order: DataFrame) -> DataFrame:
+    """Blocks of what a model is fitted to: the series where d = 0, else its differences."""
+    known = blocks.join(order.select(*KEYS, "d"), KEYS)
+    return known.where("d = 0").unionByName(difference_blocks(known.where("d = 1"))).checkpoint()
 
 
-ADF_SCHEMA = StructType([*_KEY_FIELDS, StructField("n", LongType()), StructField("lags", IntegerType()),
-                         StructField("tau", DoubleType()), StructField("p", DoubleType()), StructField("stationary", BooleanType())])
+def _fitted(series: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Blocks of the series, blocks that the models are fitted to, and the models."""
+    blocks = _blocks(series)
+    modelled = _modelled_blocks(blocks, difference_order(blocks, KEYS))
+    return blocks, modelled, arima.arima_fit(modelled, KEYS).checkpoint()
 
 
-def _adf_only(pdf: pd.DataFrame) -> pd.DataFrame:
-    y = pdf.sort_values("t")["y"].to_numpy(dtype=float)
-    lags, tau, p = ts.adf(y)
-    out = pd.DataFrame([{"device_id": pdf["device_id"].iloc[0], "metric": pdf["metric"].iloc[0], "n": len(y),
-                         "lags": lags, "tau": tau, "p": p, "stationary": None if p is None else bool(p <= 0.05)}])
-    out["lags"] = out["lags"].astype("Int32")
-    out["stationary"] = out["stationary"].astype("boolean")
-    return out
+def _forecasts(blocks: DataFrame, modelled: DataFrame, models: DataFrame) -> DataFrame:
+    last = blocks.groupBy(*KEYS).agg(F.max_by(F.element_at("y", -1), "start").alias("last"))
+    return arima.arima_forecast(modelled, models, last, KEYS)
 
 
-STATIONARY_SCHEMA = StructType([*_KEY_FIELDS, StructField("d", IntegerType()), StructField("retest_p", DoubleType())])
+MODEL_COLUMNS = [*KEYS, "d", "const", "ar1", "ma1", "ar1_se", "ma1_se", "sigma2", "aic", "status"]
 
 
-def _difference_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    y = pdf.sort_values("t")["y"].to_numpy(dtype=float)
-    _, _, p = ts.adf(y)
-    d = 0 if (p is not None and p <= 0.05) else 1
-    retest = ts.adf(y[1:] - y[:-1])[2] if d == 1 and len(y) > 1 else None
-    return pd.DataFrame([{"device_id": pdf["device_id"].iloc[0], "metric": pdf["metric"].iloc[0], "d": d, "retest_p": retest}])
+def adf_test(spark: SparkSession, root: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of every series."""
+    return adf(_blocks(_series(spark, root)), KEYS).withColumn("stationary", F.col("p") <= 0.05)
 
 
 def make_stationary(spark: SparkSession, root: str) -> DataFrame:
     """d = 0 when the ADF test says stationary, else 1; rows of the series (d = 0) or its differences."""
     series = _series(spark, root)
-    order = spread_series(series).groupBy(*KEYS).applyInPandas(_difference_order, STATIONARY_SCHEMA)
+    order = difference_order(_blocks(series), KEYS).select(*KEYS, "d", "retest_p")
     diffs = difference(series, KEYS).select(*KEYS, "t", "dy")
     joined = series.join(order, KEYS).join(diffs, [*KEYS, "t"], "left")
     z = F.when(F.col("d") == 1, F.col("dy")).otherwise(F.col("y"))
-    kept = joined.where((F.col("d") == 0) | (F.col("t") >= 2))
-    return kept.select(*KEYS, "t", F.col("d").cast("int").alias("d"), z.alias("z"),
-                       F.when(F.col("d") == 1, F.col("retest_p")).alias("retest_p"))
+    return joined.where((F.col("d") == 0) | (F.col("t") >= 2)).select(*KEYS, "t", "d", z.alias("z"), "retest_p")
 
 
 def arima_fit(spark: SparkSession, root: str) -> DataFrame:
     """ARIMA(1, d, 1) per series by exact likelihood, with a (0, d, 0) fallback."""
-    return analyse_all(_series(spark, root)).select(*KEYS, "d", "const", "ar1", "ma1", "ar1_se", "ma1_se", "sigma2", "aic", "status")
+    return _fitted(_series(spark, root))[2].select(*MODEL_COLUMNS)
 
 
 def arima_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """One-step residual mean square and residual autocorrelation per fitted model."""
-    return analyse_all(_series(spark, root)).select(*KEYS, "n_resid", "mse", "acf1", "max_abs_acf")
-
-
-def _forecast_rows(analysed: DataFrame) -> DataFrame:
-    parts = F.explode(F.split("forecast", ";")).alias("f")
-    rows = analysed.select(*KEYS, parts).select(*KEYS, F.split("f", ",").alias("v"))
-    return rows.select(*KEYS, F.col("v")[0].cast("int").alias("h"), F.col("v")[1].cast("double").alias("mean"),
-                       F.col("v")[2].cast("double").alias("lower"), F.col("v")[3].cast("double").alias("upper"))
+    _, modelled, models = _fitted(_series(spark, root))
+    return arima.arima_diagnostics(modelled, models, KEYS)
 
 
 def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Ten-step forecast with a 95% interval per fitted model, on the original scale."""
-    return _forecast_rows(analyse_all(_series(spark, root)))
+    return _forecasts(*_fitted(_series(spark, root)))
 
 
 JOB_TABLES = {
@@ -268,16 +200,17 @@ JOB_TABLES = {
 def series_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """End to end: clean load, series, ADF and d, ARIMA fit, diagnostics and forecasts, each stored.
 
-    The series are numbered once and stored; every per-series model runs in
-    one grouped pass.  Returns one row per written table with its row count.
+    Each step reads what the one before it stored.  Returns one row per written table with its row count.
     """
     readings_clean_load(spark, root)
     series = store(series_from(spark.table(CLEAN_TABLE).drop("day")), JOB_TABLES["series"])
-    analysed = store(analyse_all(series), "readings_series_analysis")
-    store(analysed.select(*KEYS, "n", "lags", "tau", "p", "stationary", "d", "retest_p"), JOB_TABLES["tests"])
-    store(analysed.select(*KEYS, "d", "const", "ar1", "ma1", "ar1_se", "ma1_se", "sigma2", "aic", "status"), JOB_TABLES["models"])
-    store(analysed.select(*KEYS, "n_resid", "mse", "acf1", "max_abs_acf"), JOB_TABLES["diagnostics"])
-    store(_forecast_rows(analysed), JOB_TABLES["forecasts"])
+    blocks = _blocks(series)
+    tests = store(difference_order(blocks, KEYS), JOB_TABLES["tests"])
+    modelled = _modelled_blocks(blocks, tests)
+    models = arima.arima_fit(modelled, KEYS).checkpoint()
+    store(models.select(*MODEL_COLUMNS), JOB_TABLES["models"])
+    store(arima.arima_diagnostics(modelled, models, KEYS), JOB_TABLES["diagnostics"])
+    store(_forecasts(blocks, modelled, models), JOB_TABLES["forecasts"])
     rows = [(CLEAN_TABLE, spark.table(CLEAN_TABLE).count())] + [(t, spark.table(t).count()) for t in JOB_TABLES.values()]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

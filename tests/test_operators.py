@@ -174,46 +174,6 @@ def test_best_row_breaks_ties_by_key(spark):
     assert got == {"a": 2, "b": 5}
 
 
-def _kalman_loop(w, phi, theta):
-    """Textbook scalar Kalman filter of ARMA(1,1), one step at a time."""
-    p = (1 + 2 * phi * theta + theta * theta) / (1 - phi * phi)
-    a, v, f = 0.0, [], []
-    for obs in w:
-        v.append(obs - a)
-        f.append(p)
-        gain = (phi * p + theta) / p
-        a = phi * a + gain * (obs - a)
-        p = phi * phi * p + 2 * phi * theta + theta * theta + 1 - (phi * p + theta) ** 2 / p
-    return np.array(v), np.array(f), a, p
-
-
-@pytest.mark.parametrize("phi,theta", [(0.5, 0.3), (0.0008, -0.996), (-0.9, 0.0), (0.95, 0.9999), (0.2, 0.004)])
-def test_arma_filter_matches_step_by_step_kalman(phi, theta):
-    w = np.random.default_rng(7).normal(size=700).cumsum()
-    v, f, a, p = timeseries._arma11_filter(w, phi, theta)
-    rv, rf, ra, rp = _kalman_loop(w, phi, theta)
-    assert np.allclose(v, rv, rtol=1e-8, atol=1e-8)
-    assert np.allclose(f, rf, rtol=1e-10)
-    assert a == pytest.approx(ra, rel=1e-8, abs=1e-8)
-    assert p == pytest.approx(rp, rel=1e-10)
-
-
-def test_adf_lag_choice_matches_separate_fits():
-    rng = np.random.default_rng(11)
-    y = rng.normal(size=400).cumsum() * 0.2 + rng.normal(size=400)
-    lags, tau, _ = timeseries.adf(y)
-    n = len(y)
-    maxlag = min(int(np.ceil(12 * (n / 100.0) ** 0.25)), n // 2 - 2)
-    rows = n - 1 - maxlag
-    aics = []
-    for lag in range(maxlag + 1):
-        target, x = timeseries._adf_design(y, lag, rows)
-        resid = target - x @ np.linalg.lstsq(x, target, rcond=None)[0]
-        ssr = float(resid @ resid)
-        aics.append(rows * np.log(ssr / rows) + 2 * x.shape[1])
-    assert lags == int(np.argmin(aics))
-
-
 def _brute_concordance(rows):
     conc = comp = 0.0
     for ti, si, ei in rows:
