@@ -145,7 +145,7 @@ def _modelled_blocks(blocks: DataFrame, order: DataFrame) -> DataFrame:
 def _fitted(series: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Blocks of the series, blocks that the models are fitted to, and the models."""
     blocks = _blocks(series)
-    modelled = _modelled_blocks(blocks, difference_order(blocks, KEYS))
+    modelled = _modelled_blocks(blocks, difference_order(blocks, KEYS).checkpoint())
     return blocks, modelled, arima.arima_fit(modelled, KEYS).checkpoint()
 
 
