@@ -47,6 +47,14 @@ LEXEME = re.compile(
     |(?P<bare>[^\s;,{}()\[\]"'=:]+)""",
     re.VERBOSE,
 )
+#: What ends an unquoted value: white space, a separator, or the markup around it.
+VALUE_END = re.compile(r"[\s,;]|</[A-Za-z][\w:-]*>|<br\b|\Z")
+#: What may follow a name that stands for a constant: the end of the value, or another part of a sum.
+AFTER_CONSTANT = re.compile(r"""[\s,;)\]}]|\Z|\+["']|\+([A-Za-z_$][\w$]*+(?:[.-][\w$]++)*+)(?=[\s,;+)\]}]|\Z)""")
+#: What follows a name that is no value itself: the arguments of a call, a quoted key or part, or a value of its own.
+AFTER_CODE = re.compile(r"""[(\[]["')\]]|\+["']|:[^\S\n]+\S""")
+#: A value that starts with a bracket but is no list, group or placeholder.
+BRACKET_FIRST = re.compile(r"""(?<==)[(){}\[\]][^\s,;"'=:(){}\[\]]{7,}+(?=[\s;]|\Z)""")
 
 
 def _shape_spans(text: str) -> list[tuple]:
@@ -63,32 +71,53 @@ def _shape_spans(text: str) -> list[tuple]:
 def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
     """Every assignment as (target name, spans of the literals that make up its value).
 
+    An unquoted value goes on to the next white space, comma or semicolon,
+    whatever symbols it has; brackets that were opened before it stay outside.
     A name on the right stands for the literals last assigned to it, so values
     are followed through constants and through ``+``.
     """
     constants: dict[str, list[tuple[int, int]]] = {}
     pairs = []
     target, value, before, more = "", None, "", False
+    at = begun = stop = inside = opened = 0  # ``inside``: up to here, only further assignments count
 
     def close() -> None:
         if target and value:
             constants[target] = value
             pairs.append((target, value))
 
-    for m in LEXEME.finditer(text):
-        kind, word = m.lastgroup, m[0]
-        if kind == "set" and before and (value is None or not more):
+    while m := LEXEME.search(text, at):
+        kind, word, at = m.lastgroup, m[0], m.end()
+        waits = value is not None and more
+        plain = kind in ("name", "bare") or m.start() == begun and (kind in ("plus", "set") or kind == "stop" and BRACKET_FIRST.match(text, begun))
+        if kind == "stop" and not (waits and plain):
+            opened = 0 if word == "\n" else max(0, opened + (word in "([{") - (word in ")]}"))
+        if waits and plain:
+            more = False
+            after = AFTER_CONSTANT.match(text, at) if word in constants else None
+            if after and (after[1] is None or after[1] in constants):
+                value = value + constants[word]
+            elif kind == "name" and AFTER_CODE.match(text, at):
+                value = [*value, m.span()]
+            else:
+                if m.start() >= stop:
+                    stop = VALUE_END.search(text, m.start()).start()
+                end = max(stop, at)
+                for _ in range(opened):
+                    end -= end > at and text[end - 1] in ")]}"
+                value = [*value, (m.start(), end)]
+                inside = end
+                if _name_weight(target):
+                    at = end
+        elif kind == "set" and before and not waits:
             close()
-            target, value, more = before, [], True
+            target, value, more, begun, inside = before, [], True, at, 0
+        elif at <= inside:
+            pass
         elif value is not None and kind == "plus":
             more = True
-        elif value is not None and more and kind in ("string", "name", "bare"):
-            if kind == "name" and word in constants:
-                value = value + constants[word]
-            else:
-                quoted = kind == "string"
-                value = [*value, (m.start() + quoted, m.end() - quoted)]
-            more = False
+        elif waits and kind == "string":
+            value, more = [*value, (m.start() + 1, at - 1)], False
         elif kind == "stop":
             close()
             value = None
@@ -98,7 +127,7 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
 
 
 def _name_weight(name: str) -> float:
-    folded = re.sub(r"[^a-z0-9]", "", name.lower())
+    folded = re.sub(r"[^a-z0-9]|author(?!i[sz])", "", name.lower())
     return max((w for part, w in SENSITIVE.items() if part in folded), default=0.0)
 
 
