@@ -56,6 +56,13 @@ AFTER_CODE = re.compile(r"""[(\[]["')\]]|\+["']|:[^\S\n]+\S""")
 #: A value that starts with a bracket but is no list, group or placeholder.
 BRACKET_FIRST = re.compile(r"""(?<==)[(){}\[\]][^\s,;"'=:(){}\[\]]{7,}+(?=[\s;]|\Z)""")
 
+_TYPE_ARGS = r"[^\[\]<>\n=]*+"
+for _ in range(3):  # such as dict[str, list[Optional[str]]]
+    _TYPE_ARGS = rf"(?:[^\[\]<>\n=]|[\[<]{_TYPE_ARGS}[\]>])*+"
+_TYPE = rf"(?:&(?:'\w++[^\S\n]++)?)?(?:[A-Za-z_][\w.]*+|\"[\w.]++\"|'[\w.]++')(?:[\[<]{_TYPE_ARGS}[\]>])*+[?!]?"
+#: The type of a name, between its colon and the equals sign.
+ANNOTATION = re.compile(rf"[^\S\n]*+({_TYPE}(?:[^\S\n]*+\|[^\S\n]*+{_TYPE})*+)[^\S\n]*+=(?![=>])")
+
 
 def _shape_spans(text: str) -> list[tuple]:
     """(start, kind index, end, value start, score) of everything found by its shape."""
@@ -74,17 +81,20 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
     An unquoted value goes on to the next white space, comma or semicolon,
     whatever symbols it has; brackets that were opened before it stay outside.
     A name on the right stands for the literals last assigned to it, so values
-    are followed through constants and through ``+``.
+    are followed through constants and through ``+``.  The quoted key of a
+    subscript is a target, and a name stays one when its type follows it.
     """
     constants: dict[str, list[tuple[int, int]]] = {}
     pairs = []
-    target, value, before, more = "", None, "", False
+    target, typed, value, before, more = "", "", None, "", False
+    key = False  # whether ``before`` was quoted
     at = begun = stop = inside = opened = 0  # ``inside``: up to here, only further assignments count
 
     def close() -> None:
-        if target and value:
-            constants[target] = value
-            pairs.append((target, value))
+        for name in (target, typed) if value else ():
+            if name:
+                constants[name] = value
+                pairs.append((name, value))
 
     while m := LEXEME.search(text, at):
         kind, word, at = m.lastgroup, m[0], m.end()
@@ -102,16 +112,20 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
             else:
                 if m.start() >= stop:
                     stop = VALUE_END.search(text, m.start()).start()
-                end = max(stop, at)
-                for _ in range(opened):
-                    end -= end > at and text[end - 1] in ")]}"
+                end = last = max(stop, at)
+                while end > at and last - end < opened and text[end - 1] in ")]}":
+                    end -= 1
                 value = [*value, (m.start(), end)]
                 inside = end
                 if _name_weight(target):
                     at = end
         elif kind == "set" and before and not waits:
             close()
-            target, value, more, begun, inside = before, [], True, at, 0
+            target, typed, value, more, inside = before, "", [], True, 0
+            if word == ":" and (annotation := ANNOTATION.match(text, at)):
+                # In "note: name = value" the supposed type is a target too.
+                typed, at = annotation[1], annotation.end()
+            begun = at
         elif at <= inside:
             pass
         elif value is not None and kind == "plus":
@@ -121,7 +135,10 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
         elif kind == "stop":
             close()
             value = None
-        before = word.strip("\"'") if kind in ("name", "string") else ""
+        if kind in ("name", "string"):
+            before, key = word.strip("\"'"), kind == "string"
+        elif word != "]" or not key:
+            before, key = "", False
     close()
     return pairs
 
