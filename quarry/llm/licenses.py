@@ -20,31 +20,55 @@ from pyspark.sql import functions as F
 from quarry.sources.tables import read_table
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")  # of lower-cased bytes
+TYPOGRAPHIC = re.compile(rb"\xE2\x80[\x90-\xAF]")  # dashes, quotes and bullets, in UTF-8
 
 #: Mentions of a license, and the label of each.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _COPYRIGHT = "[[copyright [[c]] <<20>>]] [[all rights reserved]]"
-_BSD_START = (
+_ENDORSE = "be used to endorse or promote products derived from this software without specific prior written permission"
+_BSD = (
     f"{_COPYRIGHT} redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met [[1]] redistributions of source code must retain the above copyright notice this "
     "list of conditions and the following disclaimer [[2]] redistributions in binary form must reproduce the above copyright "
     "notice this list of conditions and the following disclaimer in the documentation and or other materials provided with "
-    "the distribution [[[[3]] neither the name of <<12>> nor the names of its contributors may be used to endorse or promote "
-    "products derived from this software without specific prior written permission]]"
+    "the distribution [[[[3]] all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by <<20>>]] "
+    "[[3 [[removed]] [[deleted]] [[see ftp ftp cs berkeley edu pub 4bsd readme impt license change]]]] "
+    f"[[[[3]] [[4]] neither the name <<20>> nor the names of <<4>> contributors may {_ENDORSE}]] "
+    f"[[[[3]] [[4]] the [[name]] [[names]] <<20>> may not {_ENDORSE}]] "
+    "this software is provided by <<20>> as is and any express or implied warranties including "
+    "but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event "
+    "shall <<20>> be liable for any direct indirect incidental special exemplary or consequential damages including but not limited "
+    "to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any "
+    "theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of "
+    "the use of this software even if advised of the possibility of such damage"
 )
-
-#: Wording of common licenses and notices, with the label of each.
-TEMPLATES = [
-    ("mit", "[[the]] [[mit license]] " + _COPYRIGHT + """ permission is hereby granted free of charge to any person obtaining
+_MIT = (
+    "[[the]] [[mit license]] " + _COPYRIGHT + """ permission is hereby granted free of charge to any person obtaining
         a copy of this software and associated documentation files the software to deal in the software without restriction
         including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of
         the software and to permit persons to whom the software is furnished to do so subject to the following conditions the
         above copyright notice and this permission notice [[including the next paragraph]] shall be included in all copies or
-        substantial portions of the software"""),
-    ("isc", _COPYRIGHT + """ permission to use copy modify and or distribute this software for any purpose with or without fee
-        is hereby granted provided that the above copyright notice and this permission notice appear in all copies"""),
-    ("bsd", _BSD_START),
+        substantial portions of the software the software is provided as is without warranty of any kind express or implied
+        including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement
+        in no event shall <<20>> be liable for any claim damages or other liability whether in an action of
+        contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the
+        software"""
+)
+
+#: Wording of common licenses and notices, with the label of each.
+TEMPLATES = [
+    # Both words are often parted by a hyphen.
+    *(("mit", _MIT.replace("noninfringement", a).replace("connection", b)) for a in ("noninfringement", "non infringement") for b in ("connection", "connec tion")),
+    ("isc", _COPYRIGHT + """ permission to use copy modify and [[or]] distribute this software for any purpose with or without fee
+        is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+        the software is provided as is and <<20>> disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness in no event shall <<20>> be liable for any special direct indirect or
+        consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of
+        contract negligence or other tortious action arising out of or in connection with the use or performance of this
+        software"""),
+    ("bsd", _BSD),
     ("apache", """licensed under the apache license version 2 0 [[the license]] you may not use this file except in compliance
         with the license you may obtain a copy of the license at [[https]] [[http]] www apache org licenses license 2 0"""),
     ("gpl", """this program is free software you can redistribute it and or modify it under the terms of the gnu general public
@@ -122,9 +146,13 @@ class LicenseScanner:
         marks = {w for words, _ in self.phrases for w in words} | {w for _, a in self.templates for w in a.first}
         self.ids = {w: k for k, w in enumerate(sorted(marks), 1)}
 
+    def _marks(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
+
     def scan(self, text: str | None) -> tuple:
-        words = WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
-        ids = np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
+        data = (text or "").encode("utf-8", "surrogatepass").lower()
+        words = WORD.findall(data)
+        n_words, ids = len(words), self._marks(words)
         places, base, full = [], set(), set()
         if ids.any():
             for phrase, label in self.phrases:
@@ -134,6 +162,10 @@ class LicenseScanner:
                     if found.any():
                         places.append(np.flatnonzero(found))
                         base.add(label)
+        if b"\xe2\x80" in data:
+            words = WORD.findall(TYPOGRAPHIC.sub(b" ", data))
+            ids = self._marks(words)
+        if ids.any():
             marked = np.flatnonzero(ids).tolist()
             for label, automaton in self.templates:
                 if label not in full and any(words[at] in automaton.first and automaton.match(words, at) for at in marked):
@@ -141,7 +173,7 @@ class LicenseScanner:
         at = np.concatenate(places) if places else None
         first, last = (None, None) if at is None else (int(at.min()), int(at.max()))
         score = 1.0 if full else 0.5 if base else 0.0
-        return len(words), 0 if at is None else len(at), first, last, ",".join(sorted(base)), ",".join(sorted(base | full)), score
+        return n_words, 0 if at is None else len(at), first, last, ",".join(sorted(base)), ",".join(sorted(base | full)), score
 
 
 def scan_licenses(text: Column, phrases: dict[str, str] | None = None, templates: list[tuple[str, str]] | None = None) -> Column:
