@@ -103,14 +103,29 @@ def predict_language(text: Column, profiles: Profiles) -> Column:
     return predict(text)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+
+    @F.pandas_udf("boolean")
+    def look(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: bool((class_table()[code_points((t or "").lower())] == LETTER).any()), na_action=None).astype(bool)
+
+    return look(text)
+
+
 def held_out(doc_id: Column, folds: int, fold: int = 2) -> Column:
     """Whether a document is kept from training: one fold in ``folds``, by the CRC of its id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
 def keep_identified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Rows of ``docs`` whose language can be told; rows without any letters go.  Columns stay as they are."""
+    """Rows of ``docs`` whose language can be told; rows without any letters go.  Columns stay as they are.
+
+    Where no row has a language to learn from, every row with a letter stays.
+    """
     profiles = fit_profiles(docs, doc_id, text, lang)
+    if not profiles.languages:
+        return docs.where(has_letter(F.col(text)))
     return docs.where(predict_language(F.col(text), profiles)["lang"] != UNDETERMINED)
 
 
