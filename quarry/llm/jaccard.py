@@ -233,9 +233,17 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, the one of the smallest id; columns stay as they are."""
-    extra = similar_texts(docs, doc_id, text).where("doc_id != class_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(extra, doc_id, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate class, the one of the smallest id; columns stay as they are.
+
+    Of rows that repeat an id together with its text one stays.
+    """
+    extra = keep(similar_texts(docs, doc_id, text).where("doc_id != class_id").select(F.col("doc_id").alias(doc_id)))
+    ids = docs.select(doc_id).where(F.col(doc_id).isNotNull())
+    repeated = keep(ids.groupBy(doc_id).agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(doc_id))
+    # Only rows of repeated ids are compared again, so the other texts aren't moved for it.
+    single = docs.join(extra.unionByName(repeated), doc_id, "left_anti").select(*docs.columns)
+    again = docs.join(repeated, doc_id, "left_semi").join(extra, doc_id, "left_anti").select(*docs.columns)
+    return single.unionByName(again.dropDuplicates([doc_id, text]))
 
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:

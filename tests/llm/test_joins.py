@@ -61,8 +61,10 @@ def test_near_duplicate_classes_and_links(docs, texts):
     want = {k: (label[k], text_id[k], len(linked.get(text_id[k], ())) if sets[k] else 0) for k in texts}
     assert {r[0]: tuple(r[1:]) for r in jaccard.similar_texts(docs).collect()} == want
     assert sum(n for *_, n in want.values()) > 50
-    kept = jaccard.drop_similar(docs)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {k for k in texts if label[k] == k}
+    repeated = docs.where("doc_id in (0, 3, 5, 8)")
+    for table in (docs, docs.unionByName(repeated).unionByName(repeated)):
+        kept = jaccard.drop_similar(table)
+        assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(k for k in texts if label[k] == k)
 
 
 def test_nearest_vectors_with_ties_and_copies(spark):
