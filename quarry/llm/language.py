@@ -119,14 +119,14 @@ def held_out(doc_id: Column, folds: int, fold: int = 2) -> Column:
 
 
 def keep_identified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """Rows of ``docs`` whose language can be told; rows without any letters go.  Columns stay as they are.
+    """Rows of ``docs`` whose language can be told; columns stay as they are.
 
-    Where no row has a language to learn from, every row with a letter stays.
+    Rows go that have no letter, or no n-gram in common with any language.  Where no row has a language to learn from, every row with a letter stays.
     """
     profiles = fit_profiles(docs, doc_id, text, lang)
     if not profiles.languages:
         return docs.where(has_letter(F.col(text)))
-    return docs.where(predict_language(F.col(text), profiles)["lang"] != UNDETERMINED)
+    return docs.where(predict_language(F.col(text), profiles)["score"] > 0)
 
 
 def language_report(spark: SparkSession, sf_dir: str) -> DataFrame:
