@@ -1,9 +1,8 @@
 """Health case registry: constrained load and reports over diseases, doctors, patients and cases.
 
 cases replays some rows as exact copies, so reports keep one row per case_id.
-diseases is fixed in size; doctors and patients are broadcast only after a row
-count bound is proven, otherwise joined by shuffle (adaptive execution splits
-the hot patients, whose share of cases is skewed).
+Joins carry no broadcast hints: adaptive execution broadcasts a side by its
+measured bytes, and splits the hot patients, whose share of cases is skewed.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.columns import band, fold_text
 from quarry.operators.relational import top_k
-from quarry.sources.stored import Constraint, check_constraints, replace_table, reset_table
+from quarry.sources.files import read_exchange, write_exchange
+from quarry.sources.stored import Constraint, check_constraints, new_location, replace_table, reset_table, store
 from quarry.sources.tables import read_table
 
 REGISTRY_TABLES = {
@@ -30,6 +30,8 @@ QUARANTINE_TABLES = {
     "cases": "registry_cases_quarantine",
 }
 
+PATIENT_REGISTER_TABLE = "registry_patients_received"
+
 REGISTRY_CONSTRAINTS = [
     Constraint("cases", "pk_case_id", "unique", "case_id"),
     Constraint("cases", "fk_patient", "foreign_key", "patient_id", "patients", "patient_id"),
@@ -48,6 +50,17 @@ def cases_once(spark: SparkSession, root: str, columns: list[str] | None = None)
     return read_table(spark, root, "cases", columns).dropDuplicates(["case_id"])
 
 
+def patients_csv_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Hand the patient register over as CSV files, and load it back from them into a stored table.
+
+    Each run writes a new folder of files and then switches the table to what it read from them.
+    """
+    patients = read_table(spark, root, "patients")
+    folder = new_location(spark, "patients_csv")
+    write_exchange(patients, folder)
+    return store(read_exchange(spark, folder, patients.schema), PATIENT_REGISTER_TABLE)
+
+
 def _registry(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in REGISTRY_TABLES}
 
@@ -228,3 +241,5 @@ SELECT lower(regexp_replace(medical_facility, '^\\s+|\\s+$', '', 'g')) AS facili
        CAST(date_trunc('month', registration_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS cases
 FROM c GROUP BY 1, 2
 """
+
+PATIENTS_CSV_EXCHANGE_SQL = "SELECT patient_id, full_name, age, sex, address FROM patients"

@@ -1,7 +1,7 @@
 """Readers and writers: Parquet table folders, delimited files and stored catalog tables."""
 
 from quarry.sources.tables import read_table
-from quarry.sources.files import read_csv, write_csv
+from quarry.sources.files import read_exchange, write_csv, write_exchange
 from quarry.sources.stored import (
     append_rows,
     check_constraints,
@@ -12,8 +12,9 @@ from quarry.sources.stored import (
 
 __all__ = [
     "read_table",
-    "read_csv",
+    "read_exchange",
     "write_csv",
+    "write_exchange",
     "reset_table",
     "replace_table",
     "append_rows",

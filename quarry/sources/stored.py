@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.ordering import global_index
 from quarry.session import shared_path
 
 
@@ -51,20 +52,19 @@ def _write_and_point(df: DataFrame, name: str, schema: StructType, partition_by:
     _point_to(df.sparkSession, name, schema, partition_by, location)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, name: str, id_col: str, order_by: list[str]) -> DataFrame:
-    """Append ``df`` to ``name`` with consecutive keys after the current maximum.
+def append_rows(df: DataFrame, name: str, id_col: str, key: str) -> None:
+    """Append the rows of ``df`` whose ``key`` isn't stored in ``name`` yet.
 
-    Keys follow ``order_by`` (which must be unique); returns the appended rows.
+    They get the next consecutive ``id_col`` after the greatest stored one, in order
+    of ``key``.  Stored rows never change, and appending the same rows again, also
+    after a job that died, adds nothing.  Of rows with equal keys one is appended.
     """
-    from quarry.operators.ordering import global_index
-
-    start = spark.table(name).agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).first()["m"]
-    indexed = global_index(df, order_by, "_pos")
-    keyed = indexed.withColumn(id_col, (F.col("_pos") + F.lit(start + 1)).cast("long")).drop("_pos")
-    target_cols = spark.table(name).columns
-    keyed = keyed.select(*target_cols)
-    keyed.write.mode("append").insertInto(name)
-    return keyed
+    spark = df.sparkSession
+    stored = spark.table(name)
+    start = stored.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    new = df.join(stored.select(key), key, "left_anti").dropDuplicates([key])
+    numbered = global_index(new, [key], "_pos").withColumn(id_col, F.col("_pos") + start + 1)
+    numbered.select(*stored.columns).write.insertInto(name)
 
 
 def merge_latest(spark: SparkSession, name: str, batch: DataFrame, key: str, order_col: str) -> DataFrame:
