@@ -37,12 +37,12 @@ def risk_points():
     ])
 
 
-def encoded(df: DataFrame) -> DataFrame:
-    """Numeric features: smoker and male as 0/1 (other text gives NULL), measurements as double."""
+def encoded(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numeric features: smoker and male as 0/1 (other text gives NULL), measurements as double; ``keep`` names further columns."""
     smoker = F.when(F.col("smoking_status") == YES, 1.0).when(F.col("smoking_status") == NO, 0.0)
     male = F.when(F.col("sex") == MALE, 1.0).when(F.col("sex") == FEMALE, 0.0)
     return df.select(
-        "screening_id", LABEL,
+        "screening_id", LABEL, *keep,
         *[F.col(c).cast("double").alias(c) for c in BODY],
         smoker.alias("smoker"), male.alias("male"),
     )
