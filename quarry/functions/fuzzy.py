@@ -243,7 +243,8 @@ def grid_centroid_udf(terms: Sequence[Term], lo: float, hi: float, points: int):
                 out.append(None)
                 continue
             extra = [p for t, l in zip(terms, lv) for p in _clip_points(t, float(l)) if lo <= p <= hi]
-            v = np.unique(np.concatenate([grid, np.array(extra, dtype=float)]))
+            # Mirrored points keep the grid even around its middle, where balanced rules cancel out.
+            v = np.unique(np.concatenate([grid, extra, [lo + hi - p for p in extra]]))
             mu = np.max([np.minimum(float(l), _membership_np(t, v)) for t, l in zip(terms, lv)], axis=0)
             area = np.trapezoid(mu, v)
             out.append(float(np.trapezoid(mu * v, v) / area) if area > 1e-12 else None)
@@ -260,4 +261,5 @@ def sugeno_score(firing: Sequence[tuple[Column, Column]], empty_value: float = 0
 
 
 def clip(x: Column, lo: float, hi: float) -> Column:
-    return F.least(F.lit(hi), F.greatest(F.lit(lo), x))
+    """``x`` moved into lo..hi; NULL stays NULL."""
+    return F.when(x.isNotNull(), F.least(F.lit(hi), F.greatest(F.lit(lo), x)))

@@ -10,11 +10,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def frequent_itemsets(baskets: DataFrame, items: str, min_support: float) -> DataFrame:
     """Itemsets contained in at least min_support * N baskets (N counts empty baskets too).
 
@@ -67,3 +66,25 @@ def itemset_support(baskets: DataFrame, items: str, candidates: list[list[str]])
     shared = sets.select("held", "n", F.explode("held").alias("item")).join(wanted, "item")
     hits = shared.groupBy("held", "n", "cand", "need").agg(F.count(F.lit(1)).alias("have")).where("have = need")
     return hits.groupBy(F.col("cand").alias("items")).agg(F.sum("n").alias("count")).withColumn("support", F.col("count") / F.lit(float(n)))
+
+
+def rule_text(antecedent: str, consequent: str) -> Column:
+    """A rule as readable text, such as ``bread, milk => butter``."""
+    return F.concat(F.array_join(antecedent, ", "), F.lit(" => "), F.array_join(consequent, ", "))
+
+
+def recommend(baskets: DataFrame, items: str, rules: DataFrame) -> DataFrame:
+    """Add to each basket the strongest rule that applies to it: (recommended, rule, confidence).
+
+    A rule applies where all items of its antecedent are in the basket and none of its
+    consequent.  Of equally confident rules the one with the smaller text is taken; baskets
+    without a rule are left out.  ``items`` are sets.  Each different set is matched once,
+    however many baskets hold it.
+    """
+    told = rules.select("antecedent", "consequent", "confidence", rule_text("antecedent", "consequent").alias("rule"))
+    sets = baskets.select(F.array_sort(items).alias("held")).distinct()
+    # Rules meet only the sets that hold their first item.
+    near = sets.select("held", F.explode("held").alias("item")).join(told.withColumn("item", F.col("antecedent")[0]), "item")
+    fits = near.where((F.size(F.array_intersect("held", "antecedent")) == F.size("antecedent")) & ~F.arrays_overlap("held", "consequent"))
+    best = fits.groupBy("held").agg(F.min_by(F.struct(F.col("consequent").alias("recommended"), "rule", "confidence"), F.struct(-F.col("confidence"), "rule")).alias("best"))
+    return baskets.join(best, F.array_sort(items) == F.col("held")).select(*baskets.columns, "best.*")

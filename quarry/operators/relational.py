@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
@@ -103,24 +104,25 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def scenario_grid(spark, axes: dict[str, tuple[float, float, int]]) -> DataFrame:
+def scenario_grid(spark: SparkSession, axes: dict[str, tuple[float, float, int]]) -> DataFrame:
     """Every combination of evenly spaced axis values, both ends included.
 
-    ``axes`` maps a name to (start, stop, count).  Row ``i`` of one range is
-    decoded into one index per axis (mixed radix), so no join is needed.
+    ``axes`` maps a name to (start, stop, count).  The value of axis ``x`` has its
+    number, from 0, in ``x_at``.  Row ``i`` of one range is decoded into one number
+    per axis (mixed radix), so no join is needed.
     """
-    total = 1
-    for _, (_, _, count) in axes.items():
-        total *= count
-    out = spark.range(total)
-    radix = 1
-    cols = []
-    for name, (start, stop, count) in reversed(list(axes.items())):
-        step = (stop - start) / (count - 1) if count > 1 else 0.0
-        idx = F.floor(F.col("id") / F.lit(radix)) % F.lit(count)
-        cols.insert(0, (F.lit(start) + idx * F.lit(step)).alias(name))
+    out, radix, columns = spark.range(math.prod(count for *_, count in axes.values())), 1, []
+    for name, (start, stop, count) in reversed(axes.items()):
+        at = (F.floor(F.col("id") / radix) % count).cast("int")
+        columns = [at.alias(f"{name}_at"), (start + at * ((stop - start) / max(count - 1, 1))).alias(name), *columns]
         radix *= count
-    return out.select(*cols)
+    return out.select(*columns)
+
+
+def nearest_on_axis(value: Column, start: float, stop: float, count: int) -> Column:
+    """Number of the axis value that is nearest to ``value``, ties to the smaller number."""
+    place = (value - start) * ((count - 1) / (stop - start))
+    return F.least(F.greatest(F.ceil(place - 0.5 - 1e-9), F.lit(0)), F.lit(count - 1)).cast("int")
 
 
 def best_row(df: DataFrame, score: str, tie_break: str, by: list[str]) -> DataFrame:

@@ -175,3 +175,16 @@ def drift_forecast(series: DataFrame, keys: list[str], steps: int = 30, z: float
     mean = F.col("last") + F.col("tau") * F.col("drift")
     half = F.lit(z) * F.col("sigma") * F.sqrt(F.col("tau").cast("double"))
     return out.select(*keys, F.col("tau").cast("int").alias("tau"), mean.alias("mean"), (mean - half).alias("lower"), (mean + half).alias("upper"))
+
+
+def monthly_counts(events: DataFrame, entities: DataFrame, key: str, date: str) -> DataFrame:
+    """Events of each entity in each month, 0 where there were none: (key, month, t, y).
+
+    Every row of ``entities`` gets all months from the first to the last one that has any
+    event, numbered from ``t`` = 1.  Without events there are no rows.
+    """
+    counts = events.groupBy(key, F.trunc(date, "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    months = F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))
+    calendar = counts.where("month is not null").agg(months.alias("months")).select(F.posexplode("months").alias("t", "month"))
+    grid = entities.select(key).crossJoin(calendar)  # as large as the result
+    return grid.join(counts, [key, "month"], "left").select(key, "month", (F.col("t") + 1).cast("long").alias("t"), F.coalesce("n", F.lit(0)).cast("double").alias("y"))

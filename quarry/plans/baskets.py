@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.functions.columns import to_baskets
 from quarry.operators.association import association_rules as rules_from
 from quarry.operators.association import frequent_itemsets as itemsets_of
-from quarry.operators.association import itemset_support
+from quarry.operators.association import itemset_support, recommend
 from quarry.sources.tables import read_table
 
 # The twelve 0/1 item columns of a checkout.
@@ -36,6 +36,12 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules_from(sets, n, MIN_CONFIDENCE)
 
 
+def basket_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """What each basket lacks, by the strongest association rule that applies to it."""
+    found = recommend(baskets_of(spark, root), "items", association_rules(spark, root))
+    return found.select("basket_id", "recommended", "rule", "confidence")
+
+
 def basket_item_support(spark: SparkSession, root: str) -> DataFrame:
     """Share of baskets holding each of the 66 item pairs (pairs never bought together omitted)."""
     pairs = [list(p) for p in combinations(ITEMS, 2)]

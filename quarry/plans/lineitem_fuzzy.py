@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import nan_to_null
 from quarry.functions.fuzzy import MamdaniSystem, clip, gauss, sugeno_score, trap, tri, triangle
-
+from quarry.operators.metrics import compare_scores
+from quarry.operators.relational import nearest_on_axis, scenario_grid
 from quarry.session import checkpoint_dir
 from quarry.sources.tables import read_table
 
@@ -47,6 +48,19 @@ VALVE_B = MamdaniSystem(
 X1_TERMS = {"lo": (-11, -7, -2), "mid": (-6, -2, 2), "hi": (-2, 3, 8)}
 X2_TERMS = {"lo": (-6.8, -4.4, -1.35), "mid": (-3.79, -1.35, 1.09), "hi": (-1.35, 1.7, 4.75)}
 
+# The same surface in words: how high the output is for each pair of input terms.
+SURFACE_MAMDANI = MamdaniSystem(
+    x_terms={n: tri(*p) for n, p in X1_TERMS.items()},
+    y_terms={n: tri(*p) for n, p in X2_TERMS.items()},
+    out_terms={"NB": tri(-50, -50, -25), "NS": tri(-50, -25, 0), "ZE": tri(-25, 0, 25), "PS": tri(0, 25, 50), "PB": tri(25, 50, 50)},
+    rules=(
+        ("lo", "lo", "PB"), ("lo", "mid", "NB"), ("lo", "hi", "PB"),
+        ("mid", "lo", "PS"), ("mid", "mid", "ZE"), ("mid", "hi", "PS"),
+        ("hi", "lo", "NS"), ("hi", "mid", "NS"), ("hi", "hi", "PS"),
+    ),
+    out_range=(-50.0, 50.0),
+)
+
 
 def _surface_rules(x1, x2):
     return {
@@ -100,27 +114,35 @@ def valve_system_disagreement(spark: SparkSession, root: str) -> DataFrame:
     rows = valve_inputs(_lineitem(spark, root))
     pairs = _pinned(rows.groupBy("temp", "head").agg(F.count(F.lit(1)).alias("rows")))
     scored = VALVE_B.score(VALVE_A.score(pairs, "temp", "head", "a"), "temp", "head", "b")
-    both = scored.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    diff = F.abs(F.col("a") - F.col("b"))
-    n = F.sum("rows")
-    return both.agg(
-        F.coalesce(n, F.lit(0)).cast("long").alias("points"),
-        (F.sum(diff * F.col("rows")) / n).alias("mean_abs_diff"),
-        F.max(diff).alias("max_abs_diff"),
-        (F.lit(100.0) * F.sum(F.when(F.signum("a") != F.signum("b"), F.col("rows")).otherwise(0)) / n).alias("pct_sign_change"),
-    )
+    return compare_scores(scored, "a", "b", "rows")
 
 
-def surface_sugeno_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Sugeno approximation of x1^2 sin(x2 - 1) at stand-in points of every lineitem row."""
-    li = _lineitem(spark, root)
+def surface_inputs(lineitem: DataFrame) -> DataFrame:
+    """x1 = -7 + (quantity - 1) * 10/49 in -7..3 and x2 = -4.4 + 61 * discount in -4.4..1.7 (NaN as NULL)."""
     q, d = nan_to_null("l_quantity"), nan_to_null("l_discount")
-    x1 = clip(F.lit(-7.0) + (q - 1) * F.lit(10.0 / 49.0), -7, 3)
-    x2 = clip(F.lit(-4.4) + d * 61.0, -4.4, 1.7)
-    pts = li.select("l_orderkey", "l_linenumber", x1.alias("x1"), x2.alias("x2"))
-    out = F.when(F.col("x1").isNull() | F.col("x2").isNull(), F.lit(None).cast("double")).otherwise(sugeno_surface(F.col("x1"), F.col("x2")))
-    return pts.select("l_orderkey", "l_linenumber", "x1", "x2",
-                      (F.col("x1") * F.col("x1") * F.sin(F.col("x2") - 1)).alias("target"), out.alias("output"))
+    return lineitem.select("l_orderkey", "l_linenumber",
+                           clip(F.lit(-7.0) + (q - 1) * F.lit(10.0 / 49.0), -7, 3).alias("x1"),
+                           clip(F.lit(-4.4) + d * 61.0, -4.4, 1.7).alias("x2"))
+
 
+SURFACE_TARGET = "x1 * x1 * sin(x2 - 1)"
 
 
+def surface_sugeno_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Sugeno approximation of x1^2 sin(x2 - 1) at stand-in points of every lineitem row."""
+    pts = surface_inputs(_lineitem(spark, root))
+    out = F.when(F.col("x1").isNull() | F.col("x2").isNull(), F.lit(None).cast("double")).otherwise(sugeno_surface(F.col("x1"), F.col("x2")))
+    return pts.select("l_orderkey", "l_linenumber", "x1", "x2", F.expr(SURFACE_TARGET).alias("target"), out.alias("output"))
+
+
+def scenario_grid_scores(spark: SparkSession, root: str, points: int = 15) -> DataFrame:
+    """Both approximations of the surface over an even grid, and how many lineitem rows lie nearest to each point."""
+    axes = {"x1": (-7.0, 3.0, points), "x2": (-4.4, 1.7, points)}
+    near = [nearest_on_axis(F.col(x), *axis).alias(f"{x}_at") for x, axis in axes.items()]
+    inputs = surface_inputs(_lineitem(spark, root)).where("x1 is not null and x2 is not null").groupBy(*near).agg(F.count(F.lit(1)).alias("inputs"))
+    grid = scenario_grid(spark, axes).withColumn("sugeno", sugeno_surface(F.col("x1"), F.col("x2")))
+    scored = SURFACE_MAMDANI.score(grid, "x1", "x2", "mamdani")
+    return scored.join(inputs, ["x1_at", "x2_at"], "left").select(
+        F.col("x1_at").alias("i"), F.col("x2_at").alias("j"), "x1", "x2", F.expr(SURFACE_TARGET).alias("target"), "sugeno", "mamdani",
+        F.coalesce("inputs", F.lit(0).cast("long")).alias("inputs"),
+    )

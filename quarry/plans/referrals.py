@@ -79,6 +79,23 @@ def doctors_by_region(spark: SparkSession, root: str) -> DataFrame:
     return count_by(read_table(spark, root, "doctors", ["region"]), ["region"], "size")
 
 
+def community_members(spark: SparkSession, root: str) -> DataFrame:
+    """Each doctor in the community of their region: its size, and with how many doctors inside and outside it they share referrals.
+
+    Doctors without a region are a community of their own.
+    """
+    doctors = read_table(spark, root, "doctors", ["doctor_id", "region"])
+    sizes = doctors_by_region(spark, root).select(F.col("region").alias("community"), "size")
+    both = graph.adjacency(graph.undirected_edges(read_table(spark, root, "referrals", ["src_doctor_id", "dst_doctor_id"]), "src_doctor_id", "dst_doctor_id"))
+    home = lambda id, region: doctors.select(F.col("doctor_id").alias(id), F.col("region").alias(region))
+    linked = both.join(home("node", "own"), "node").join(home("nbr", "other"), "nbr")
+    same = F.col("own").eqNullSafe(F.col("other"))
+    links = linked.groupBy(F.col("node").alias("doctor_id")).agg(F.count_if(same).alias("inside"), F.count_if(~same).alias("outside"))
+    return doctors.join(sizes, F.col("region").eqNullSafe(F.col("community"))).join(links, "doctor_id", "left").select(
+        "doctor_id", "region", "size", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("inside", "outside")]
+    )
+
+
 REFERRAL_GRAPH_SIZE_SQL = """
 WITH e AS (SELECT DISTINCT least(src_doctor_id, dst_doctor_id) AS a, greatest(src_doctor_id, dst_doctor_id) AS b
            FROM referrals WHERE src_doctor_id <> dst_doctor_id),
@@ -113,3 +130,12 @@ n2 AS (SELECT DISTINCT adj.nbr AS node FROM adj JOIN n1 ON adj.node = n1.node)
 SELECT n2.node AS doctor_id FROM n2 CROSS JOIN src
 WHERE n2.node <> src.s AND n2.node NOT IN (SELECT node FROM n1)
 """
+
+COMMUNITY_MEMBERS_SQL = """
+WITH l AS (SELECT src_doctor_id AS a, dst_doctor_id AS b FROM referrals UNION SELECT dst_doctor_id, src_doctor_id FROM referrals),
+n AS (SELECT l.a, x.region IS NOT DISTINCT FROM y.region AS same
+      FROM l JOIN doctors x ON x.doctor_id = l.a JOIN doctors y ON y.doctor_id = l.b WHERE l.a <> l.b)
+SELECT doctor_id, region, count(*) OVER (PARTITION BY region) AS size,
+       (SELECT count(*) FROM n WHERE n.a = doctor_id AND same) AS inside, (SELECT count(*) FROM n WHERE n.a = doctor_id AND NOT same) AS outside
+FROM doctors
+"""

@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.columns import band, fold_text
 from quarry.operators.relational import top_k
+from quarry.operators.timeseries import drift_forecast, monthly_counts
+from quarry.session import checkpoint_dir
 from quarry.sources.files import read_exchange, write_exchange
 from quarry.sources.stored import Constraint, check_constraints, new_location, replace_table, reset_table, store
 from quarry.sources.tables import read_table
@@ -183,6 +185,23 @@ def patients_with_disease_since(
     )
 
 
+def disease_caseload_forecast(spark: SparkSession, root: str, steps: int = 10) -> DataFrame:
+    """Registered cases of each disease by month, without gaps, and a forecast with its 95% interval.
+
+    The forecast is a random walk with drift; series of fewer than three months get none.
+    """
+    diseases = read_table(spark, root, "diseases", ["disease_id", F.col("name").alias("disease_name")])
+    cases = cases_once(spark, root, ["case_id", "disease_id", "registration_date"]).join(diseases.select("disease_id"), "disease_id")
+    checkpoint_dir(spark)
+    series = monthly_counts(cases, diseases, "disease_id", "registration_date").checkpoint()
+    last = series.groupBy("disease_id").agg(F.max("month").alias("last"))
+    ahead = drift_forecast(series, ["disease_id"], steps).join(last, "disease_id")
+    none = F.lit(None).cast("double")
+    past = series.select("disease_id", "month", F.lit(False).alias("is_forecast"), F.col("y").alias("cases"), none.alias("lower"), none.alias("upper"))
+    future = ahead.select("disease_id", F.add_months("last", F.col("tau")).alias("month"), F.lit(True).alias("is_forecast"), F.col("mean").alias("cases"), "lower", "upper")
+    return past.unionByName(future).join(diseases, "disease_id").select("disease_id", "disease_name", "month", "is_forecast", "cases", "lower", "upper")
+
+
 def cases_by_facility_month(spark: SparkSession, root: str) -> DataFrame:
     """Cases per facility (case and surrounding spaces folded) and month."""
     cases = cases_once(spark, root, ["case_id", "medical_facility", "registration_date"])
@@ -243,3 +262,18 @@ FROM c GROUP BY 1, 2
 """
 
 PATIENTS_CSV_EXCHANGE_SQL = "SELECT patient_id, full_name, age, sex, address FROM patients"
+
+DISEASE_CASELOAD_FORECAST_SQL = """
+WITH c AS (SELECT DISTINCT ON (case_id) case_id, disease_id, date_trunc('month', registration_date) AS month
+           FROM cases WHERE disease_id IN (SELECT disease_id FROM diseases)),
+m AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM c),
+s AS (SELECT disease_id, name AS disease_name, CAST(m.month AS DATE) AS month,
+        (SELECT count(*) FROM c WHERE c.disease_id = d.disease_id AND c.month = m.month) AS cases FROM diseases d CROSS JOIN m),
+f AS (SELECT *, cases - lag(cases) OVER (PARTITION BY disease_id ORDER BY month) AS change FROM s),
+a AS (SELECT disease_id, disease_name, max(month) AS last, arg_max(cases, month) AS level, avg(change) AS drift, stddev_samp(change) AS sigma
+      FROM f GROUP BY ALL HAVING count(*) >= 3)
+SELECT disease_id, disease_name, month, false AS is_forecast, CAST(cases AS DOUBLE) AS cases, CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper FROM s
+UNION ALL
+SELECT disease_id, disease_name, CAST(last + to_months(CAST(tau AS INTEGER)) AS DATE), true, level + tau * drift,
+       level + tau * drift - 1.96 * sigma * sqrt(tau), level + tau * drift + 1.96 * sigma * sqrt(tau) FROM a CROSS JOIN range(1, 11) r(tau)
+"""
