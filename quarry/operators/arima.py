@@ -4,7 +4,8 @@ Run over one block of a series, the filter's innovations are an affine function
 of the prediction it starts from.  So a block needs no word from the one before
 it: it returns a few sums for each pair of parameters tried, and these chain
 together into the likelihood of the whole series.  Every pass tries a number of
-steps for all series at once, and series leave the search as they converge.
+steps for all series at once, and series leave the search as they converge.  A
+series of one block has all its passes in one go, by the task that holds it.
 
 Parameters are searched as inverse hyperbolic tangents.  All of the stationary
 and invertible region is open to them, up to its very edge.
@@ -87,19 +88,18 @@ def _filter(w: np.ndarray, start: int, ar: np.ndarray, ma: np.ndarray) -> tuple[
     return predicted, weight, variance
 
 
+def _sums(values: np.ndarray, begin: int, points: np.ndarray) -> np.ndarray:
+    """Nine sums over a block for each pair of parameters; see ``_chain``."""
+    predicted, weight, variance = _filter(values, begin, *np.asarray(points).reshape(-1, 2).T)
+    v, ones, carried = values[:, None] - predicted[0, :-1], 1 - predicted[1, :-1], weight[:-1]
+    scaled = [x / variance for x in (v, ones, carried)]
+    pairs = [(v, 0), (v, 1), (ones, 1), (v, 2), (ones, 2), (carried, 2)]
+    return np.concatenate([weight[-1], *predicted[:, -1], *(np.einsum("tk,tk->k", x, scaled[i]) for x, i in pairs)])
+
+
 @pandas_udf(DOUBLES)
 def _block_sums(w: pd.Series, start: pd.Series, points: pd.Series) -> pd.Series:
-    """Nine sums for each pair of parameters; see ``_chain``."""
-    out = []
-    for values, begin, flat in zip(w, start, points):
-        ar, ma = np.asarray(flat).reshape(-1, 2).T
-        predicted, weight, variance = _filter(values, begin, ar, ma)
-        v, ones, carried = values[:, None] - predicted[0, :-1], 1 - predicted[1, :-1], weight[:-1]
-        scaled = [x / variance for x in (v, ones, carried)]
-        pairs = [(v, 0), (v, 1), (ones, 1), (v, 2), (ones, 2), (carried, 2)]
-        sums = [weight[-1], *predicted[:, -1], *(np.einsum("tk,tk->k", x, scaled[i]) for x, i in pairs)]
-        out.append(np.concatenate(sums))
-    return pd.Series(out)
+    return pd.Series([_sums(*block) for block in zip(w, start, points)])
 
 
 def _chain(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -133,18 +133,19 @@ def _stencils(centres: np.ndarray) -> np.ndarray:
     return (np.clip(centres, -EDGE, EDGE)[:, None] + STENCIL).reshape(-1)
 
 
+def _first_points(parts: list[np.ndarray], n: int, d: int) -> np.ndarray:
+    """First points of a search from each peak of the likelihood over the grid; none where it is nowhere finite."""
+    size = len(GRID)
+    value = _likelihood(parts, _grid_points(), n, d)[0].reshape(size, size)
+    framed = np.pad(value, 1, constant_values=-math.inf)
+    near = [framed[i : i + size, j : j + size] for i in range(3) for j in range(3)]
+    peaks = np.argwhere(np.isfinite(value) & (value >= np.max(near, axis=0)))
+    return np.concatenate([np.empty(0), *(_stencils(GRID[peak] + AROUND) for peak in peaks)])
+
+
 @pandas_udf(DOUBLES)
 def _peaks(blocks: pd.Series, n: pd.Series, d: pd.Series) -> pd.Series:
-    """First points of a search from each peak of the likelihood over the grid; none where it is nowhere finite."""
-    out = []
-    for parts, count, order in zip(blocks, n, d):
-        value = _likelihood(parts, _grid_points(), count, order)[0].reshape(len(GRID), len(GRID))
-        framed = np.pad(value, 1, constant_values=-math.inf)
-        size = len(GRID)
-        near = [framed[i : i + size, j : j + size] for i in range(3) for j in range(3)]
-        peaks = np.argwhere(np.isfinite(value) & (value >= np.max(near, axis=0)))
-        out.append(np.concatenate([np.empty(0), *(_stencils(GRID[peak] + AROUND) for peak in peaks)]))
-    return pd.Series(out)
+    return pd.Series([_first_points(*series) for series in zip(blocks, n, d)])
 
 
 def _grid_points() -> np.ndarray:
@@ -167,45 +168,60 @@ MODEL = StructType([
 ])
 
 
-@pandas_udf(MODEL)
-def _advance(blocks: pd.Series, points: pd.Series, n: pd.Series, d: pd.Series, stepped: pd.Series) -> pd.DataFrame:
-    """Take each search to the best of its points, and choose the next ones.
+def _next_points(parts: list[np.ndarray], flat: np.ndarray, n: int, d: int, after_step: bool) -> tuple:
+    """Take each search to the best of its points, and choose the next ones: a row of ``MODEL``.
 
     A search ends when steps gain nothing.  It is given up when it meets a better one, ends below one, or is
     further below one than ``HOPE`` times what it gained last.
     """
-    rows = []
-    for parts, flat, count, order, after_step in zip(blocks, points, n, d, stepped):
-        tried = np.asarray(flat).reshape(-1, len(AROUND), len(STENCIL), 2)
-        value, mean, variance = (x.reshape(tried.shape[:-1]) for x in _likelihood(parts, tried.reshape(-1, 2), count, order))
-        reached = np.where(np.isfinite(value).all(axis=2), value[:, :, 0], -math.inf)
-        going, lead = [], None
-        for search in np.argsort(-reached.max(axis=1), kind="stable"):
-            best = int(np.argmax(reached[search]))
-            centre = tried[search, best, 0]
-            if not np.isfinite(reached[search, best]) or any(np.hypot(*(centre - other)) < 0.01 for other, _ in going):
-                continue
-            mid, right, left, up, down, both, neither = value[search, best]
-            slope = np.array([right - left, up - down]) / (2 * REACH)
-            cross = (both + neither + 2 * mid - right - left - up - down) / 2
-            curve = np.array([[right + left - 2 * mid, cross], [cross, up + down - 2 * mid]]) / REACH**2
-            steps, promised = _steps(slope, curve)
-            gained = mid - reached[search, 0] if after_step else math.inf
-            ended = min(promised, gained) < TOLERANCE
-            if lead is None:
-                spread = [None, None]
-                if np.linalg.det(curve) > 0 > curve[0, 0]:
-                    spread = np.sqrt(np.diag(np.linalg.inv(-curve))) / np.cosh(centre) ** 2
-                lead = (*centre, mean[search, best, 0], variance[search, best, 0], mid, *spread)
-                lead_ended = ended
-            elif ended or mid + HOPE * gained < lead[4]:
-                continue
-            going.append((centre, _stencils(centre + steps)))
+    tried = np.asarray(flat).reshape(-1, len(AROUND), len(STENCIL), 2)
+    value, mean, variance = (x.reshape(tried.shape[:-1]) for x in _likelihood(parts, tried.reshape(-1, 2), n, d))
+    reached = np.where(np.isfinite(value).all(axis=2), value[:, :, 0], -math.inf)
+    going, lead = [], None
+    for search in np.argsort(-reached.max(axis=1), kind="stable"):
+        best = int(np.argmax(reached[search]))
+        centre = tried[search, best, 0]
+        if not np.isfinite(reached[search, best]) or any(np.hypot(*(centre - other)) < 0.01 for other, _ in going):
+            continue
+        mid, right, left, up, down, both, neither = value[search, best]
+        slope = np.array([right - left, up - down]) / (2 * REACH)
+        cross = (both + neither + 2 * mid - right - left - up - down) / 2
+        curve = np.array([[right + left - 2 * mid, cross], [cross, up + down - 2 * mid]]) / REACH**2
+        steps, promised = _steps(slope, curve)
+        gained = mid - reached[search, 0] if after_step else math.inf
+        ended = min(promised, gained) < TOLERANCE
         if lead is None:
-            rows.append((True, None, *[None] * 7))
-        else:
-            rows.append((lead_ended and len(going) == 1, np.concatenate([p for _, p in going]), *lead))
-    return pd.DataFrame(rows, columns=MODEL.names)
+            spread = [None, None]
+            if np.linalg.det(curve) > 0 > curve[0, 0]:
+                spread = np.sqrt(np.diag(np.linalg.inv(-curve))) / np.cosh(centre) ** 2
+            lead = (*centre, mean[search, best, 0], variance[search, best, 0], mid, *spread)
+            lead_ended = ended
+        elif ended or mid + HOPE * gained < lead[4]:
+            continue
+        going.append((centre, _stencils(centre + steps)))
+    if lead is None:
+        return True, None, *[None] * 7
+    return lead_ended and len(going) == 1, np.concatenate([p for _, p in going]), *lead
+
+
+@pandas_udf(MODEL)
+def _advance(blocks: pd.Series, points: pd.Series, n: pd.Series, d: pd.Series, stepped: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_next_points(*series) for series in zip(blocks, points, n, d, stepped)], columns=MODEL.names)
+
+
+def _search(values: np.ndarray, n: int, d: int) -> tuple:
+    """The whole search for a series of one block."""
+    points = _first_points([_sums(values, 0, _grid_points())], n, d)
+    for turn in range(PASSES if len(points) else 0):
+        done, points, *model = _next_points([_sums(values, 0, points)], points, n, d, turn > 0)
+        if done:
+            return True, None, *model
+    return True, None, *[None] * 7
+
+
+@pandas_udf(MODEL)
+def _search_alone(w: pd.Series, n: pd.Series, d: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_search(*series) for series in zip(w, n, d)], columns=MODEL.names)
 
 
 def _evaluated(blocks: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
@@ -226,7 +242,7 @@ def arima_fit(blocks: DataFrame, keys: list[str]) -> DataFrame:
     total = F.sum(F.aggregate("y", F.lit(0.0), lambda s, v: s + v))
     about = blocks.groupBy(*keys).agg(
         F.first("d").alias("d"), F.first("n").alias("n"), (total / F.first("n")).alias("level"),
-        (F.min(F.array_min("y")) < F.max(F.array_max("y"))).alias("varies"),
+        (F.min(F.array_min("y")) < F.max(F.array_max("y"))).alias("varies"), F.count("start").alias("parts"),
     ).withColumn("level", F.when(F.col("d") == 0, F.col("level")).otherwise(F.lit(0.0))).checkpoint()
     centred = blocks.join(about.select(*keys, "level"), keys)
     values = centred.select(*keys, "start", F.transform("y", lambda v: v - F.col("level")).alias("w")).checkpoint()
@@ -234,9 +250,10 @@ def arima_fit(blocks: DataFrame, keys: list[str]) -> DataFrame:
 
     finite = ~F.isnan("level") & (F.abs("level") < float("inf"))
     usable = about.where(F.col("varies") & finite & (F.col("n") >= 5))
-    grid = usable.select(*keys, "n", "d", F.array(*[F.lit(float(x)) for x in _grid_points().reshape(-1)]).alias("points"))
+    alone = values.join(usable.where("parts = 1").select(*keys, "n", "d"), keys).select(*keys, _search_alone("w", "n", "d").alias("m"))
+    finished = [alone.select(*keys, "m.*").drop("done", "points").checkpoint()]
+    grid = usable.where("parts > 1").select(*keys, "n", "d", F.array(*[F.lit(float(x)) for x in _grid_points().reshape(-1)]).alias("points"))
     state = _evaluated(values, grid, keys).select(*keys, "n", "d", _peaks("blocks", "n", "d").alias("points")).where(F.size("points") > 0)
-    finished = []
     for turn in range(PASSES):
         step = _advance("blocks", "points", "n", "d", F.lit(turn > 0))
         moved = _evaluated(values, state, keys).select(*keys, "n", "d", step.alias("m")).select(*keys, "n", "d", "m.*").checkpoint()
