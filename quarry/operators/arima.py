@@ -224,9 +224,14 @@ def _search_alone(w: pd.Series, n: pd.Series, d: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_search(*series) for series in zip(w, n, d)], columns=MODEL.names)
 
 
+def _dealt_out(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """``blocks`` over as many tasks as a shuffle has: few bytes make much work here, so tasks must not be merged by size."""
+    return blocks.repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "start")
+
+
 def _evaluated(blocks: DataFrame, state: DataFrame, keys: list[str]) -> DataFrame:
     """``state`` with the sums of each series' blocks, in order, for its points."""
-    sums = blocks.join(state, keys).withColumn("sums", _block_sums("w", "start", "points"))
+    sums = _dealt_out(blocks.join(state, keys), keys).withColumn("sums", _block_sums("w", "start", "points"))
     ordered = F.transform(F.array_sort(F.collect_list(F.struct("start", "sums"))), lambda b: b["sums"])
     return sums.groupBy(*keys).agg(*(F.first(c).alias(c) for c in state.columns if c not in keys), ordered.alias("blocks"))
 
@@ -250,7 +255,7 @@ def arima_fit(blocks: DataFrame, keys: list[str]) -> DataFrame:
 
     finite = ~F.isnan("level") & (F.abs("level") < float("inf"))
     usable = about.where(F.col("varies") & finite & (F.col("n") >= 5))
-    alone = values.join(usable.where("parts = 1").select(*keys, "n", "d"), keys).select(*keys, _search_alone("w", "n", "d").alias("m"))
+    alone = _dealt_out(values.join(usable.where("parts = 1").select(*keys, "n", "d"), keys), keys).select(*keys, _search_alone("w", "n", "d").alias("m"))
     finished = [alone.select(*keys, "m.*").drop("done", "points").checkpoint()]
     grid = usable.where("parts > 1").select(*keys, "n", "d", F.array(*[F.lit(float(x)) for x in _grid_points().reshape(-1)]).alias("points"))
     state = _evaluated(values, grid, keys).select(*keys, "n", "d", _peaks("blocks", "n", "d").alias("points")).where(F.size("points") > 0)
