@@ -158,15 +158,15 @@ def cross_validate_discriminants(spark: SparkSession, root: str, folds: int = 5)
 
     One grouped aggregate gives raw moment sums per (fold, label); every
     fold's scaler and class moments follow by subtraction, so the 15 models
-    need no further pass.  A second pass scores each row with its own fold's
-    three models.
+    need no further pass.  The models are a small table by fold, and a second
+    pass joins it to the rows and scores each with its own fold's three models.
     """
     rows = complete(encoded(screenings(spark, root)), [*MEASUREMENTS, LABEL])
     levels = labels_of(spark, root)
     dealt = stratified_folds(rows, "screening_id", LABEL, folds, SPLIT_SEED).cache()
     p = len(MEASUREMENTS)
     sums = {(r["fold"], r[LABEL]): classify.unpack_sums(r, p) for r in classify.sums_by(dealt, MEASUREMENTS, ["fold", LABEL])}
-    preds = {"lda": None, "shrinkage_lda": None, "qda": None}
+    fitted = []
     for f in range(folds):
         train = {lvl: [np.zeros(1), np.zeros(p), np.zeros((p, p))] for lvl in levels}
         for (fold, lvl), (n, s, q) in sums.items():
@@ -188,13 +188,11 @@ def cross_validate_discriminants(spark: SparkSession, root: str, folds: int = 5)
             means.append((mean - mu) / sd)
             covs.append(cov / np.outer(sd, sd))
         m = classify.ClassMoments(levels, np.array(ns), np.array(means), np.array(covs))
-        z = [(F.col(c) - F.lit(float(mu[i]))) / F.lit(float(sd[i])) for i, c in enumerate(MEASUREMENTS)]
         for name, scores in (("lda", classify.lda_scores(m)), ("shrinkage_lda", classify.lda_scores(m, 0.5)), ("qda", classify.qda_scores(m))):
-            pc = classify.predict_column(scores, z)
-            preds[name] = F.when(F.col("fold") == f, pc) if preds[name] is None else preds[name].when(F.col("fold") == f, pc)
-    acc = dealt.groupBy("fold").agg(*[F.avg((preds[n] == F.col(LABEL)).cast("double")).alias(n) for n in preds])
-    per = acc.select(F.col("fold").cast("int").alias("fold"), F.explode(F.array(
-        *[F.struct(F.lit(n).alias("model"), F.col(n).alias("accuracy")) for n in preds])).alias("r")).select("r.model", "fold", "r.accuracy")
+            fitted.append((f, name, classify.score_rows(scores, mu, sd)))
+    models = spark.createDataFrame(fitted, "fold int, model string, classes array<struct<const:double,lin:array<double>,quad:array<double>,at:int,label:string>>")
+    right = classify.best_of("classes", [F.col(c) for c in MEASUREMENTS]) == F.col(LABEL)
+    per = dealt.join(models, "fold").groupBy("model", "fold").agg(F.avg(right.cast("double")).alias("accuracy"))
     per = per.withColumn("spread", F.lit(None).cast("double")).cache()
     summary = per.groupBy("model").agg(F.avg("accuracy").alias("accuracy"), (2 * F.stddev_pop("accuracy")).alias("spread"))
     return per.unionByName(summary.select("model", F.lit(-1).alias("fold"), "accuracy", "spread"))
