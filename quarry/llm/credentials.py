@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,8 +77,24 @@ def _shape_spans(text: str) -> list[tuple]:
     return found
 
 
-def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
-    """Every assignment as (target name, spans of the literals that make up its value).
+def _literals(value: tuple) -> list[tuple[int, int]]:
+    """Spans of the literals in a value, which is () or a pair of what comes before and the last part.
+
+    Parts are spans or values of constants, shared and not copied, so sums of sums stay small; each span is listed once.
+    """
+    found, seen, left = {}, set(), [value]
+    while left:
+        part = left.pop()
+        if part and isinstance(part[0], int):
+            found[part] = None
+        elif part and id(part) not in seen:
+            seen.add(id(part))
+            left += [part[1], part[0]]
+    return list(found)
+
+
+def _assigned_literals(text: str) -> list[tuple[str, tuple]]:
+    """Every assignment as (target name, value), for :func:`_literals`.
 
     An unquoted value goes on to the next white space, comma or semicolon,
     whatever symbols it has; brackets that were opened before it stay outside.
@@ -84,7 +102,7 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
     are followed through constants and through ``+``.  The quoted key of a
     subscript is a target, and a name stays one when its type follows it.
     """
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, tuple] = {}
     pairs = []
     target, typed, value, before, more = "", "", None, "", False
     key = False  # whether ``before`` was quoted
@@ -106,22 +124,22 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
             more = False
             after = AFTER_CONSTANT.match(text, at) if word in constants else None
             if after and (after[1] is None or after[1] in constants):
-                value = value + constants[word]
+                value = (value, constants[word])
             elif kind == "name" and AFTER_CODE.match(text, at):
-                value = [*value, m.span()]
+                value = (value, m.span())
             else:
                 if m.start() >= stop:
                     stop = VALUE_END.search(text, m.start()).start()
                 end = last = max(stop, at)
                 while end > at and last - end < opened and text[end - 1] in ")]}":
                     end -= 1
-                value = [*value, (m.start(), end)]
+                value = (value, (m.start(), end))
                 inside = end
                 if _name_weight(target):
                     at = end
         elif kind == "set" and before and not waits:
             close()
-            target, typed, value, more, inside = before, "", [], True, 0
+            target, typed, value, more, inside = before, "", (), True, 0
             if word == ":" and (annotation := ANNOTATION.match(text, at)):
                 # In "note: name = value" the supposed type is a target too.
                 typed, at = annotation[1], annotation.end()
@@ -131,7 +149,7 @@ def _assigned_literals(text: str) -> list[tuple[str, list[tuple[int, int]]]]:
         elif value is not None and kind == "plus":
             more = True
         elif waits and kind == "string":
-            value, more = [*value, (m.start() + 1, at - 1)], False
+            value, more = (value, (m.start() + 1, at - 1)), False
         elif kind == "stop":
             close()
             value = None
@@ -165,14 +183,16 @@ def spans_of(text: str | None, threshold: float = 0.6) -> list[dict]:
     text = text or ""
     found = _shape_spans(text)
     if ":" in text or "=" in text:
-        covered = [(s, e) for s, _, e, _, _ in found]
+        covered = sorted((s, e) for s, _, e, _, _ in found)
+        starts, reach = [s for s, _ in covered], [-1, *accumulate((e for _, e in covered), max)]
         literals = {}
-        for name, parts in _assigned_literals(text):
+        for name, value in _assigned_literals(text):
             if weight := _name_weight(name):
+                parts = _literals(value)
                 score = weight * _randomness("".join(text[a:b] for a, b in parts))
                 for span in parts if score >= threshold else ():
                     literals[span] = max(score, literals.get(span, 0.0))
-        found += [(a, 3, b, a, score) for (a, b), score in literals.items() if not any(s <= a and b <= e for s, e in covered)]
+        found += [(a, 3, b, a, score) for (a, b), score in literals.items() if reach[bisect_right(starts, a)] < b]
     return [{"kind": KINDS[k], "start": s, "end": e, "value_start": v, "score": x} for s, k, e, v, x in sorted(found)]
 
 
