@@ -94,6 +94,8 @@ def _search(window: int):
         rows = pd.DataFrame({c: table[c].to_numpy() for c in ("doc_id", "start", "n")})
         order = np.lexsort((rows["start"], rows["doc_id"]))
         rows = rows.iloc[order]
+        once = ~rows.duplicated(["doc_id", "start"]).to_numpy()  # a repeated row is the same place, not a later one
+        rows, order = rows[once], order[once]
         words = [np.frombuffer(table["words"][int(k)].as_py(), np.uint64) for k in order]
         stop = np.zeros(1, np.uint64)
         values, symbols = np.unique(np.concatenate([x for w in words for x in (w, stop)]), return_inverse=True)
@@ -126,8 +128,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     A word belongs to one if ``window`` consecutive words around it also start
     at an earlier place: in a document of a smaller id, or before in the same
     one.  Words are parted by ASCII white space and compared as they are.  Texts
-    that are null or shorter than a window have none.  Ids are whole numbers,
-    each of one row.
+    that are null or shorter than a window have none.  Ids are whole numbers.
+    Rows of one id are copies of one document: none is earlier than another.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     runs = keep(_all_runs(rows, window, anchor))
@@ -187,7 +189,7 @@ def drop_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", w
     """Every document without the words of its repeated passages: (doc_id, n_words, n_removed, kept).
 
     ``kept`` has the other words, parted by single spaces; it is empty for null
-    texts and where nothing is left.
+    texts and where nothing is left.  A repeated row gets the same result each time.
     """
     found = repeated_passages(docs, doc_id, text, window)
     passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("passages"))

@@ -50,6 +50,16 @@ def test_repeated_passages(docs, texts, monkeypatch, crowded):
     assert {r[0]: tuple(r[1:]) for r in substring.drop_repeated(docs).collect()} == want
 
 
+def test_a_repeated_row_never_removes_the_only_copy(spark):
+    # Made-up texts: the second shares thirty words with the first.
+    first = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, first), (1, first), (2, " ".join(first.split()[10:40] + ["other", "words"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r)[:3] for r in substring.drop_repeated(docs).collect())
+    assert got == [(1, 60, 0), (1, 60, 0), (2, 32, 30)]
+    assert substring.drop_repeated(docs.limit(0)).count() == 0
+
+
 def test_near_duplicate_classes_and_links(docs, texts):
     sets = {k: frozenset(jaccard.shingles(t).tolist()) for k, t in texts.items()}
     first: dict = {}
