@@ -72,8 +72,10 @@ def fit_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", la
     there are no profiles, and every prediction is ``und``.
     """
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    chosen = labelled.select("id", "lang")
+    for keys in (["lang", F.pmod(F.xxhash64("id"), F.lit(64))], ["lang"]):  # in two steps, so that a common language fills no task
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
     sample = labelled.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi").select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +84,7 @@ def fit_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", la
                 grams, counts = gram_counts("\n".join(texts))
                 yield pd.DataFrame({"lang": language, "gram": grams, "n": counts})
 
-    counted = sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = sample.mapInPandas(count, "lang string, gram long, n long").repartition("lang", "gram").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = counted.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))).where(F.col("place") <= size)
     ranked: dict[str, list[int]] = {}
     for row in top.orderBy("lang", "place").collect():  # size rows for each language
