@@ -2,7 +2,8 @@
 
 A template is the wording of a license with markup: ``[[ ... ]]`` is a region
 that may be left out, ``<<n>>`` up to ``n`` words that everyone replaces, such as
-the names of the holders.  Each template is compiled to an automaton over words,
+the names of the holders.  A template that begins with ``id`` ends with a whole
+identifier: ``MIT`` is none within ``MIT-0``.  Each template is compiled to an automaton over words,
 which accepts exactly the texts whose other wording is the license's own.
 Case, punctuation and line breaks don't count.
 """
@@ -10,7 +11,8 @@ Case, punctuation and line breaks don't count.
 from __future__ import annotations
 
 import re
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -77,11 +79,11 @@ TEMPLATES = [
     ("mit", "[[licensed]] [[released]] under the [[terms of the]] mit license"),
     ("apache", "[[licensed]] [[released]] under the [[terms of the]] apache license [[version]] 2 0"),
     ("gpl", "[[licensed]] [[released]] under the [[terms of the]] [[gnu]] general public license"),
-    ("mit", "spdx license identifier mit"),
-    ("apache", "spdx license identifier apache 2 0"),
-    ("gpl", "spdx license identifier gpl <<2>> [[only]] [[or later]]"),
-    ("bsd", "spdx license identifier bsd <<1>> clause"),
-    ("isc", "spdx license identifier isc"),
+    ("mit", "id: spdx license identifier mit"),
+    ("apache", "id: spdx license identifier apache 2 0"),
+    ("gpl", "id: spdx license identifier gpl <<2>> [[only]] [[or later]]"),
+    ("bsd", "id: spdx license identifier bsd <<1>> clause"),
+    ("isc", "id: spdx license identifier isc"),
 ]
 
 _ANY = None
@@ -91,6 +93,8 @@ class Automaton:
     """States are numbered along the template; each has steps by word, by any word, and without one."""
 
     def __init__(self, template: str):
+        self.whole = template.startswith("id: ")
+        template = template.removeprefix("id: ")
         self.step: list[tuple[bytes | None, int]] = []  # word that leads from a state to the next one
         self.skip: list[list[int]] = []  # states that may take a state's place
         opened: list[int] = []
@@ -125,16 +129,17 @@ class Automaton:
                 todo += self.skip[state] if state < self.accepts else []
         return reached
 
-    def match(self, words: list[bytes], at: int) -> bool:
-        """Whether the words from ``at`` begin with a text that the template accepts."""
+    def ends(self, words: list[bytes], at: int) -> Iterator[int]:
+        """Where texts end that begin at ``at`` and that the template accepts, the shortest first."""
         states = self.start
-        while self.accepts not in states:
-            if at == len(words) or not states:
-                return False
+        while states:
+            if self.accepts in states:
+                yield at
+            if at == len(words):
+                break
             word = words[at]
-            states = self._closed({s + 1 for s in states if self.step[s][1] and self.step[s][0] in (_ANY, word)})
+            states = self._closed({s + 1 for s in states if s < self.accepts and self.step[s][1] and self.step[s][0] in (_ANY, word)})
             at += 1
-        return True
 
 
 class LicenseScanner:
@@ -149,6 +154,12 @@ class LicenseScanner:
     def _marks(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
 
+    @staticmethod
+    def _is_whole(data: bytes, end: int) -> bool:
+        """Whether an identifier may end before word ``end``."""
+        last = next(islice(WORD.finditer(data), end - 1, None))
+        return not re.match(rb"[-._][0-9a-z]", data[last.end() : last.end() + 2])
+
     def scan(self, text: str | None) -> tuple:
         data = (text or "").encode("utf-8", "surrogatepass").lower()
         words = WORD.findall(data)
@@ -163,12 +174,14 @@ class LicenseScanner:
                         places.append(np.flatnonzero(found))
                         base.add(label)
         if b"\xe2\x80" in data:
-            words = WORD.findall(TYPOGRAPHIC.sub(b" ", data))
+            data = TYPOGRAPHIC.sub(b" ", data)
+            words = WORD.findall(data)
             ids = self._marks(words)
         if ids.any():
             marked = np.flatnonzero(ids).tolist()
             for label, automaton in self.templates:
-                if label not in full and any(words[at] in automaton.first and automaton.match(words, at) for at in marked):
+                ends = (end for at in marked if words[at] in automaton.first for end in automaton.ends(words, at))
+                if label not in full and any(not automaton.whole or self._is_whole(data, end) for end in ends):
                     full.add(label)
         at = np.concatenate(places) if places else None
         first, last = (None, None) if at is None else (int(at.min()), int(at.max()))
