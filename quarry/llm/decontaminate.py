@@ -10,28 +10,25 @@ with the longest of what is left, found by hashes that run along both texts.
 from __future__ import annotations
 
 import re
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.shared import keep
 from quarry.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 LEAST_TILE = 5
 COVERAGE = 0.5
-#: Characters of benchmark text that are compared, and so sent to the workers, at a time.
-BLOCK_CHARS = 16_000_000
+#: Bits of the filter that every worker gets, whatever the size of the benchmark.
+FILTER_BITS = 1 << 24
 
 _BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
 
 
-def _words(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
-
-
 def _running_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     """Hash of each window of ``length`` ids; sums of powers, shifted to a common exponent by doubling."""
     out, span, total = np.zeros(len(ids) - length + 1, np.uint64), 1, 0
@@ -71,89 +68,120 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> list[tu
     return tiles
 
 
-class Benchmark:
-    """Items as sequences of word ids, with the places of every run of ``least`` words."""
-
-    def __init__(self, items: list[tuple], least: int, coverage: float):
-        self.least, self.coverage = least, coverage
-        words = [_words(text) for _, text in items]
-        self.ids = {w: k for k, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
-        kept = [(item, np.array([self.ids[w] for w in ws], np.int64)) for (item, _), ws in zip(items, words) if len(ws) >= least]
-        self.items = kept
-        runs = [_running_hashes(ids, least) for _, ids in kept]
-        hashes = np.concatenate([*runs, np.empty(0, np.uint64)])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.item_of = np.repeat(np.arange(len(kept)), [len(r) for r in runs])[order]
-        self.place = np.concatenate([*(np.arange(len(r)) for r in runs), np.empty(0, np.int64)])[order]
-
-    def hits(self, text: str | None) -> list[dict]:
-        words = _words(text)
-        if len(words) < self.least or not len(self.hashes):
-            return []
-        ids = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
-        known = np.concatenate(([0], np.cumsum(ids >= 0)))
-        windows = np.flatnonzero(known[self.least :] - known[: -self.least] == self.least)
-        if not len(windows):
-            return []
-        own = np.unique(_running_hashes(ids, self.least)[windows])
-        low, high = np.searchsorted(self.hashes, own, "left"), np.searchsorted(self.hashes, own, "right")
-        shared = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low) + np.arange((high - low).sum())
-        found = []
-        for k in np.unique(self.item_of[shared]).tolist():
-            item, pattern = self.items[k]
-            covered = np.zeros(len(pattern) + 1, np.int64)  # no tiling covers more than the shared runs do
-            places = self.place[shared[self.item_of[shared] == k]]
-            np.add.at(covered, places, 1)
-            np.add.at(covered, places + self.least, -1)
-            if (np.cumsum(covered)[:-1] > 0).sum() >= self.coverage * len(pattern):
-                tiles = tile(ids, pattern, self.least)
-                share = sum(n for *_, n in tiles) / len(pattern)
-                if share >= self.coverage:
-                    found.append({"item_id": item, "coverage": share, "tiles": len(tiles), "longest": max(n for *_, n in tiles)})
-        return found
-
-
-def _blocks(benchmark: DataFrame, item_id: str, text: str, block_chars: int) -> list[list[tuple]]:
-    """The items in blocks of about ``block_chars`` characters, each fetched on its own."""
-    items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).where("text is not null")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = -(-total // block_chars)
-    return [[tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == k).collect()] for k in range(count)]
-
-
-def benchmark_hits(text: Column, benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text",
-                   least: int = LEAST_TILE, coverage: float = COVERAGE, block_chars: int = BLOCK_CHARS) -> Column:
-    """Array of the benchmark items that each whole text holds: (item_id, coverage, tiles, longest).
+class _Codes(dict):
+    """A number for each word, the same in every process."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        code = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
+        return code
+
+
+_CODES = _Codes()
+
+
+def _word_codes(text: str | None) -> np.ndarray:
+    words = WORD.findall((text or "").lower())
+    return np.fromiter(map(_CODES.__getitem__, words), np.int64, len(words))
+
+
+def _runs(codes: np.ndarray, least: int) -> np.ndarray:
+    return _running_hashes(codes, least).view(np.int64) if len(codes) >= least else np.empty(0, np.int64)
+
+
+def _bits(runs: DataFrame) -> np.ndarray:
+    """A filter of fixed size for ``run``: where its bit isn't set, a run is in no item."""
+    place = F.col("run").bitwiseAND(FILTER_BITS - 1)
+    words = runs.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def _shared_parts(codes: np.ndarray, bits: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a text under runs that pass the filter, parted by -1, and these runs."""
+    runs = _runs(codes, least)
+    place = runs & FILTER_BITS - 1
+    at = np.flatnonzero(bits[place >> 6] >> (place & 63) & 1)
+    edges = np.zeros(len(codes) + 1, np.int64)
+    edges[at] += 1
+    edges[at + least] -= 1
+    under = np.flatnonzero(np.cumsum(edges)[:-1])
+    gaps = np.flatnonzero(np.diff(under) > 1) + 1
+    return np.insert(codes[under], gaps, -1), np.unique(runs[at])
+
+
+def _compare(text: np.ndarray, item: np.ndarray, least: int, coverage: float) -> tuple[float, int, int] | None:
+    """Coverage, tiles and the longest of them, where a text covers enough of an item."""
+    covered = np.zeros(len(item) + 1, np.int64)  # no tiling covers more than the shared runs do
+    places = np.flatnonzero(np.isin(_runs(item, least), _runs(text, least)))
+    covered[places] += 1
+    covered[places + least] -= 1
+    if (np.cumsum(covered)[:-1] > 0).sum() < coverage * len(item):
+        return None
+    tiles = tile(text, item, least)
+    share = sum(n for *_, n in tiles) / len(item)
+    return (share, len(tiles), max(n for *_, n in tiles)) if share >= coverage else None
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, carry: list[str], text: str = "text", item_id: str = "item_id",
+                   item_text: str = "text", least: int = LEAST_TILE, coverage: float = COVERAGE) -> DataFrame:
+    """The benchmark items that each whole text holds: (``carry`` columns of ``docs``, item_id, coverage, tiles, longest).
 
     ``coverage`` is the share of an item's words under tiles of at least
     ``least`` words.  Case and punctuation don't count.  Items of fewer words,
     null ones and an empty benchmark match nothing; null and empty texts hold
-    nothing.  Repeated items are reported each time.
+    nothing.  Repeated documents and items are reported each time.
+
+    Texts are read once, and only the parts that some item may share are kept.  Documents and
+    items then meet by their runs of ``least`` words.  An item is covered only if several of its runs
+    are shared, so its most common ones, as of a phrase that many items begin with, lead to no pair.
     """
-    sc = benchmark.sparkSession.sparkContext
-    kind = f"array<struct<item_id:{benchmark.schema[item_id].dataType.simpleString()},coverage:double,tiles:int,longest:int>>"
+    spark = docs.sparkSession
+
+    @F.pandas_udf("codes array<long>, runs array<long>")
+    def read_item(texts: pd.Series) -> pd.DataFrame:
+        codes = [_word_codes(t) for t in texts]
+        return pd.DataFrame({"codes": codes, "runs": [_runs(c, least) for c in codes]})
+
+    items = benchmark.select(F.monotonically_increasing_id().alias("item"), F.col(item_id).alias("item_id"), read_item(item_text).alias("i"))
+    items = keep(items.select("item", "item_id", "i.codes", "i.runs").where(F.size("runs") > 0))
+    item_runs = items.select("item", F.size("codes").alias("words"), F.explode("runs").alias("run"))
+    bits = spark.sparkContext.broadcast(_bits(item_runs))
+
+    @F.pandas_udf("parts array<long>, runs array<long>")
+    def read_text(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_shared_parts(_word_codes(t), bits.value, least) for t in texts], columns=["parts", "runs"])
 
-    def against(block: list[tuple]) -> Column:
-        shared = sc.broadcast(Benchmark(block, least, coverage))
+    read = docs.select(F.struct(*carry).alias("carried"), read_text(text).alias("t")).where(F.size("t.runs") > 0)
+    texts = keep(read.select(F.monotonically_increasing_id().alias("row"), "carried", "t.parts", "t.runs"))
 
-        @F.pandas_udf(kind)
-        def find(texts: pd.Series) -> pd.Series:
-            return texts.map(shared.value.hits, na_action=None)
+    common = item_runs.groupBy("run").agg(F.count("run").alias("times"))
+    order = Window.partitionBy("item").orderBy(F.desc("times"), "run")
+    needed = F.ceil(F.col("words") * coverage / least)  # fewer shared runs can't cover enough
+    telling = item_runs.join(common, "run").withColumn("place", F.row_number().over(order)).where(F.col("place") >= needed)
+    pairs = texts.select("row", F.explode("runs").alias("run")).join(telling.select("item", "run"), "run").select("row", "item").distinct()
 
-        return find(text)
+    @F.pandas_udf("coverage double, tiles int, longest int")
+    def compare(parts: pd.Series, codes: pd.Series) -> pd.DataFrame:
+        found = [_compare(a, b, least, coverage) or (None, None, None) for a, b in zip(parts, codes)]
+        return pd.DataFrame(found, columns=["coverage", "tiles", "longest"]).astype({"coverage": float, "tiles": "Int32", "longest": "Int32"})
 
-    found = [against(block) for block in _blocks(benchmark, item_id, item_text, block_chars)]
-    return F.concat(*found) if found else F.array().cast(kind)
+    met = pairs.join(texts.select("row", "carried", "parts"), "row").join(items.select("item", "item_id", "codes"), "item")
+    return met.select("carried", "item_id", compare("parts", "codes").alias("c")).where("c.tiles is not null").select("carried.*", "item_id", "c.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``docs`` that hold no benchmark item; their columns stay as they are."""
-    return docs.where(F.size(benchmark_hits(docs[text], benchmark)) == 0)
+    # Equal texts hold the same items, so texts are told by their hashes, whatever ids they have.
+    hashes = lambda t: [F.xxhash64(F.lit(seed), t) for seed in (1, 2)]
+    a, b = hashes(docs[text])
+    leaked = keep(benchmark_hits(docs.select(a.alias("a"), b.alias("b"), docs[text].alias("text")), benchmark, ["a", "b"]).select("a", "b").distinct())
+    return docs.join(leaked.select(F.col("a").alias("_leaked_a"), F.col("b").alias("_leaked_b")), (a == F.col("_leaked_a")) & (b == F.col("_leaked_b")), "left_anti")
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is there."""
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
-    hits = benchmark_hits(F.col("text"), read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    return docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+    return benchmark_hits(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]), ["doc_id"])
