@@ -45,6 +45,12 @@ def _running_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _longest(free: np.ndarray) -> int:
+    """Length of the longest stretch of true values."""
+    edges = np.flatnonzero(np.diff(free.astype(np.int8), prepend=0, append=0))
+    return int((edges[1::2] - edges[::2]).max(initial=0))
+
+
 def tile(text: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> list[tuple[int, int, int]]:
     """Greedy tiling of two word sequences: (start in text, start in item, length), longest first.
 
@@ -52,7 +58,7 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> list[tu
     the first in the item, then in the text, is taken.
     """
     text, item = text.copy(), item.copy()
-    tiles, length = [], min(len(text), len(item))
+    tiles, length = [], min(_longest(text >= 0), _longest(item >= 0))
     while length >= least:
         ours, theirs = _running_hashes(item, length), _running_hashes(text, length)
         places: dict[int, list[int]] = {}
@@ -64,7 +70,7 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> list[tu
                     tiles.append((j, i, length))
                     text[j : j + length], item[i : i + length] = -1, -2
                     break
-        length -= 1
+        length = min(length - 1, _longest(item >= 0))
     return tiles
 
 
@@ -104,6 +110,8 @@ def _shared_parts(codes: np.ndarray, bits: np.ndarray, least: int) -> tuple[np.n
     runs = _runs(codes, least)
     place = runs & FILTER_BITS - 1
     at = np.flatnonzero(bits[place >> 6] >> (place & 63) & 1)
+    if not len(at):
+        return at, at
     edges = np.zeros(len(codes) + 1, np.int64)
     edges[at] += 1
     edges[at + least] -= 1
@@ -118,9 +126,10 @@ def _compare(text: np.ndarray, item: np.ndarray, least: int, coverage: float) ->
     places = np.flatnonzero(np.isin(_runs(item, least), _runs(text, least)))
     covered[places] += 1
     covered[places + least] -= 1
-    if (np.cumsum(covered)[:-1] > 0).sum() < coverage * len(item):
+    shared = np.cumsum(covered)[:-1] > 0
+    if shared.sum() < coverage * len(item):
         return None
-    tiles = tile(text, item, least)
+    tiles = tile(text, np.where(shared, item, -2), least)
     share = sum(n for *_, n in tiles) / len(item)
     return (share, len(tiles), max(n for *_, n in tiles)) if share >= coverage else None
 
@@ -169,6 +178,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, carry: list[str], text
         return pd.DataFrame(found, columns=["coverage", "tiles", "longest"]).astype({"coverage": float, "tiles": "Int32", "longest": "Int32"})
 
     met = pairs.join(texts.select("row", "carried", "parts"), "row").join(items.select("item", "item_id", "codes"), "item")
+    # Few bytes make much work here, so tasks must not be merged by size.
+    met = met.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "row", "item")
     return met.select("carried", "item_id", compare("parts", "codes").alias("c")).where("c.tiles is not null").select("carried.*", "item_id", "c.*")
 
 
