@@ -78,7 +78,7 @@ class _Codes(dict):
     """A number for each word, the same in every process."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 50_000:  # every worker process keeps this for good
             self.clear()
         code = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) >> 1
         return code
