@@ -10,9 +10,11 @@ with the longest of what is left, found by hashes that run along both texts.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -159,12 +161,17 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, carry: list[str], text
     item_runs = items.select("item", F.size("codes").alias("words"), F.explode("runs").alias("run"))
     bits = spark.sparkContext.broadcast(_bits(item_runs))
 
-    @F.pandas_udf("parts array<long>, runs array<long>")
-    def read_text(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_shared_parts(_word_codes(t), bits.value, least) for t in texts], columns=["parts", "runs"])
-
-    read = docs.select(F.struct(*carry).alias("carried"), read_text(text).alias("t")).where(F.size("t.runs") > 0)
-    texts = keep(read.select(F.monotonically_increasing_id().alias("row"), "carried", "t.parts", "t.runs"))
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_shared_parts(_word_codes(t.as_py()), bits.value, least) for t in batch.column(1)]
+            some = [k for k, (_, runs) in enumerate(found) if len(runs)]
+            lists = [pa.array([found[k][n] for k in some], pa.list_(pa.int64())) for n in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(some, pa.int64())), *lists], names=["carried", "parts", "runs"])
+            pa.default_memory_pool().release_unused()  # the process goes on to other tasks
+
+    given = docs.select(F.struct(*carry).alias("carried"), F.col(text))
+    read = given.mapInArrow(read_texts, f"carried {given.schema['carried'].dataType.simpleString()}, parts array<long>, runs array<long>")
+    texts = keep(read.withColumn("row", F.monotonically_increasing_id()))
 
     common = item_runs.groupBy("run").agg(F.count("run").alias("times"))
     order = Window.partitionBy("item").orderBy(F.desc("times"), "run")
