@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
+from quarry.operators.ordering import global_index, rank_within
 from quarry.operators.windows import difference, moving_average, series_index, series_lengths, sliding, weighted_sum
 
 
@@ -177,6 +178,34 @@ def drift_forecast(series: DataFrame, keys: list[str], steps: int = 30, z: float
     return out.select(*keys, F.col("tau").cast("int").alias("tau"), mean.alias("mean"), (mean - half).alias("lower"), (mean + half).alias("upper"))
 
 
+def episodes(series: DataFrame, keys: list[str], within: Column, value: str = "y", time: str = "measured_at") -> DataFrame:
+    """Unbroken spells of points that meet ``within``: (keys..., episode, started_at, ended_at, points, peak, ongoing).
+
+    ``series`` numbers its points from ``t`` = 1, and only a point that fails the condition ends a spell.
+    Spells are numbered in order; the last one is ongoing if it holds the last point.  Points of a spell
+    are those whose number grows as fast as their place among all that meet the condition, so no
+    series is walked by a single task.
+    """
+    length = series.groupBy(*keys).agg(F.max("t").alias("n"))
+    met = global_index(series.where(within), [*keys, "t"], "_place")
+    spells = met.groupBy(*keys, (F.col("t") - F.col("_place")).alias("_spell")).agg(
+        F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count(F.lit(1)).alias("points"), F.max(value).alias("peak"), F.max("t").alias("_end")
+    )
+    numbered = rank_within(spells, keys, ["_end"], "_rank").join(length, keys)
+    return numbered.select(*keys, (F.col("_rank") + 1).alias("episode"), "started_at", "ended_at", "points", "peak", (F.col("_end") == F.col("n")).alias("ongoing"))
+
+
+def forecast_errors(actual: DataFrame, forecast: DataFrame, keys: list[str], step: str, prefix: str) -> DataFrame:
+    """How far forecasts were off: mean absolute and squared error, and the share of values within their interval.
+
+    ``actual`` has (keys..., ``step``, y) and ``forecast`` (keys..., ``step``, mean, lower, upper).
+    """
+    off = F.col("mean") - F.col("y")
+    inside = F.col("y").between(F.col("lower"), F.col("upper")).cast("double")
+    measures = {"mae": F.avg(F.abs(off)), "mse": F.avg(off * off), "coverage": F.avg(inside)}
+    return actual.join(forecast, [*keys, step]).groupBy(*keys).agg(*[m.alias(f"{prefix}_{name}") for name, m in measures.items()])
+
+
 def monthly_counts(events: DataFrame, entities: DataFrame, key: str, date: str) -> DataFrame:
     """Events of each entity in each month, 0 where there were none: (key, month, t, y).
 

@@ -107,6 +107,16 @@ def correlation_study(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def disease_marker_strength(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each measurement marks each disease: its correlation with having it, over all screenings."""
+    marked = stats.group_markers(screenings(spark, root, [LABEL, *BODY]), BODY, LABEL)
+    r2 = F.col("r") ** 2
+    return marked.where(F.col(LABEL) != HEALTHY).select(
+        F.col(LABEL).alias("disease"), "measurement", "n", "r", r2.alias("r_squared"),
+        F.when(r2.isNotNull(), stats.practical_value_label(r2)).alias("practical_value"),
+    )
+
+
 def screening_averages_by_sex(spark: SparkSession, root: str) -> DataFrame:
     """Mean measurements per sex value (NULL its own group)."""
     return screenings(spark, root, ["sex", *MEASUREMENTS]).groupBy("sex").agg(
@@ -331,3 +341,16 @@ g AS (SELECT l, l2, count(*) AS k, avg(date_diff('day', d, d2)) AS days,
              avg(sqrt((a2 - a) ** 2 + (b2 - b) ** 2 + (c2 - c) ** 2 + (e2 - e) ** 2)) AS distance FROM n WHERE i2 IS NOT NULL GROUP BY 1, 2)
 SELECT l AS from_label, l2 AS to_label, k AS steps, k / sum(k) OVER (PARTITION BY l) AS share, days AS mean_days, distance AS mean_distance FROM g
 """
+
+DISEASE_MARKER_STRENGTH_SQL = """
+WITH l AS (UNPIVOT (SELECT target_disease, CAST(age AS DOUBLE) AS age, CAST(bmi AS DOUBLE) AS bmi, CAST(blood_glucose AS DOUBLE) AS blood_glucose,
+                           CAST(systolic_bp AS DOUBLE) AS systolic_bp, CAST(cholesterol AS DOUBLE) AS cholesterol FROM screenings)
+           ON age, bmi, blood_glucose, systolic_bp, cholesterol INTO NAME measurement VALUE x),
+d AS (SELECT DISTINCT target_disease AS disease FROM screenings WHERE target_disease <> 'Здоровий'),
+r AS (SELECT disease, measurement, count(*) AS n, CASE WHEN min(x) < max(x) AND count(DISTINCT target_disease = disease) = 2
+                                                  THEN corr(x, (target_disease = disease)::INT) END AS r
+      FROM d CROSS JOIN l GROUP BY ALL)
+SELECT *, r * r AS r_squared, CASE WHEN r * r >= 0.5 THEN 'high' WHEN r * r >= 0.25 THEN 'moderate' WHEN r * r >= 0.1 THEN 'weak'
+                                   WHEN r IS NOT NULL THEN 'negligible' END AS practical_value
+FROM r
+"""

@@ -22,6 +22,8 @@ from quarry.sources.tables import read_table
 KEYS = ["device_id", "metric"]
 CLEAN_TABLE = "readings_clean"
 QUARANTINE_TABLE = "readings_quarantine"
+# Values above these are high; the same limits add risk points to a screening.
+ALERT_LIMITS = {"glucose": 6.5, "systolic": 135.0}
 
 
 def readings_once(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +129,13 @@ def approx_reading_quantiles(spark: SparkSession, root: str, accuracy: int = 10_
     )
 
 
+def reading_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken spell of high glucose or high systolic pressure on a monitor."""
+    watched = readings_once(spark, root).where(F.col("metric").isin(*ALERT_LIMITS))
+    limit = F.coalesce(*[F.when(F.col("metric") == m, F.lit(v)) for m, v in ALERT_LIMITS.items()])
+    return ts.episodes(series_from(watched), KEYS, F.col("y") > limit)
+
+
 # ------------------------------------------------------------ per-series models
 
 
@@ -188,6 +197,25 @@ def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _forecasts(*_fitted(_series(spark, root)))
 
 
+def series_forecast_backtest(spark: SparkSession, root: str, held_out: int = 10) -> DataFrame:
+    """How well both kinds of forecast would have met the last points of each series, and which did better.
+
+    Order and model are chosen from the points before them alone.  Series need 12 of those and finite values.
+    """
+    checkpoint_dir(spark)
+    series = _series(spark, root)
+    length = series.groupBy(*KEYS).agg((F.max("t") - held_out).alias("train_n"), F.max(F.abs("y")).alias("_top"))
+    length = length.where((F.col("train_n") >= 12) & (F.col("_top") < float("inf"))).drop("_top")
+    series = series.join(length, KEYS).checkpoint()
+    train = series.where("t <= train_n").select(*KEYS, "t", "y")
+    actual = series.where("t > train_n").select(*KEYS, "train_n", (F.col("t") - F.col("train_n")).cast("int").alias("h"), "y")
+    drift = ts.drift_forecast(train, KEYS, held_out).withColumnRenamed("tau", "h")
+    fitted = _forecasts(*_fitted(train))
+    errors = ts.forecast_errors(actual, drift, KEYS, "h", "drift").join(ts.forecast_errors(actual, fitted, KEYS, "h", "arima"), KEYS, "left")
+    best = F.when(F.col("arima_mse") < F.col("drift_mse"), "arima").otherwise("drift").alias("best")
+    return length.join(errors, KEYS).select(*KEYS, "train_n", *[f"{way}_{m}" for way in ("drift", "arima") for m in ("mae", "mse", "coverage")], best)
+
+
 JOB_TABLES = {
     "series": "readings_series_table",
     "tests": "readings_adf",
@@ -333,3 +361,12 @@ se AS (SELECT device_id, metric, phase, pm - avg(pm) OVER (PARTITION BY device_i
 SELECT tr.device_id, tr.metric, CAST(tr.t AS BIGINT) AS t, tr.y, tr.trend, se.seasonal, tr.y - tr.trend - se.seasonal AS resid
 FROM tr LEFT JOIN se ON se.device_id = tr.device_id AND se.metric = tr.metric AND se.phase = tr.phase
 """
+
+READING_ALERT_EPISODES_SQL = _SERIES_CTE.replace("value AS y,", "value AS y, measured_at,") + """,
+h AS (SELECT *, max(t) OVER (PARTITION BY device_id, metric) AS n, y > CASE metric WHEN 'glucose' THEN 6.5 ELSE 135 END AS high
+      FROM s WHERE metric IN ('glucose', 'systolic')),
+g AS (SELECT *, count(*) FILTER (WHERE NOT high) OVER (PARTITION BY device_id, metric ORDER BY t) AS spell FROM h)
+SELECT device_id, metric, row_number() OVER (PARTITION BY device_id, metric ORDER BY spell) AS episode, min(measured_at) AS started_at,
+       max(measured_at) AS ended_at, count(*) AS points, max(y) AS peak, max(t) = max(n) AS ongoing
+FROM g WHERE high GROUP BY device_id, metric, spell
+"""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarry.functions.columns import band, fold_text
 from quarry.operators.relational import top_k
 from quarry.operators.timeseries import drift_forecast, monthly_counts
+from quarry.plans.cohort import LABEL, risk_points, screenings
 from quarry.session import checkpoint_dir
 from quarry.sources.files import read_exchange, write_exchange
 from quarry.sources.stored import Constraint, check_constraints, new_location, replace_table, reset_table, store
@@ -202,6 +203,54 @@ def disease_caseload_forecast(spark: SparkSession, root: str, steps: int = 10) -
     return past.unionByName(future).join(diseases, "disease_id").select("disease_id", "disease_name", "month", "is_forecast", "cases", "lower", "upper")
 
 
+def disease_comorbidity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of diseases that patients have both of: how many, how far above chance, and which came first.
+
+    A patient has a disease from the earliest day it was registered on.  ``lift`` is 1 where two
+    diseases meet as often as if they had nothing to do with each other.
+    """
+    diseases = read_table(spark, root, "diseases", ["disease_id", "name"])
+    cases = read_table(spark, root, "cases", ["patient_id", "disease_id", "registration_date"])
+    # Copies change neither the diseases of a patient nor their first days, so they need no step of their own.
+    since = cases.groupBy("patient_id", "disease_id").agg(F.min("registration_date").alias("since"))
+    since = since.join(diseases.select("disease_id"), "disease_id", "left_semi")
+    # At most one entry for each disease there is.  The pairs of a disease with itself count who has it.
+    held = since.groupBy("patient_id").agg(F.sort_array(F.collect_list(F.struct("disease_id", "since"))).alias("held"))
+    pairs = held.select("held", F.posexplode("held").alias("i", "a")).select("i", "a", F.posexplode("held").alias("j", "b")).where("i <= j")
+    checkpoint_dir(spark)
+    counts = pairs.groupBy(F.col("a.disease_id").alias("disease_a"), F.col("b.disease_id").alias("disease_b")).agg(
+        F.count(F.lit(1)).alias("patients_both"), F.count_if(F.col("a.since") < F.col("b.since")).alias("a_first"),
+        F.count_if(F.col("b.since") < F.col("a.since")).alias("b_first"), F.count_if(F.col("j") == 0).alias("patients"),
+    ).checkpoint()
+    patients = F.lit(counts.agg(F.sum("patients")).first()[0]).cast("double")
+    each = counts.where("disease_a = disease_b").select(F.col("disease_a").alias("disease_id"), F.col("patients_both").alias("patients")).join(diseases, "disease_id")
+    out = counts.drop("patients").where("disease_a < disease_b")
+    for side in "ab":
+        out = out.join(each.toDF(f"disease_{side}", f"patients_{side}", f"name_{side}"), f"disease_{side}")
+    lift = F.col("patients_both") * patients / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    return out.select("disease_a", "disease_b", "name_a", "name_b", "patients_a", "patients_b", "patients_both", lift.alias("lift"), "a_first", "b_first")
+
+
+def patient_registry_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One line for each registered patient: their cases, screenings and follow-ups.
+
+    Every table is brought to one row a patient before it is joined, so none multiplies another's counts.
+    """
+    cases = cases_once(spark, root, ["case_id", "patient_id", "disease_id", "registration_date"])
+    cases = cases.groupBy("patient_id", "disease_id").agg(F.count("case_id").alias("n"), F.max("registration_date").alias("last"))
+    cases = cases.groupBy("patient_id").agg(F.sum("n").alias("cases"), F.count("disease_id").alias("diseases"), F.max("last").alias("last_case"))
+    newest = F.max_by(F.struct(F.col(LABEL).alias("last_label"), risk_points().alias("last_score")), F.struct("screened_on", "screening_id"))
+    seen = screenings(spark, root).groupBy("patient_id").agg(F.count(F.lit(1)).alias("screenings"), newest.alias("newest"))
+    followed = read_table(spark, root, "followups", ["patient_id", "event"]).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("followups"), F.count_if("event").alias("events")
+    )
+    out = read_table(spark, root, "patients", ["patient_id"])
+    for part in (cases, seen, followed):
+        out = out.join(part, "patient_id", "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("cases", "diseases", "screenings", "followups", "events")}
+    return out.select("patient_id", counts["cases"], counts["diseases"], "last_case", counts["screenings"], "newest.*", counts["followups"], counts["events"])
+
+
 def cases_by_facility_month(spark: SparkSession, root: str) -> DataFrame:
     """Cases per facility (case and surrounding spaces folded) and month."""
     cases = cases_once(spark, root, ["case_id", "medical_facility", "registration_date"])
@@ -277,3 +326,31 @@ UNION ALL
 SELECT disease_id, disease_name, CAST(last + to_months(CAST(tau AS INTEGER)) AS DATE), true, level + tau * drift,
        level + tau * drift - 1.96 * sigma * sqrt(tau), level + tau * drift + 1.96 * sigma * sqrt(tau) FROM a CROSS JOIN range(1, 11) r(tau)
 """
+
+DISEASE_COMORBIDITY_SQL = """
+WITH h AS (SELECT patient_id, disease_id, name, min(registration_date) AS since FROM cases JOIN diseases USING (disease_id) GROUP BY ALL),
+e AS (SELECT disease_id, count(*) AS patients FROM h GROUP BY 1),
+n AS (SELECT count(DISTINCT patient_id) AS everyone FROM h)
+SELECT a.disease_id AS disease_a, b.disease_id AS disease_b, a.name AS name_a, b.name AS name_b,
+       ea.patients AS patients_a, eb.patients AS patients_b, count(*) AS patients_both,
+       count(*) * everyone / (ea.patients * eb.patients) AS lift,
+       count(*) FILTER (WHERE a.since < b.since) AS a_first, count(*) FILTER (WHERE b.since < a.since) AS b_first
+FROM h a JOIN h b ON a.patient_id = b.patient_id AND a.disease_id < b.disease_id
+JOIN e ea ON ea.disease_id = a.disease_id JOIN e eb ON eb.disease_id = b.disease_id CROSS JOIN n
+GROUP BY a.disease_id, b.disease_id, a.name, b.name, ea.patients, eb.patients, everyone
+"""
+
+PATIENT_REGISTRY_PROFILE_SQL = """
+SELECT patient_id, (SELECT count(DISTINCT case_id) FROM cases c WHERE c.patient_id = p.patient_id) AS cases,
+       (SELECT count(DISTINCT disease_id) FROM cases c WHERE c.patient_id = p.patient_id) AS diseases,
+       (SELECT max(registration_date) FROM cases c WHERE c.patient_id = p.patient_id) AS last_case,
+       (SELECT count(*) FROM screenings s WHERE s.patient_id = p.patient_id) AS screenings, l.last_label, l.last_score,
+       (SELECT count(*) FROM followups f WHERE f.patient_id = p.patient_id) AS followups,
+       (SELECT count(*) FROM followups f WHERE f.patient_id = p.patient_id AND event) AS events
+FROM patients p LEFT JOIN (
+  SELECT DISTINCT ON (patient_id) patient_id, target_disease AS last_label,
+         2 * coalesce(blood_glucose > 6.5, false)::INT + 2 * coalesce(bmi > 30, false)::INT + coalesce(age > 50, false)::INT
+         + 2 * coalesce(systolic_bp > 135, false)::INT + 2 * coalesce(cholesterol > 240, false)::INT
+         + 2 * coalesce(smoking_status = 'Так', false)::INT AS last_score
+  FROM screenings ORDER BY patient_id, screened_on DESC, screening_id DESC) l USING (patient_id)
+"""
