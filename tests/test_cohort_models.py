@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.distributions import ks_two_sided_p
 from quarry.operators import ordering, relational, sampling, stats, survival
+from quarry.operators.forest import fit_forest
 from quarry.plans import cohort_models as models
 from quarry.plans.cohort import BODY, MEASUREMENTS
 
@@ -67,6 +68,18 @@ def test_forest_reports_agree(spark, small):
     assert right / matrix.iloc[:, 2].sum() > 0.6 and len(matrix) == 16 and len(report) >= 4
 
 
+def test_forest_depends_on_rows_alone(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 3)).round(2)
+    rows = spark.createDataFrame([(i, *map(float, v), int(v[0] > 0) + int(v[0] > 0 and v[1] > 0.5)) for i, v in enumerate(x)], "id long, a double, b double, c double, y int")
+    found = []
+    for parts in (1, 7):
+        forest = fit_forest(rows.repartition(parts), "id", ["a", "b", "c"], "y", 3, trees=8, max_depth=5)
+        found.append((forest.importances.tolist(), [r["p"] for r in rows.select("id", forest.predict().alias("p")).orderBy("id").collect()]))
+    assert found[0] == found[1] and found[0][0][0] > found[0][0][1] > found[0][0][2] > 0
+    assert np.mean(np.array(found[0][1]) == [r["y"] for r in rows.orderBy("id").collect()]) > 0.95
+
+
 def test_principal_components_match_numpy(spark, small, body):
     got = models.pca_measurements(spark, small).toPandas().set_index("screening_id").loc[body.index]
     values = np.sort(np.linalg.eigvalsh(np.cov(body.T)))[::-1]
