@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import ks_two_sided_p
-from quarry.operators import ordering, relational, sampling, stats, survival
+from quarry.operators import cluster, ordering, relational, sampling, stats, survival
 from quarry.operators.forest import fit_forest
 from quarry.plans import cohort_models as models
 from quarry.plans.cohort import BODY, MEASUREMENTS
@@ -80,6 +80,20 @@ def test_forest_depends_on_rows_alone(spark):
     assert np.mean(np.array(found[0][1]) == [r["y"] for r in rows.orderBy("id").collect()]) > 0.95
 
 
+def test_refinement_reads_all_rows_only_now_and_then(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(3000, 2))
+    rows = spark.createDataFrame(x.tolist(), "a double, b double").cache()
+    step, whole = cluster.assign_step, []
+    monkeypatch.setattr(cluster, "assign_step", lambda *args: whole.append(1) or step(*args))
+    centres = want = x[:3]
+    steps = 0
+    while steps == 0 or not np.allclose(want, centres, rtol=0, atol=1e-9):
+        centres, steps = want, steps + 1
+        near = ((x[:, None] - centres) ** 2).sum(-1).argmin(1)
+        want = np.array([x[near == k].mean(axis=0) for k in range(3)])
+    assert np.allclose(cluster.lloyd_refine(rows, ["a", "b"], x[:3]), want, atol=1e-9) and len(whole) < steps / 2
+
+
 def test_principal_components_match_numpy(spark, small, body):
     got = models.pca_measurements(spark, small).toPandas().set_index("screening_id").loc[body.index]
     values = np.sort(np.linalg.eigvalsh(np.cov(body.T)))[::-1]
