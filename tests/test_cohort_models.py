@@ -122,6 +122,19 @@ def test_more_clusters_never_cost_more(spark, small, body):
     assert cost[0] == pytest.approx((body.to_numpy() ** 2).sum()) and all(b <= 1.01 * a for a, b in zip(cost, cost[1:]))
 
 
+def test_runs_that_advance_together_end_as_alone(spark, small, monkeypatch):
+    x = np.random.default_rng(6).normal(size=(2000, 2))
+    rows = spark.createDataFrame(x.tolist(), "a double, b double").cache()
+    starts = [cluster.kmeans_fit(rows, ["a", "b"], k, 42, max_iter=0)[0] for k in (2, 5)]
+    for k, (centres, cost) in zip((2, 5), cluster.kmeans_together(rows, ["a", "b"], starts)):
+        alone, same = cluster.kmeans_fit(rows, ["a", "b"], k, 42)
+        assert cost == pytest.approx(same) and np.allclose(centres, alone)
+    passes, step = [], cluster._steps_together
+    monkeypatch.setattr(cluster, "_steps_together", lambda *args: passes.append(1) or step(*args))
+    models.elbow_curve(spark, small, max_k=3, runs=2)
+    assert 0 < len(passes) <= 200
+
+
 def test_segments_are_set_apart(spark, small):
     got = models.segment_separation(spark, small).first()
     assert 0 < got["silhouette_squared"] < 1 and got["davies_bouldin"] > 0
