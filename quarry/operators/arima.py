@@ -3,9 +3,12 @@
 Run over one block of a series, the filter's innovations are an affine function
 of the prediction it starts from.  So a block needs no word from the one before
 it: it returns a few sums for each pair of parameters tried, and these chain
-together into the likelihood of the whole series.  Every pass tries a number of
-steps for all series at once, and series leave the search as they converge.  A
-series of one block has all its passes in one go, by the task that holds it.
+together into the likelihood of the whole series.  Blocks are cut into tiles in
+the same way, and the tiles of many series advance side by side.
+
+Every pass tries a number of steps for all series at once, and series leave the
+search as they converge.  Series of one block have all their passes in one go, by
+the task that holds them.
 
 Parameters are searched as inverse hyperbolic tangents.  All of the stationary
 and invertible region is open to them, up to its very edge.
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -40,188 +44,273 @@ EDGE = 300.0
 TOLERANCE = 1e-5
 HOPE = 50
 PASSES = 60
+#: Consecutive values that the filter takes one by one, and how many such tiles it runs over at once.
+TILE = 128
+TOGETHER = 4096
 
 DOUBLES = ArrayType(DoubleType())
 
 
-def _spread(ar: np.ndarray, ma: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """D(t), where D(t + 1) / D(t) is the variance of innovation t over that of the noise."""
+def _spread(ar: np.ndarray, ma: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """D(t) and D(t + 1) - D(t), where D(t + 1) / D(t) is the variance of innovation t over that of the noise."""
     small = np.exp(-2 * np.abs(ma))
     with np.errstate(divide="ignore"):
         log_r = np.maximum(2 * (np.log1p(-small) - np.log1p(small)), -700.0)
     # sinh(ar + ma)^2 / cosh(ma)^2, written so that large arguments don't overflow.
     excess = np.exp(2 * (np.logaddexp(ar + ma, -ar - ma) - np.logaddexp(ma, -ma))) * np.tanh(ar + ma) ** 2
-    return 1 + excess * np.expm1(np.multiply.outer(t, log_r)) / np.expm1(log_r)
+    return 1 + excess * np.expm1(t * log_r) / np.expm1(log_r), excess * np.exp(t * log_r)
 
 
-def _recur(c: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Solve a(t+1) = c(t) a(t) + b(t) from a(0) = 0; also the product of all c before each t.
+def _join(first: np.ndarray, then: np.ndarray, guess: np.ndarray | tuple = (0.0, 0.0)) -> np.ndarray:
+    """Nine sums over two stretches of a series from those over each; ``guess`` is what the latter assumed as first predictions.
 
-    ``c`` is (times, columns), ``b`` (channels, times, columns).  The times are cut into tiles that
-    advance side by side, and are then joined.
+    With v the innovations of the values, u those of a series of ones and q the weight of the first prediction in
+    either, these are: the weight of the first prediction in the next one, the next predictions of both, and the sums
+    of vv, vu, uu, vq, uq and qq, each over its variance.
     """
-    times, columns = c.shape
-    width = math.isqrt(times - 1) + 1
-    tiles = -(-times // width)
-    fill = tiles * width - times
-    c = np.concatenate([c, np.ones((fill, columns))]).reshape(tiles, width, columns)
-    b = np.concatenate([b, np.zeros((len(b), fill, columns))], axis=1).reshape(len(b), tiles, width, columns)
-    a = np.zeros((len(b), tiles, width + 1, columns))
-    product = np.ones((tiles, width + 1, columns))
-    for j in range(width):
-        a[:, :, j + 1] = c[:, j] * a[:, :, j] + b[:, :, j]
-        product[:, j + 1] = c[:, j] * product[:, j]
-    for i in range(1, tiles):
-        a[:, i] += product[i] * a[:, i - 1, -1:]
-        product[i] *= product[i - 1, -1]
-    a = np.concatenate([a[:, :, :-1].reshape(len(b), -1, columns)[:, :times], a[:, -1, -1:]], axis=1)
-    product = np.concatenate([product[:, :-1].reshape(-1, columns)[:times], product[-1, -1:]])
-    return a, product
-
-
-def _filter(w: np.ndarray, start: int, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Predictions of a block and of a block of ones, the weight of the first prediction, and innovation variances."""
-    spread = _spread(ar, ma, np.arange(start, start + len(w) + 1, dtype=float))
-    variance = spread[1:] / spread[:-1]
-    gain = np.tanh(ma) / variance
-    predicted, weight = _recur(-gain, (np.tanh(ar) + gain) * np.stack([w, np.ones_like(w)])[:, :, None])
-    return predicted, weight, variance
-
-
-def _sums(values: np.ndarray, begin: int, points: np.ndarray) -> np.ndarray:
-    """Nine sums over a block for each pair of parameters; see ``_chain``."""
-    predicted, weight, variance = _filter(values, begin, *np.asarray(points).reshape(-1, 2).T)
-    v, ones, carried = values[:, None] - predicted[0, :-1], 1 - predicted[1, :-1], weight[:-1]
-    scaled = [x / variance for x in (v, ones, carried)]
-    pairs = [(v, 0), (v, 1), (ones, 1), (v, 2), (ones, 2), (carried, 2)]
-    return np.concatenate([weight[-1], *predicted[:, -1], *(np.einsum("tk,tk->k", x, scaled[i]) for x, i in pairs)])
+    weight, end_v, end_u, vv, vu, uu, vq, uq, qq = then
+    carried, a, b = first[0], first[1] - guess[0], first[2] - guess[1]
+    return np.stack([
+        weight * carried, weight * a + end_v, weight * b + end_u,
+        first[3] + vv - 2 * a * vq + a * a * qq, first[4] + vu - a * uq - b * vq + a * b * qq, first[5] + uu - 2 * b * uq + b * b * qq,
+        first[6] + carried * (vq - a * qq), first[7] + carried * (uq - b * qq), first[8] + carried**2 * qq])
+
+
+class _Tiles:
+    """Blocks of many series, each cut into tiles of up to ``TILE`` values."""
+
+    def __init__(self, blocks: list[np.ndarray], start: np.ndarray):
+        sizes = np.array([len(w) for w in blocks])
+        self.count = -(-sizes // TILE)
+        self.first = self.count.cumsum() - self.count
+        block = np.repeat(np.arange(len(sizes)), self.count)
+        number = np.arange(len(block)) - self.first[block]
+        self.start = start[block] + number * TILE
+        self.length = np.minimum(sizes[block] - number * TILE, TILE)
+        self.later = number > 0
+        padded = np.zeros((len(block), TILE))
+        padded[np.arange(TILE) < self.length[:, None]] = np.concatenate(blocks)
+        self.before = np.where(self.later, np.roll(padded[:, -1], 1), 0.0)
+        self.values = np.ascontiguousarray(padded.T)
+
+    def sums(self, block: np.ndarray, ar: np.ndarray, ma: np.ndarray, ones: bool = True) -> np.ndarray:
+        """The nine sums of ``_join`` over the given blocks, each with its own parameters; without ``ones``, those of u are 0."""
+        ends = self.count[block].cumsum()
+        out, begin = np.empty((9, len(block))), 0
+        while begin < len(block):
+            end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + TOGETHER)))
+            out[:, begin:end] = self._side_by_side(block[begin:end], ar[begin:end], ma[begin:end], ones)
+            begin = end
+        return out
+
+    def _side_by_side(self, block: np.ndarray, ar: np.ndarray, ma: np.ndarray, ones: bool) -> np.ndarray:
+        count = self.count[block]
+        first = count.cumsum() - count
+        of = np.repeat(np.arange(len(block)), count)
+        tile = self.first[block][of] + np.arange(len(of)) - first[of]
+        order = np.argsort(-self.length[tile], kind="stable")  # those still running are always the first ones
+        of, tile = of[order], tile[order]
+        running = np.searchsorted(-self.length[tile], -np.arange(self.length[tile[0]]))
+        phi, theta = np.tanh(ar)[of], np.tanh(ma)[of]
+        level, rise = _spread(ar[of], ma[of], self.start[tile])
+        excess = rise / level
+        excess[excess < 1e-30] = 0.0
+        # A tile's first prediction is guessed from the value before it, so that little is left to correct.
+        guess = np.stack([phi * self.before[tile], phi * self.later[tile] * ones])
+        sums = np.zeros((9, len(tile)))
+        sums[0], sums[1:3] = 1.0, guess
+        for w, k in zip(self.values, running):
+            carried, a, b, vv, vu, uu, vq, uq, qq = sums[:, :k]
+            x, near, far, more = w.take(tile[:k]), theta[:k], phi[:k], excess[:k]
+            share = 1 / (1 + more)
+            v, q = x - a, carried * share
+            scaled = v * share
+            vv += v * scaled
+            vq += v * q
+            qq += carried * q
+            np.add(near * scaled, far * x, out=a)
+            if ones:
+                u = 1 - b
+                scaled = u * share
+                vu += v * scaled
+                uu += u * scaled
+                uq += u * q
+                np.add(near * scaled, far, out=b)
+            np.multiply(-near, q, out=carried)
+            more *= near * near * share
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        total = sums[:, back[first]]
+        for number in range(1, count.max()):
+            longer = np.flatnonzero(count > number)
+            at = back[first[longer] + number]
+            total[:, longer] = _join(total[:, longer], sums[:, at], guess[:, at])
+        return total
 
 
 @pandas_udf(DOUBLES)
 def _block_sums(w: pd.Series, start: pd.Series, points: pd.Series) -> pd.Series:
-    return pd.Series([_sums(*block) for block in zip(w, start, points)])
+    """Nine rows of sums over each block, a column for each of its pairs of parameters."""
+    if not len(w):
+        return pd.Series([], dtype=object)
+    tried = [len(p) // 2 for p in points]
+    sums = _Tiles(list(w), start.to_numpy()).sums(np.repeat(np.arange(len(w)), tried), *np.concatenate(list(points)).reshape(-1, 2).T)
+    return pd.Series([part.ravel() for part in np.split(sums, np.cumsum(tried)[:-1], axis=1)])
 
 
-def _chain(blocks: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sums over a whole series of v^2, v u and u^2, each over its variance, and the predictions that blocks start from.
+def _chain(blocks: list[np.ndarray]) -> list[np.ndarray]:
+    """The nine sums over the first block of a series, the first two, and so on."""
+    return list(accumulate((np.asarray(flat).reshape(9, -1) for flat in blocks), _join))
 
-    v are the innovations of the values and u those of a series of ones, from which the mean follows.
-    """
-    a, b = np.zeros(2), None
-    starts = []
-    total = 0.0
-    for flat in blocks:
-        weight, end_v, end_u, vv, vu, uu, vq, uq, qq = np.asarray(flat).reshape(9, -1)
-        a, b = (np.zeros_like(weight), np.zeros_like(weight)) if b is None else (a, b)
-        starts.append(a)
-        total = total + np.stack([vv - 2 * a * vq + a * a * qq, vu - a * uq - b * vq + a * b * qq, uu - 2 * b * uq + b * b * qq])
-        a, b = weight * a + end_v, weight * b + end_u
-    return total, [*starts, a]
-
-
-def _likelihood(blocks: list[np.ndarray], points: np.ndarray, n: int, d: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _likelihood(sums: np.ndarray, ar: np.ndarray, ma: np.ndarray, n: np.ndarray | int, d: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log-likelihood, mean and noise variance for each pair of parameters; the latter two are the best for the pair."""
-    (vv, vu, uu), _ = _chain(blocks)
+    vv, vu, uu = sums[3:6]
     mean = vu / uu if d == 0 else np.zeros_like(vv)
     variance = (vv - mean * vu) / n
     with np.errstate(divide="ignore", invalid="ignore"):
-        value = -0.5 * n * (np.log(2 * math.pi * variance) + 1) - 0.5 * np.log(_spread(*points.T, np.array([float(n)]))[0])
+        value = -0.5 * n * (np.log(2 * math.pi * variance) + 1) - 0.5 * np.log(_spread(ar, ma, n)[0])
     return np.where(np.isfinite(value), value, -math.inf), mean, variance
 
 
-def _stencils(centres: np.ndarray) -> np.ndarray:
-    return (np.clip(centres, -EDGE, EDGE)[:, None] + STENCIL).reshape(-1)
-
+def _grid_points() -> np.ndarray:
+    return np.stack(np.meshgrid(GRID, GRID, indexing="ij"), axis=-1).reshape(-1, 2)
 
-def _first_points(parts: list[np.ndarray], n: int, d: int) -> np.ndarray:
-    """First points of a search from each peak of the likelihood over the grid; none where it is nowhere finite."""
-    size = len(GRID)
-    value = _likelihood(parts, _grid_points(), n, d)[0].reshape(size, size)
-    framed = np.pad(value, 1, constant_values=-math.inf)
-    near = [framed[i : i + size, j : j + size] for i in range(3) for j in range(3)]
-    peaks = np.argwhere(np.isfinite(value) & (value >= np.max(near, axis=0)))
-    return np.concatenate([np.empty(0), *(_stencils(GRID[peak] + AROUND) for peak in peaks)])
 
+def _first_points(value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A search from each peak of each series' likelihood over the grid: its series and first points.
 
-@pandas_udf(DOUBLES)
-def _peaks(blocks: pd.Series, n: pd.Series, d: pd.Series) -> pd.Series:
-    return pd.Series([_first_points(*series) for series in zip(blocks, n, d)])
+    Where one term undoes the other the likelihood is equal but for rounding, so that a peak may have many points.
+    """
+    size = len(GRID)
+    value = value.reshape(-1, size, size)
+    framed = np.pad(value, [(0, 0), (1, 1), (1, 1)], constant_values=-math.inf)
+    near = [framed[:, i : i + size, j : j + size] for i in range(3) for j in range(3)]
+    series, *peak = np.nonzero(np.isfinite(value) & (value >= np.max(near, axis=0) - TOLERANCE))
+    return series, GRID[np.stack(peak, axis=-1)][:, None] + AROUND
 
 
-def _grid_points() -> np.ndarray:
-    return np.stack(np.meshgrid(GRID, GRID, indexing="ij"), axis=-1).reshape(-1, 2)
+def _highest(reached: np.ndarray) -> np.ndarray:
+    """Place of the highest value in each row: the first of those that are equal but for rounding."""
+    return (reached >= reached.max(axis=1, keepdims=True) - 1e-3 * TOLERANCE).argmax(axis=1)
 
 
-def _steps(slope: np.ndarray, curve: np.ndarray) -> tuple[np.ndarray, float]:
-    """Steps uphill of various lengths, led by none at all; also the gain that the full step promises."""
+def _steps(slope: np.ndarray, curve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each search steps uphill of various lengths, led by none at all; also the gain that the full step promises."""
     bends, axes = np.linalg.eigh(curve)
-    along = axes.T @ slope
+    along = np.einsum("sji,sj->si", axes, slope)
     steep = np.maximum(np.abs(bends), 1e-9)
-    steps = [axes @ (along / (steep + damp * steep.max())) for damp in DAMPING]
-    steps = [s * min(1.0, LONGEST_STEP / max(float(np.hypot(*s)), 1e-300)) for s in [*steps, 3 * steps[0]]]
-    return np.stack([np.zeros(2), *steps]), float(0.5 * along @ (along / steep))
+    steps = np.stack([np.einsum("sij,sj->si", axes, along / (steep + damp * steep.max(axis=1, keepdims=True))) for damp in DAMPING], axis=1)
+    steps *= np.minimum(1.0, LONGEST_STEP / np.maximum(np.hypot(*steps.T).T, 1e-300))[..., None]
+    far = 3 * steps[:, :1]
+    far *= np.minimum(1.0, LONGEST_STEP / np.maximum(np.hypot(*far.T).T, 1e-300))[..., None]
+    return np.concatenate([np.zeros_like(far), steps, far], axis=1), 0.5 * (along**2 / steep).sum(axis=1)
 
 
-MODEL = StructType([
-    StructField("done", BooleanType()), StructField("points", DOUBLES),
-    *(StructField(name, DoubleType()) for name in ("x_ar", "x_ma", "mean", "sigma2", "llf", "ar1_se", "ma1_se")),
-])
+MODEL = StructType([StructField(name, DoubleType()) for name in ("x_ar", "x_ma", "mean", "sigma2", "llf", "ar1_se", "ma1_se")])
+MOVE = StructType([StructField("done", BooleanType()), StructField("points", DOUBLES), *MODEL.fields])
 
 
-def _next_points(parts: list[np.ndarray], flat: np.ndarray, n: int, d: int, after_step: bool) -> tuple:
-    """Take each search to the best of its points, and choose the next ones: a row of ``MODEL``.
+def _judge(series: np.ndarray, centre: np.ndarray, value: np.ndarray, mean: np.ndarray, variance: np.ndarray, gained: np.ndarray) -> tuple:
+    """What follows from the log-likelihood around the centre of each search, of which a series may have many.
 
     A search ends when steps gain nothing.  It is given up when it meets a better one, ends below one, or is
-    further below one than ``HOPE`` times what it gained last.
+    further below one than ``HOPE`` times what it gained last.  Returns for each series with a search its number,
+    its best model and whether that is final, then for each search that goes on its series and next points.
     """
-    tried = np.asarray(flat).reshape(-1, len(AROUND), len(STENCIL), 2)
-    value, mean, variance = (x.reshape(tried.shape[:-1]) for x in _likelihood(parts, tried.reshape(-1, 2), n, d))
-    reached = np.where(np.isfinite(value).all(axis=2), value[:, :, 0], -math.inf)
-    going, lead = [], None
-    for search in np.argsort(-reached.max(axis=1), kind="stable"):
-        best = int(np.argmax(reached[search]))
-        centre = tried[search, best, 0]
-        if not np.isfinite(reached[search, best]) or any(np.hypot(*(centre - other)) < 0.01 for other, _ in going):
-            continue
-        mid, right, left, up, down, both, neither = value[search, best]
-        slope = np.array([right - left, up - down]) / (2 * REACH)
-        cross = (both + neither + 2 * mid - right - left - up - down) / 2
-        curve = np.array([[right + left - 2 * mid, cross], [cross, up + down - 2 * mid]]) / REACH**2
-        steps, promised = _steps(slope, curve)
-        gained = mid - reached[search, 0] if after_step else math.inf
-        ended = min(promised, gained) < TOLERANCE
-        if lead is None:
-            spread = [None, None]
-            if np.linalg.det(curve) > 0 > curve[0, 0]:
-                spread = np.sqrt(np.diag(np.linalg.inv(-curve))) / np.cosh(centre) ** 2
-            lead = (*centre, mean[search, best, 0], variance[search, best, 0], mid, *spread)
-            lead_ended = ended
-        elif ended or mid + HOPE * gained < lead[4]:
-            continue
-        going.append((centre, _stencils(centre + steps)))
-    if lead is None:
-        return True, None, *[None] * 7
-    return lead_ended and len(going) == 1, np.concatenate([p for _, p in going]), *lead
+    order = np.lexsort((-value[:, 0], series))
+    series, centre, value, mean, variance, gained = (x[order] for x in (series, centre, value, mean, variance, gained))
+    mid, right, left, up, down, both, neither = value.T
+    slope = np.stack([right - left, up - down], axis=1) / (2 * REACH)
+    cross = (both + neither + 2 * mid - right - left - up - down) / 2
+    bend = np.stack([right + left - 2 * mid, up + down - 2 * mid], axis=1) / REACH**2
+    cross = cross / REACH**2
+    steps, promised = _steps(slope, np.stack([bend[:, 0], cross, cross, bend[:, 1]], axis=1).reshape(-1, 2, 2))
+    ended = np.minimum(promised, gained) < TOLERANCE
+
+    leads = np.diff(series, prepend=-1) != 0
+    of = leads.cumsum() - 1
+    met = np.zeros(len(series), dtype=bool)
+    for k in range(1, np.bincount(of).max(initial=0)):
+        met[k:] |= (of[k:] == of[:-k]) & (np.hypot(*(centre[k:] - centre[:-k]).T) < 0.01)
+    going = leads | ~(met | ended | (mid + HOPE * gained < mid[leads][of]))
+    final = ended[leads] & (np.bincount(of, going) == 1)
+
+    det = bend[leads].prod(axis=1) - cross[leads] ** 2
+    peaked = (det > 0) & (bend[leads, 0] < 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = np.where(peaked[:, None], np.sqrt(-bend[leads, ::-1] / det[:, None]) / np.cosh(centre[leads]) ** 2, np.nan)
+    models = np.column_stack([centre, mean, variance, mid])[leads]
+    return series[leads], np.column_stack([models, spread]), final, series[going], (centre[:, None] + steps)[going]
 
 
-@pandas_udf(MODEL)
-def _advance(blocks: pd.Series, points: pd.Series, n: pd.Series, d: pd.Series, stepped: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_next_points(*series) for series in zip(blocks, points, n, d, stepped)], columns=MODEL.names)
+def _search(values: list[np.ndarray], d: int) -> np.ndarray:
+    """All searches of series of one block: a row of ``MODEL`` for each, which is empty where none converges."""
+    tiles, n = _Tiles(values, np.zeros(len(values), dtype=int)), np.array([len(w) for w in values])
 
+    def tried(series: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
+        which, (ar, ma) = np.repeat(series, points.shape[1]), points.reshape(-1, 2).T
+        return [x.reshape(points.shape[:2]) for x in _likelihood(tiles.sums(which, ar, ma, d == 0), ar, ma, n[which], d)]
 
-def _search(values: np.ndarray, n: int, d: int) -> tuple:
-    """The whole search for a series of one block."""
-    points = _first_points([_sums(values, 0, _grid_points())], n, d)
-    for turn in range(PASSES if len(points) else 0):
-        done, points, *model = _next_points([_sums(values, 0, points)], points, n, d, turn > 0)
-        if done:
-            return True, None, *model
-    return True, None, *[None] * 7
+    models, every = np.full((len(values), len(MODEL.names)), np.nan), np.arange(len(values))
+    series, points = _first_points(tried(every, np.broadcast_to(_grid_points(), (len(values), len(GRID) ** 2, 2)))[0])
+    for turn in range(PASSES):
+        if not len(series):
+            break
+        points, row = np.clip(points, -EDGE, EDGE), np.arange(len(series))
+        reached = tried(series, points)[0]
+        while True:  # until the likelihood is finite all around the best points
+            best = _highest(reached)
+            around = tried(series, points[row, best][:, None] + STENCIL)
+            usable = np.isfinite(around[0]).all(axis=1)
+            lost = ~usable & np.isfinite(reached[row, best])
+            if not lost.any():
+                break
+            reached[lost, best[lost]] = -math.inf
+        gained = around[0][:, 0] - reached[:, 0] if turn else np.full(len(series), math.inf)
+        value, mean, variance = around
+        found, model, final, series, points = _judge(*(x[usable] for x in (series, points[row, best], value, mean[:, 0], variance[:, 0], gained)))
+        models[found[final]] = model[final]
+        on = ~np.isin(series, found[final])
+        series, points = series[on], points[on]
+    return models
 
 
 @pandas_udf(MODEL)
-def _search_alone(w: pd.Series, n: pd.Series, d: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_search(*series) for series in zip(w, n, d)], columns=MODEL.names)
+def _search_alone(w: pd.Series, d: pd.Series) -> pd.DataFrame:
+    models = np.full((len(w), len(MODEL.names)), np.nan)
+    for order in d.unique():
+        models[d == order] = _search(list(w[d == order]), order)
+    return pd.DataFrame(models, columns=MODEL.names)
+
+
+def _stencils(points: np.ndarray) -> np.ndarray:
+    return (np.clip(points, -EDGE, EDGE)[..., None, :] + STENCIL).reshape(-1)
+
+
+@pandas_udf(DOUBLES)
+def _peaks(blocks: pd.Series, n: pd.Series, d: pd.Series) -> pd.Series:
+    """First points of all searches of a series; none where the likelihood is nowhere finite."""
+    return pd.Series([_stencils(_first_points(_likelihood(_chain(parts)[-1], *_grid_points().T, *about)[0])[1]) for parts, *about in zip(blocks, n, d)])
+
+
+def _next_points(parts: list[np.ndarray], flat: np.ndarray, n: int, d: int, after_step: bool) -> tuple:
+    """Take each search of a series to the best of its points, and choose the next ones: a row of ``MOVE``."""
+    tried = np.asarray(flat).reshape(-1, len(AROUND), len(STENCIL), 2)
+    value, mean, variance = (x.reshape(tried.shape[:-1]) for x in _likelihood(_chain(parts)[-1], *tried.reshape(-1, 2).T, n, d))
+    reached = np.where(np.isfinite(value).all(axis=2), value[:, :, 0], -math.inf)
+    row = np.flatnonzero(np.isfinite(reached).any(axis=1))
+    if not len(row):
+        return True, None, *[None] * len(MODEL.names)
+    best = _highest(reached[row])
+    gained = reached[row, best] - reached[row, 0] if after_step else np.full(len(row), math.inf)
+    _, (model,), (final,), _, points = _judge(np.zeros(len(row), dtype=int), tried[row, best, 0], value[row, best], mean[row, best, 0], variance[row, best, 0], gained)
+    return bool(final), _stencils(points), *model
+
+
+@pandas_udf(MOVE)
+def _advance(blocks: pd.Series, points: pd.Series, n: pd.Series, d: pd.Series, stepped: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([_next_points(*series) for series in zip(blocks, points, n, d, stepped)], columns=MOVE.names)
 
 
 def _dealt_out(blocks: DataFrame, keys: list[str]) -> DataFrame:
@@ -255,9 +344,11 @@ def arima_fit(blocks: DataFrame, keys: list[str]) -> DataFrame:
 
     finite = ~F.isnan("level") & (F.abs("level") < float("inf"))
     usable = about.where(F.col("varies") & finite & (F.col("n") >= 5))
-    alone = _dealt_out(values.join(usable.where("parts = 1").select(*keys, "n", "d"), keys), keys).select(*keys, _search_alone("w", "n", "d").alias("m"))
-    finished = [alone.select(*keys, "m.*").drop("done", "points").checkpoint()]
-    grid = usable.where("parts > 1").select(*keys, "n", "d", F.array(*[F.lit(float(x)) for x in _grid_points().reshape(-1)]).alias("points"))
+    alone = _dealt_out(values.join(usable.where("parts = 1").select(*keys, "d"), keys), keys).select(*keys, _search_alone("w", "d").alias("m"))
+    finished = [alone.select(*keys, "m.*").checkpoint()]
+    long = usable.where("parts > 1")
+    values = values.join(long.select(*keys), keys).checkpoint()
+    grid = long.select(*keys, "n", "d", F.array(*[F.lit(float(x)) for x in _grid_points().reshape(-1)]).alias("points"))
     state = _evaluated(values, grid, keys).select(*keys, "n", "d", _peaks("blocks", "n", "d").alias("points")).where(F.size("points") > 0)
     for turn in range(PASSES):
         step = _advance("blocks", "points", "n", "d", F.lit(turn > 0))
@@ -281,16 +372,29 @@ def arima_fit(blocks: DataFrame, keys: list[str]) -> DataFrame:
 
 @pandas_udf(DOUBLES)
 def _block_starts(blocks: pd.Series) -> pd.Series:
-    return pd.Series([[float(a[0]) for a in _chain(parts)[1]] for parts in blocks])
+    return pd.Series([[0.0, *(float(sums[1, 0]) for sums in _chain(parts))] for parts in blocks])
 
 
 @pandas_udf(DOUBLES)
 def _innovations(w: pd.Series, start: pd.Series, points: pd.Series, first: pd.Series) -> pd.Series:
-    out = []
-    for values, begin, point, a in zip(w, start, points, first):
-        predicted, weight, _ = _filter(values, begin, *np.asarray(point).reshape(2, 1))
-        out.append(values - predicted[0, :-1, 0] - weight[:-1, 0] * a)
-    return pd.Series(out)
+    """One-step prediction errors of each block, whose first prediction is known; all blocks advance side by side."""
+    if not len(w):
+        return pd.Series([], dtype=object)
+    sizes, flat = np.array([len(values) for values in w]), np.concatenate(list(w))
+    ends = sizes.cumsum()
+    order = np.argsort(-sizes, kind="stable")
+    at, predicted = (ends - sizes)[order], first.to_numpy(dtype=float)[order]
+    ar, ma = np.stack(list(points))[order].T
+    level, rise = _spread(ar, ma, start.to_numpy()[order])
+    excess, phi, theta = rise / level, np.tanh(ar), np.tanh(ma)
+    for k in np.searchsorted(-sizes[order], -np.arange(sizes.max())):
+        x = flat[at[:k]]
+        error, share = x - predicted[:k], theta[:k] / (1 + excess[:k])
+        flat[at[:k]] = error
+        predicted[:k] = phi[:k] * x + share * error
+        excess[:k] *= theta[:k] * share
+        at[:k] += 1
+    return pd.Series(np.split(flat, ends[:-1]))
 
 
 def _filtered(blocks: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -325,8 +429,8 @@ def _ahead(points: pd.Series, n: pd.Series, d: pd.Series, base: pd.Series, predi
     """Forecasts and 1.96 standard errors, for many models side by side."""
     x_ar, x_ma = np.stack(points.to_numpy()).T
     ar, ma = np.tanh(x_ar), np.tanh(x_ma)
-    spread = np.array([_spread(np.array([a]), np.array([m]), np.array([k, k + 1.0]))[:, 0] for a, m, k in zip(x_ar, x_ma, n)])
-    unsure = spread[:, 1] / spread[:, 0] - 1
+    level, rise = _spread(x_ar, x_ma, n.to_numpy())
+    unsure = rise / level
     summed = d.to_numpy() == 1
     power, reached = np.ones(len(n)), np.ones(len(n))
     noise = np.ones(len(n))

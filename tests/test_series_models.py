@@ -107,6 +107,29 @@ def test_models_have_the_highest_likelihood(fitted):
     assert models["overdone"]["ma1"] < -0.95
 
 
+def test_many_series_are_searched_side_by_side(monkeypatch):
+    rng = np.random.default_rng(8)
+    series = [_arma(rng, ar, ma, size) for ar, ma, size in zip(rng.uniform(-0.9, 0.9, 30), rng.uniform(-0.9, 0.9, 30), rng.integers(60, 400, 30))]
+    runs = []
+    filtered = arima._Tiles._side_by_side
+    monkeypatch.setattr(arima._Tiles, "_side_by_side", lambda self, *tried: runs.append(1) or filtered(self, *tried))
+    alone = np.concatenate([arima._search([w], 0) for w in series])
+    single = len(runs)
+    together = arima._search(series, 0)
+    assert np.allclose(together[:, 4], alone[:, 4], atol=1e-4)
+    assert len(runs) - single < single / 3
+
+
+def test_ties_along_a_ridge_lose_no_search():
+    reached = np.array([[2.0, 2.0 + 1e-12, 1.0], [1.0, 2.0, 3.0]])
+    assert arima._highest(reached).tolist() == [0, 2]
+    # Equal likelihood wherever one term undoes the other: each point of the ridge starts a search.
+    size = len(arima.GRID)
+    i = np.arange(size)
+    value = 1e-9 * i - np.abs(i[:, None] + i - size + 1)
+    assert len(arima._first_points(value)[0]) == size
+
+
 def test_residuals_and_forecasts_match_conditional_normals(spark, fitted):
     series, blocks, models, known = fitted
     last = spark.createDataFrame([(k, float(y[-1])) for k, y in series.items()], "k string, last double")
