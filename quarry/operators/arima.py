@@ -22,12 +22,12 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StructField, StructType
 
-from quarry.operators.timeseries import acf
+from quarry.operators.stationarity import lag_sums
 from quarry.session import checkpoint_dir
 
 #: Every pair of these is tried first.  A search starts from each pair that beats its neighbours.
@@ -406,22 +406,29 @@ def _filtered(blocks: DataFrame, models: DataFrame, keys: list[str]) -> tuple[Da
 
 
 def arima_residuals(blocks: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., t, y): one-step prediction errors, numbered from 1."""
+    """(keys..., start, y): blocks of one-step prediction errors, in the places of the values predicted."""
     values, state = _filtered(blocks, models, keys)
     order = F.array_sort(F.collect_list("start"))
     place = values.groupBy(*keys).agg(order.alias("order")).select(*keys, F.posexplode("order").alias("i", "start"))
     known = values.join(place.join(state, keys).select(*keys, "start", "points", F.get("starts", F.col("i")).alias("first")), [*keys, "start"])
-    errors = known.select(*keys, "start", F.posexplode(_innovations("w", "start", "points", "first")).alias("i", "y"))
-    return errors.select(*keys, (F.col("start") + F.col("i") + 1).alias("t"), "y")
+    return known.select(*keys, "start", _innovations("w", "start", "points", "first").alias("y"))
 
 
 def arima_diagnostics(blocks: DataFrame, models: DataFrame, keys: list[str], nlags: int = 20) -> DataFrame:
     """(keys..., n_resid, mse, acf1, max_abs_acf) from the one-step prediction errors of each model."""
     errors = arima_residuals(blocks, models, keys).checkpoint()
-    sizes = errors.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_resid"), F.avg(F.col("y") * F.col("y")).alias("mse"))
-    lags = acf(errors, keys, nlags).where("lag > 0").groupBy(*keys).agg(
-        F.max(F.when(F.col("lag") == 1, F.col("acf"))).alias("acf1"), F.max(F.abs("acf")).alias("max_abs_acf"))
-    return sizes.join(lags, keys, "left")
+    total = lambda term: F.sum(F.aggregate("y", F.lit(0.0), lambda s, v: s + term(v)))
+    n = F.sum(F.size("y")).cast("long")
+    about = errors.groupBy(*keys).agg(n.alias("n_resid"), (total(lambda v: v * v) / n).alias("mse"), (total(lambda v: v) / n).alias("centre"),
+                                      (F.min(F.array_min("y")) < F.max(F.array_max("y"))).alias("varies"))
+    # What precedes a block is a few values for each, so a series' window is small.
+    ends = errors.select(*keys, "start", F.slice("y", F.greatest(F.size("y") - nlags + 1, F.lit(1)), nlags).alias("end"))
+    before = ends.select(*keys, "start", F.lag("end").over(Window.partitionBy(*keys).orderBy("start")).alias("before"))
+    known = errors.join(before, [*keys, "start"]).join(about, keys)
+    products = known.select(*keys, lag_sums("y", F.coalesce("before", F.array().cast(DOUBLES)), "centre", F.lit(nlags - 1)).alias("s"))
+    sums = products.groupBy(*keys).agg(*[F.sum(F.get("s", F.lit(k + 1))).alias(f"s{k}") for k in range(nlags + 1)])
+    acf = [F.when((F.col("n_resid") > k) & F.col("varies") & (F.col("s0") > 0), F.col(f"s{k}") / F.col("s0")) for k in range(1, nlags + 1)]
+    return about.join(sums, keys).select(*keys, "n_resid", "mse", acf[0].alias("acf1"), F.greatest(*[F.abs(r) for r in acf]).alias("max_abs_acf"))
 
 
 @pandas_udf(ArrayType(StructType([StructField("h", IntegerType()), StructField("mean", DoubleType()), StructField("half", DoubleType())])))

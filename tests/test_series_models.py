@@ -154,3 +154,20 @@ def test_residuals_and_forecasts_match_conditional_normals(spark, fitted):
         expected = total @ mean + (series[k][-1] if m["d"] else m["const"])
         half = 1.96 * np.sqrt(np.diag(total @ spread @ total.T) * m["sigma2"])
         assert np.allclose(ahead[k], np.column_stack([expected, half]), rtol=1e-6)
+
+
+def test_residual_correlation_reaches_across_blocks(spark):
+    rng = np.random.default_rng(21)
+    series = {"long": rng.normal(size=130), "short": rng.normal(size=7), "flat": np.full(30, 0.2)}
+    blocks = series_blocks(_frame(spark, series), KEYS, block=25).withColumn("d", F.lit(0))
+    # Without any terms a model's errors are the values themselves, less their mean.
+    plain = spark.createDataFrame([(k, float(y.mean()), None, None) for k, y in series.items()], "k string, const double, x_ar double, x_ma double")
+    errors = arima.arima_residuals(blocks, plain, KEYS).collect()
+    assert sorted((r["k"], r["start"], len(r["y"])) for r in errors if r["k"] == "long") == [("long", s, min(25, 130 - s)) for s in range(0, 130, 25)]
+    found = {r["k"]: r for r in arima.arima_diagnostics(blocks, plain, KEYS).collect()}
+    for k in ("long", "short"):
+        y = series[k] - series[k].mean()
+        acf = [y[lag:] @ y[:-lag] / (y @ y) for lag in range(1, min(20, len(y) - 1) + 1)]
+        assert (found[k]["n_resid"], found[k]["mse"]) == (len(y), pytest.approx(np.mean(y**2)))
+        assert (found[k]["acf1"], found[k]["max_abs_acf"]) == (pytest.approx(acf[0]), pytest.approx(np.max(np.abs(acf))))
+    assert found["flat"]["acf1"] is None and found["flat"]["max_abs_acf"] is None
