@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from quarry.operators.ordering import global_index, rank_within
+from quarry.operators.stationarity import difference_blocks
 from quarry.operators.windows import difference, moving_average, series_index, series_lengths, sliding, weighted_sum
 
 
@@ -167,9 +168,17 @@ def lag_correlation(series: DataFrame, keys: list[str], lag: int = 1) -> DataFra
 
 
 def drift_forecast(series: DataFrame, keys: list[str], steps: int = 30, z: float = 1.96) -> DataFrame:
-    """Random walk with drift: y(n) + tau*drift +- z*sigma*sqrt(tau), drift and sigma from the differences."""
-    diffs = difference(series, keys).groupBy(*keys).agg(F.avg("dy").alias("drift"), F.stddev_samp("dy").alias("sigma"))
-    last = series.groupBy(*keys).agg(F.max_by("y", "t").alias("last"), F.count(F.lit(1)).alias("n"))
+    """Random walk with drift: y(n) + tau*drift +- z*sigma*sqrt(tau), drift and sigma from the differences.
+
+    ``series`` may also be given as the blocks of ``series_blocks``, which need no window.
+    """
+    if "start" in series.columns:
+        moves = difference_blocks(series).select(*keys, F.explode("y").alias("dy"))
+        last = series.groupBy(*keys).agg(F.max_by(F.element_at("y", -1), "start").alias("last"), F.first("n").alias("n"))
+    else:
+        moves = difference(series, keys)
+        last = series.groupBy(*keys).agg(F.max_by("y", "t").alias("last"), F.count(F.lit(1)).alias("n"))
+    diffs = moves.groupBy(*keys).agg(F.avg("dy").alias("drift"), F.stddev_samp("dy").alias("sigma"))
     base = last.join(diffs, keys).where(F.col("n") >= 3)
     tau = F.explode(F.sequence(F.lit(1), F.lit(steps)))
     out = base.select(*keys, "last", "drift", "sigma", tau.alias("tau"))

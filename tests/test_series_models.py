@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import arima
-from quarry.operators.stationarity import adf, difference_blocks, series_blocks
+from quarry.operators import arima, stationarity
+from quarry.operators.stationarity import adf, difference_blocks, hold_out, series_blocks
+from quarry.operators.timeseries import drift_forecast
 
 KEYS = ["k"]
 
@@ -50,6 +52,45 @@ def test_unit_root_test_matches_least_squares(spark):
     assert all(got[k]["tau"] is None and got[k]["p"] is None for k in ("tiny", "one", "flat", "endless"))
 
 
+def test_unit_root_tests_run_side_by_side(monkeypatch):
+    rng = np.random.default_rng(12)
+    series = [rng.normal(size=300).cumsum() if k % 2 else rng.normal(size=300) for k in range(40)]
+    series[7] = np.arange(300.0)  # its equations have no single solution, which must not disturb the others
+    centred = pd.Series([y - y.mean() for y in series])
+    most = pd.Series([18] * 40)
+    sums = stationarity.lag_sums.func(pd.Series(series), pd.Series([[]] * 40), pd.Series([y.mean() for y in series]), most)
+    columns = pd.Series([300] * 40), most, pd.Series([True] * 40), sums, centred.str[:19], centred.str[-19:]
+    runs = []
+    solve = np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda *system: runs.append(1) or solve(*system))
+    alone = pd.concat([stationarity._tests.func(*(c.iloc[k : k + 1] for c in columns)) for k in range(40)])
+    single = len(runs)
+    together = stationarity._tests.func(*columns)
+    others = np.arange(40) != 7
+    assert together["lags"][others].tolist() == alone["lags"][others].tolist()
+    assert np.allclose(together["tau"][others], alone["tau"][others], rtol=1e-9)
+    assert len(runs) - single < single / 3
+
+
+def test_last_points_are_held_out_of_blocks(spark):
+    rng = np.random.default_rng(13)
+    series = {k: rng.normal(size=size).cumsum() for k, size in {"one": 18, "edge": 30, "split": 44, "behind": 53}.items()}
+    blocks = series_blocks(_frame(spark, series), KEYS, block=20)
+    train, actual = hold_out(blocks, KEYS, 10)
+    later, known = {}, {}
+    for r in actual.orderBy("h").collect():
+        later.setdefault(r["k"], []).append((r["h"], r["y"]))
+    for r in train.orderBy("start").collect():
+        assert r["n"] == len(series[r["k"]]) - 10 and r["start"] == len(known.get(r["k"], []))
+        known.setdefault(r["k"], []).extend(r["y"])
+    assert later == {k: list(enumerate(y[-10:], 1)) for k, y in series.items()}
+    assert known == {k: y[:-10].tolist() for k, y in series.items()}
+    by_points = drift_forecast(_frame(spark, {k: y[:-10] for k, y in series.items()}), KEYS, 3).orderBy("k", "tau").collect()
+    by_blocks = drift_forecast(train, KEYS, 3).orderBy("k", "tau").collect()
+    assert [r[:2] for r in by_blocks] == [r[:2] for r in by_points] and len(by_points) == 12
+    assert np.allclose([r[2:] for r in by_blocks], [r[2:] for r in by_points])
+
+
 def _covariance(ar, ma, size):
     """Exact covariance of an ARMA(1, 1) process with unit noise."""
     first = (1 + ar * ma) * (ar + ma) / (1 - ar**2)
