series_pacf: go over the points of a series once for all lags

Symptom: series_pacf wrote 136 MB and read 216 MB of shuffle data for a readings table of 0.04 GB.
Evidence: the products of all lags were computed twice, once for lag 0 alone, and every row was written as one row per lag. The mean of each series took a shuffle of its own, and a long series then went through its windows in one task: 230,494 of 358,310 rows in the largest.
Fix: acf sums all lags of a series side by side in one pass. The join with the means uses rows where the numbering of the series left them, and the windows are dealt out by bucket, so that a long series spreads over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 791 -> 625 s, shuffle 1.45 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 722 -> 235 MB; at 6 GB of input CPU 2706 -> 2117 s, shuffle 8.81 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 1434 -> 604 MB; with hot keys, at 1 GB of input CPU 733 -> 631 s, shuffle 1.45 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 728 -> 235 MB.

@@ -100,14 +100,17 @@ def acf(series: DataFrame, keys: list[str], nlags: int = 20, z: float = 1.96) ->
 
     A constant series has no correlation with itself beyond lag 0: its r is null there.
     """
+    for key in keys:
+        series = series.where(F.col(key).isNotNull())
+    about = series.groupBy(*keys).agg(F.avg("y").alias("ybar"), F.max("t").alias("n"))
+    # Null-safe like the join that numbers a series, so that Spark joins its rows where that one left them.
+    known = series.join(about, [series[k].eqNullSafe(about[k]) for k in keys]).select(series["*"], "ybar", "n")
+    c = F.col("y") - F.col("ybar")
+    lagged = {f"_p{k}": (lambda w, k=k: c * (F.lead("y", k).over(w) - F.col("ybar"))) for k in range(1, nlags + 1)}
     varies = F.min("y") < F.max("y")  # the rounded variance of equal values need not be 0
-    stats = series.groupBy(*keys).agg(F.avg("y").alias("ybar"), F.count(F.lit(1)).alias("n"), varies.alias("varies"))
-    centred = series.join(stats, keys).withColumn("c", F.col("y") - F.col("ybar"))
-    prods = sliding(centred, keys, {"_p": lambda w: F.array(*[F.col("c") * (F.col("c") if k == 0 else F.lead("c", k).over(w)) for k in range(nlags + 1)])}, 0, nlags)
-    exploded = prods.select(*keys, F.posexplode("_p").alias("lag", "prod"))
-    sums = exploded.groupBy(*keys, "lag").agg(F.sum("prod").alias("s"))
-    c0 = sums.where(F.col("lag") == 0).select(*keys, F.col("s").alias("s0"))
-    r = sums.join(c0, keys).join(stats, keys).where(F.col("lag") <= F.col("n") - 1)
+    sums = sliding(known, keys, lagged, 0, nlags).groupBy(*keys).agg(
+        F.first("n").alias("n"), varies.alias("varies"), F.sum(c * c).alias("s0"), *[F.sum(p).alias(p) for p in lagged])
+    r = sums.select(*keys, "n", "varies", "s0", F.posexplode(F.array("s0", *lagged)).alias("lag", "s")).where(F.col("lag") <= F.col("n") - 1)
     r = r.withColumn("acf", F.when(F.col("lag") == 0, F.lit(1.0)).when(F.col("varies") & (F.col("s0") > 0), F.col("s") / F.col("s0")))
     # At most nlags + 1 rows per series: a small window.
     w = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)

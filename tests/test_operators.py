@@ -63,6 +63,19 @@ def test_acf_matches_numpy(spark):
         assert out[k] == pytest.approx(float((c[: len(c) - k] * c[k:]).sum() / (c * c).sum()))
 
 
+def test_acf_goes_over_the_points_once(spark):
+    r = timeseries.acf(_series_frame(spark, {"s": [1.0, 4.0, 2.0, 8.0]}), ["k"], nlags=2)
+    plan = r._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Window [" in line and "lead(" in line for line in plan.splitlines()) == 1
+    assert sum("Join " in line for line in plan.splitlines()) == 1
+
+
+def test_acf_leaves_out_series_without_a_key_and_lags_without_pairs(spark):
+    rows = [("a", "x", 1, 2.0), ("a", "x", 2, 5.0), ("a", None, 1, 1.0), ("a", None, 2, 3.0), (None, "x", 1, 1.0), ("b", "x", 1, 7.0)]
+    out = timeseries.acf(spark.createDataFrame(rows, "k string, m string, t long, y double"), ["k", "m"], nlags=3).collect()
+    assert {(r["k"], r["m"], r["lag"]): r["acf"] for r in out} == {("a", "x", 0): 1.0, ("a", "x", 1): -0.5, ("b", "x", 0): 1.0}
+
+
 def test_savgol_matches_local_quadratic_fit(spark):
     rng = np.random.default_rng(3)
     y = rng.normal(size=12)
