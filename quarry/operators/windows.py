make_stationary: take values and differences from the blocks of a series

Symptom: make_stationary wrote 30 MB and read 37 MB of shuffle data for 180,558 readings in 4 MB of files.
Evidence: after the unit-root tests, which work on blocks, the query went back to single readings. It numbered them again, ran a window for the differences and joined twice over all rows; one long series then filled one task of the join with 115,250 of 179,755 rows.
Fix: the chosen order is joined to the blocks, and the rows of the result come from these. The difference operator now also takes blocks, which need no window.
Effect: at 1 GB of input CPU 777 -> 567 s, shuffle 3.43 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 241 MB; at 6 GB of input CPU 2595 -> 2055 s, shuffle 20.63 -> 13.74 GB, spill 0.45 -> 0.45 GB, read 1.88 -> 1.88 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 512 -> 470 MB; with hot keys, at 1 GB of input CPU 760 -> 540 s, shuffle 3.39 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 238 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import rank_within
+from quarry.operators.stationarity import difference_blocks
 
 BUCKET_ROWS = 50_000
 
@@ -64,7 +65,16 @@ def moving_average(df: DataFrame, keys: list[str], y: str = "y", window: int = 5
 
 
 def difference(df: DataFrame, keys: list[str], y: str = "y", t_col: str = "t") -> DataFrame:
-    """dy = y(t) - y(t-1); the first row of each series has no difference and is dropped."""
+    """dy = y(t) - y(t-1); the first row of each series has no difference and is dropped.
+
+    ``df`` may also be given as the blocks of ``series_blocks``, which need no window.  Then the
+    result has ``dy`` in place of the values.
+    """
+    if "start" in df.columns:
+        steps = difference_blocks(df)
+        kept = [c for c in steps.columns if c not in ("n", "start", "before", "y")]
+        found = steps.select(*kept, "start", F.posexplode("y").alias("_i", "dy"))
+        return found.select(*kept, (F.col("start") + F.col("_i") + 2).alias(t_col), "dy")
     out = sliding(df, keys, {"dy": lambda w: F.col(y) - F.lag(y, 1).over(w)}, 1, 0, t_col)
     return out.where(F.col(t_col) > 1)
 

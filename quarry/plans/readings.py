@@ -172,12 +172,13 @@ def adf_test(spark: SparkSession, root: str) -> DataFrame:
 
 def make_stationary(spark: SparkSession, root: str) -> DataFrame:
     """d = 0 when the ADF test says stationary, else 1; rows of the series (d = 0) or its differences."""
-    series = _series(spark, root)
-    order = difference_order(_blocks(series), KEYS).select(*KEYS, "d", "retest_p")
-    diffs = difference(series, KEYS).select(*KEYS, "t", "dy")
-    joined = series.join(order, KEYS).join(diffs, [*KEYS, "t"], "left")
-    z = F.when(F.col("d") == 1, F.col("dy")).otherwise(F.col("y"))
-    return joined.where((F.col("d") == 0) | (F.col("t") >= 2)).select(*KEYS, "t", "d", z.alias("z"), "retest_p")
+    blocks = _blocks(_series(spark, root))
+    order = difference_order(blocks, KEYS).select(*KEYS, "d", "retest_p").checkpoint()
+    known = blocks.join(order, KEYS)
+    levels = known.where("d = 0").select(*KEYS, "start", "d", "retest_p", F.posexplode("y").alias("i", "z"))
+    levels = levels.select(*KEYS, (F.col("start") + F.col("i") + 1).alias("t"), "d", "z", "retest_p")
+    steps = difference(known.where("d = 1"), KEYS)
+    return levels.union(steps.select(*KEYS, "t", "d", F.col("dy").alias("z"), "retest_p"))
 
 
 def arima_fit(spark: SparkSession, root: str) -> DataFrame:

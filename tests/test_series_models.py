@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quarry.operators import arima, stationarity
 from quarry.operators.stationarity import adf, difference_blocks, hold_out, series_blocks
 from quarry.operators.timeseries import drift_forecast
+from quarry.operators.windows import difference
+from quarry.plans import readings
 
 KEYS = ["k"]
 
@@ -212,3 +214,25 @@ def test_residual_correlation_reaches_across_blocks(spark):
         assert (found[k]["n_resid"], found[k]["mse"]) == (len(y), pytest.approx(np.mean(y**2)))
         assert (found[k]["acf1"], found[k]["max_abs_acf"]) == (pytest.approx(acf[0]), pytest.approx(np.max(np.abs(acf))))
     assert found["flat"]["acf1"] is None and found["flat"]["max_abs_acf"] is None
+
+
+def test_differences_of_blocks_are_those_of_rows(spark):
+    series = _frame(spark, {"long": np.arange(130.0) ** 2, "full": np.sin(np.arange(60.0)), "endless": [1.0, np.inf, np.inf, 2.0], "one": [3.0]})
+    rows = difference(series, KEYS).select("k", "t", F.col("dy").cast("string"))
+    blocks = difference(series_blocks(series, KEYS, block=60), KEYS).select("k", "t", F.col("dy").cast("string"))
+    assert sorted(map(tuple, blocks.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_stationary_series_of_odd_readings_without_windows_over_rows(spark, tmp_path):
+    # Made up for the test: a replayed reading, values that are missing or endless, and readings without a device.
+    values = {(1, "a"): [5.0, 7.0, None, 4.0], (1, "b"): [2.0], (2, "a"): [1.0, float("nan"), float("inf"), 3.0], (None, "a"): [1.0, 2.0, 3.0],
+              (3, "a"): [float(v) for v in np.random.default_rng(5).normal(size=40)]}
+    rows = [(device, metric, k, y) for (device, metric), ys in values.items() for k, y in enumerate(ys)]
+    rows = [(f"r{i}", *row) for i, row in enumerate(rows)]
+    table = spark.createDataFrame([*rows, rows[0]], "reading_id string, device_id long, metric string, s long, value double")
+    table.withColumn("measured_at", F.timestamp_seconds("s")).drop("s").write.parquet(f"{tmp_path}/readings.parquet")
+    found = readings.make_stationary(spark, str(tmp_path))
+    got = {(r["device_id"], r["metric"], r["t"]): (r["d"], r["z"]) for r in found.collect()}
+    stays = {(3, "a", t): (0, y) for t, y in enumerate(values[3, "a"], 1)}
+    assert got == {(1, "a", 2): (1, 2.0), (1, "a", 3): (1, -3.0), (2, "a", 2): (1, float("inf")), (2, "a", 3): (1, float("-inf"))} | stays
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
