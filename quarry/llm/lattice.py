@@ -148,20 +148,21 @@ def score_texts(docs: DataFrame, training: Column, pieces: list[str], doc_id: st
         block = table["block"][0].as_py() if len(table) else 0
         return pa.table({"block": pa.array([block] * len(words), pa.int32()), "word": pa.array(words.keys(), pa.binary()), "n": pa.array(words.values(), pa.int64())})
 
-    by_block = keep(rows.applyInArrow(count, "block int, word binary, n long"))
-    vocabulary = keep(by_block.groupBy("word").agg(F.sum("n").alias("n")))
+    by_block = rows.applyInArrow(count, "block int, word binary, n long")
+    # Each word keeps the numbers of its blocks, so that its weight gets there without a join.
+    vocabulary = keep(by_block.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")))
     totals = vocabulary.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     tokens, distinct = (totals["n"] or 0) + ends, totals["distinct"] + (ends > 0)
-    lattice = fit_lattice(vocabulary, pieces, ends)
+    lattice = fit_lattice(vocabulary.select("word", "n"), pieces, ends)
     shared = spark.sparkContext.broadcast(lattice)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [shared.value.log_probability(w.decode("utf-8", "surrogatepass")) for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.float64())], names=["word", "n", "weight"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights, pa.float64())], names=["word", "n", "blocks", "weight"])
 
-    weighed = vocabulary.mapInArrow(weigh, "word binary, n long, weight double")
-    slices = by_block.select("block", "word").join(weighed, "word")
+    weighed = vocabulary.mapInArrow(weigh, "word binary, n long, blocks array<int>, weight double")
+    slices = weighed.select(F.explode("blocks").alias("block"), "word", "n", "weight")
     every, end_known = math.log10(tokens + distinct + 1), ends > 0
     end_base, end_score = math.log10(ends + 1) - every, lattice.end / math.log(10)
 
